@@ -7,9 +7,11 @@ functions in ``kestrel.plans``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from kestrel.plans import market, wind
+from kestrel.plans import banking, market, wind
 from kestrel.sources.tables import Tables
 
 
@@ -82,3 +84,82 @@ def median_bid_backtest(spark: SparkSession, root: str) -> DataFrame:
 def error_adjusted_bids(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return market.error_adjusted_bids(t.power_readings, t.spot_prices, t.regulation_prices)
+
+
+# --------------------------------------------------------------------------- banking
+
+def transfers_by_account_type(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return banking.transfers_by_account_type(t.account_types, t.bank_accounts, t.bank_transfers)
+
+
+def overdrawn_accounts(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return banking.overdrawn_accounts(t.bank_accounts, t.account_types)
+
+
+def transactions_per_customer(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return banking.transactions_per_customer(t.bank_accounts, t.bank_transfers)
+
+
+def convert_currency(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return banking.convert_currency(t.bank_accounts, t.currency_rates)
+
+
+def customer_standing(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return banking.customer_standing(t.bank_accounts, t.currency_rates)
+
+
+def counterparties_approx(spark: SparkSession, root: str) -> DataFrame:
+    return banking.counterparties_approx(Tables(spark, root).bank_transfers)
+
+
+def account_integrity(spark: SparkSession, root: str) -> DataFrame:
+    return banking.account_integrity(Tables(spark, root).bank_accounts)
+
+
+def orphan_references(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return banking.orphan_references({name: getattr(t, name) for name in
+                                      ("bank_transfers", "bank_accounts", "currency_rates", "account_types")})
+
+
+def commission_update(spark: SparkSession, root: str) -> DataFrame:
+    return banking.commission_update(Tables(spark, root).currency_rates)
+
+
+def credit_limit_update(spark: SparkSession, root: str) -> DataFrame:
+    return banking.credit_limit_update(Tables(spark, root).account_types)
+
+
+def purge_transfers(spark: SparkSession, root: str) -> DataFrame:
+    return banking.purge_transfers(Tables(spark, root).bank_transfers, as_of=dt.datetime(2023, 1, 1))
+
+
+def delete_set_null(spark: SparkSession, root: str) -> DataFrame:
+    return banking.delete_set_null(Tables(spark, root).bank_accounts, ["0161"])
+
+
+def accrue_interest(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return banking.accrue_interest(t.bank_accounts, t.account_types)
+
+
+def guarded_balance_update(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    changes = banking.balance_changes(t.bank_transfers, t.bank_accounts, since=dt.datetime(2022, 12, 1))
+    return banking.guarded_balance_update(changes, t.account_types)
+
+
+def insert_accounts(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    base, batch = banking.split_batch(t.bank_accounts, dt.date(2022, 1, 1))
+    return banking.insert_accounts(base, batch, t.account_types, t.currency_rates).select(
+        "account_id", "open_date", "accepted", "reason")
+
+
+def open_accounts(spark: SparkSession, root: str) -> DataFrame:
+    return banking.open_accounts(Tables(spark, root).bank_accounts, as_of=dt.date(2023, 1, 1))
