@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kestrel.plans import banking, market, wind
+from kestrel.plans import banking, biosignals, market, wind
 from kestrel.sources.tables import Tables
 
 
@@ -163,3 +163,53 @@ def insert_accounts(spark: SparkSession, root: str) -> DataFrame:
 
 def open_accounts(spark: SparkSession, root: str) -> DataFrame:
     return banking.open_accounts(Tables(spark, root).bank_accounts, as_of=dt.date(2023, 1, 1))
+
+
+# --------------------------------------------------------------------------- biosignals
+
+def signal_recordings(spark: SparkSession, root: str) -> DataFrame:
+    return biosignals.signal_recordings(Tables(spark, root).sensor_samples)
+
+
+def phase_features(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return biosignals.phase_features(t.sensor_samples, t.phase_surveys)
+
+
+def phase_gaps(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return biosignals.phase_gaps(t.sensor_samples, t.phase_surveys)
+
+
+def participant_roles(spark: SparkSession, root: str) -> DataFrame:
+    return biosignals.participant_roles(Tables(spark, root).team_roster)
+
+
+def solver_phases(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return biosignals.solver_phases(biosignals.phase_features(t.sensor_samples, t.phase_surveys),
+                                    biosignals.participant_roles(t.team_roster))
+
+
+def phase_key_codes(spark: SparkSession, root: str) -> DataFrame:
+    return biosignals.phase_key_codes(phase_features(spark, root))
+
+
+def extreme_phases(spark: SparkSession, root: str) -> DataFrame:
+    return biosignals.extreme_phases(phase_features(spark, root))
+
+
+def emotion_histogram(spark: SparkSession, root: str) -> DataFrame:
+    return biosignals.emotion_histogram(phase_features(spark, root))
+
+
+def trim_recordings(spark: SparkSession, root: str) -> DataFrame:
+    return biosignals.trim_recordings(Tables(spark, root).sensor_samples)
+
+
+def align_recordings(spark: SparkSession, root: str) -> DataFrame:
+    return biosignals.align_recordings(trim_recordings(spark, root), signal="HR", phase=3)
+
+
+def recording_vectors(spark: SparkSession, root: str) -> DataFrame:
+    return biosignals.recording_vectors(align_recordings(spark, root))
