@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kestrel.plans import banking, biosignals, market, wind
+from kestrel.plans import banking, biosignals, grid, market, wind
 from kestrel.sources.tables import Tables
 
 
@@ -213,3 +213,38 @@ def align_recordings(spark: SparkSession, root: str) -> DataFrame:
 
 def recording_vectors(spark: SparkSession, root: str) -> DataFrame:
     return biosignals.recording_vectors(align_recordings(spark, root))
+
+
+# --------------------------------------------------------------------------- grid labels
+
+def label_value_counts(spark: SparkSession, root: str) -> DataFrame:
+    return grid.label_value_counts(Tables(spark, root).grid_scenarios)
+
+
+def near_constant_labels(spark: SparkSession, root: str) -> DataFrame:
+    return grid.near_constant_labels(Tables(spark, root).grid_scenarios)
+
+
+def binarized_labels(spark: SparkSession, root: str) -> DataFrame:
+    return grid.binarized_labels(Tables(spark, root).grid_scenarios)
+
+
+def label_balance(spark: SparkSession, root: str) -> DataFrame:
+    return grid.label_balance(Tables(spark, root).grid_scenarios)
+
+
+def split_label_families(spark: SparkSession, root: str) -> DataFrame:
+    return grid.split_label_families(grid.binarized_labels(Tables(spark, root).grid_scenarios))
+
+
+def classification_report(spark: SparkSession, root: str) -> DataFrame:
+    return grid.classification_report(grid.threshold_predictions(Tables(spark, root).grid_scenarios))
+
+
+def subset_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    g = Tables(spark, root).grid_scenarios
+    return grid.subset_accuracy(grid.threshold_predictions(g), grid.scenario_rows(g))
+
+
+def roc_curves(spark: SparkSession, root: str) -> DataFrame:
+    return grid.roc_curves(grid.threshold_predictions(Tables(spark, root).grid_scenarios))

@@ -160,3 +160,26 @@ def histogram(df: DataFrame, value: str, by: list[str], bins: int = 10,
                     F.when(F.col(bin_col) == bins - 1, F.col("_hi"))
                     .otherwise(F.col("_lo") + (F.col(bin_col) + 1) * width).alias("upper"),
                     F.coalesce(F.col(count_col), F.lit(0)).cast("long").alias(count_col)))
+
+
+def running_totals(df: DataFrame, by: list[str], order_by: str, cols: list[str], block: Column,
+                   descending: bool = False, suffix: str = "_cum") -> DataFrame:
+    """Inclusive running sums of ``cols`` within each group, in ``order_by`` order.
+
+    ``block`` must be monotone in ``order_by`` (non-decreasing when ascending,
+    non-increasing when descending). Totals per (group, block) are prefix-summed
+    on that small table and added to a running sum inside each block, so no
+    task holds a whole group. Rows with equal ``order_by`` are summed in an
+    arbitrary order; callers pass one row per distinct value.
+    """
+    key = -block if descending else block
+    with_block = df.withColumn("_blk", key)
+    totals = with_block.groupBy(*by, "_blk").agg(*[F.sum(c).alias(f"_t_{c}") for c in cols])
+    before = Window.partitionBy(*by).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*by, "_blk", *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}")
+                                           for c in cols])
+    order = F.col(order_by).desc() if descending else F.col(order_by).asc()
+    inside = Window.partitionBy(*by, "_blk").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    out = with_block.join(offsets, [*by, "_blk"])
+    out = out.withColumns({f"{c}{suffix}": F.col(f"_o_{c}") + F.sum(c).over(inside) for c in cols})
+    return out.drop("_blk", *[f"_o_{c}" for c in cols])
