@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kestrel.plans import banking, biosignals, grid, market, wind
+from kestrel.plans import banking, biosignals, forecasting, grid, market, wind
 from kestrel.sources.tables import Tables
 
 
@@ -248,3 +248,71 @@ def subset_accuracy(spark: SparkSession, root: str) -> DataFrame:
 
 def roc_curves(spark: SparkSession, root: str) -> DataFrame:
     return grid.roc_curves(grid.threshold_predictions(Tables(spark, root).grid_scenarios))
+
+
+# --------------------------------------------------------------------------- forecasting
+
+def chronological_split(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return forecasting.chronological_split(wind.wind_features(t.power_readings, t.weather_obs)).select(
+        "site_id", "hour_utc", "is_test")
+
+
+def time_series_folds(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    split = forecasting.chronological_split(wind.wind_features(t.power_readings, t.weather_obs))
+    return forecasting.time_series_folds(split).select("site_id", "hour_utc", "position", "test_fold")
+
+
+def ols_power_forecast(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return forecasting.ols_power_forecast(t.power_readings, t.weather_obs)
+
+
+def ols_through_origin(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return forecasting.ols_through_origin(t.power_readings, t.weather_obs)
+
+
+def regression_metrics(spark: SparkSession, root: str) -> DataFrame:
+    return forecasting.regression_metrics(ols_power_forecast(spark, root))
+
+
+def residual_summary(spark: SparkSession, root: str) -> DataFrame:
+    return forecasting.residual_summary(ols_power_forecast(spark, root))
+
+
+def model_revenue_backtest(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return market.forecast_backtest(ols_power_forecast(spark, root), t.power_readings, t.spot_prices,
+                                    t.regulation_prices)
+
+
+def ridge_alpha_search(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return forecasting.ridge_alpha_search(t.power_readings, t.weather_obs)
+
+
+def lasso_alpha_search(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return forecasting.lasso_alpha_search(t.power_readings, t.weather_obs)
+
+
+def lasso_coefficients(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return forecasting.lasso_coefficients(t.power_readings, t.weather_obs)
+
+
+def polynomial_sweep(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return forecasting.polynomial_sweep(t.power_readings, t.weather_obs)
+
+
+def forward_feature_selection(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return forecasting.forward_feature_selection(t.power_readings, t.weather_obs)
+
+
+def local_regression_forecast(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return forecasting.local_regression_forecast(t.power_readings, t.weather_obs)
