@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kestrel.plans import banking, biosignals, forecasting, grid, market, wind
+from kestrel.plans import banking, biosignals, forecasting, grid, market, phases, wind
 from kestrel.sources.tables import Tables
 
 
@@ -316,3 +316,21 @@ def forward_feature_selection(spark: SparkSession, root: str) -> DataFrame:
 def local_regression_forecast(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return forecasting.local_regression_forecast(t.power_readings, t.weather_obs)
+
+
+# --------------------------------------------------------------------------- decompositions and phase models
+
+def phase_pca_loadings(spark: SparkSession, root: str) -> DataFrame:
+    return phases.phase_pca_loadings(phase_features(spark, root))
+
+
+def frustration_pca_ols(spark: SparkSession, root: str) -> DataFrame:
+    return phases.frustration_pca_ols(phase_features(spark, root))
+
+
+def demand_pca(spark: SparkSession, root: str) -> DataFrame:
+    return phases.demand_pca(Tables(spark, root).grid_scenarios)
+
+
+def demand_pca_loadings(spark: SparkSession, root: str) -> DataFrame:
+    return phases.demand_pca_loadings(Tables(spark, root).grid_scenarios)
