@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kestrel.plans import banking, biosignals, forecasting, grid, market, phases, wind
 from kestrel.sources.tables import Tables
+from kestrel.streaming import ingest
 
 
 # --------------------------------------------------------------------------- wind and market
@@ -334,3 +335,13 @@ def demand_pca(spark: SparkSession, root: str) -> DataFrame:
 
 def demand_pca_loadings(spark: SparkSession, root: str) -> DataFrame:
     return phases.demand_pca_loadings(Tables(spark, root).grid_scenarios)
+
+
+# --------------------------------------------------------------------------- streaming
+
+def power_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.power_stream_ingest(spark, root)
+
+
+def transfer_stream_totals(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.transfer_stream_totals(spark, root)
