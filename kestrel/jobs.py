@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kestrel.plans import banking, biosignals, forecasting, grid, market, phases, wind
+from kestrel.plans import banking, biosignals, forecasting, grid, market, multilabel, phases, wind
 from kestrel.sources.tables import Tables
 from kestrel.streaming import ingest
 
@@ -345,3 +345,25 @@ def power_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 def transfer_stream_totals(spark: SparkSession, root: str) -> DataFrame:
     return ingest.transfer_stream_totals(spark, root)
+
+
+# --------------------------------------------------------------------------- multi-label classification
+
+def multilabel_logistic(spark: SparkSession, root: str) -> DataFrame:
+    return multilabel.multilabel_logistic(Tables(spark, root).grid_scenarios)
+
+
+def multilabel_linear_svm(spark: SparkSession, root: str) -> DataFrame:
+    return multilabel.multilabel_linear_svm(Tables(spark, root).grid_scenarios)
+
+
+def classifier_grid_search(spark: SparkSession, root: str) -> DataFrame:
+    return multilabel.classifier_grid_search(Tables(spark, root).grid_scenarios)
+
+
+def frustration_linear_svr(spark: SparkSession, root: str) -> DataFrame:
+    return phases.frustration_linear_svr(phase_features(spark, root))
+
+
+def frustration_model_comparison(spark: SparkSession, root: str) -> DataFrame:
+    return phases.frustration_model_comparison(phase_features(spark, root))
