@@ -367,3 +367,16 @@ def frustration_linear_svr(spark: SparkSession, root: str) -> DataFrame:
 
 def frustration_model_comparison(spark: SparkSession, root: str) -> DataFrame:
     return phases.frustration_model_comparison(phase_features(spark, root))
+
+
+def clustered_ols_forecast(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return forecasting.clustered_ols_forecast(t.power_readings, t.weather_obs)
+
+
+def scenario_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return phases.scenario_clusters(Tables(spark, root).grid_scenarios)
+
+
+def phase_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return phases.phase_clusters(phase_features(spark, root))

@@ -344,3 +344,35 @@ def local_regression_forecast(readings: DataFrame, obs: DataFrame, radius: float
     pred = F.col("tx1") * b1 + F.col("tx2") * b2
     finite = pred.isNotNull() & ~F.isnan(pred) & (F.abs(pred) < F.lit(float("inf")))
     return moments.select("site_id", "hour_utc", F.when((det != 0) & finite, pred).alias("prediction"))
+
+
+# --------------------------------------------------------------------------- clustered least squares
+
+def clustered_ols_forecast(readings: DataFrame, obs: DataFrame, k: int = 4) -> DataFrame:
+    """Cluster each site's training hours on the six features, fit least squares per cluster,
+    route each test hour to its nearest centre and forecast with that cluster's model.
+
+    Clustering, fitting and routing are all keyed by (site, cluster), so many
+    sites run in the same jobs; the output keeps each row's own key.
+    """
+    from kestrel.models import kmeans
+
+    blocks = model_blocks(wind_features(readings, obs))
+    train = blocks.filter(~F.col("is_test"))
+    centers = kmeans.fit(train, ["site_id"], FEATURES, k)
+    labelled = kmeans.assign(train, centers, ["site_id"], FEATURES)
+    fac = L.r_factors(labelled, ["site_id", "cluster"], FEATURES, "actual")
+    p = len(FEATURES) + 2
+    schema = T.StructType([T.StructField("site_id", T.LongType()), T.StructField("cluster", T.IntegerType()),
+                           T.StructField("intercept", T.DoubleType()),
+                           T.StructField("weights", T.ArrayType(T.DoubleType()))])
+
+    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
+        b, w = L.ols(L.as_matrix(pdf["r"].iloc[0], p))
+        return pd.DataFrame({"site_id": [pdf["site_id"].iloc[0]], "cluster": [int(pdf["cluster"].iloc[0])],
+                             "intercept": [b], "weights": [w.tolist()]})
+
+    coefs = fac.groupBy("site_id", "cluster").applyInPandas(solve, schema)
+    test = kmeans.assign(blocks.filter(F.col("is_test")), centers, ["site_id"], FEATURES)
+    return (test.join(coefs, ["site_id", "cluster"], "left")
+            .select("site_id", "hour_utc", "cluster", "actual", _predict(FEATURES).alias("prediction")))
