@@ -380,3 +380,19 @@ def scenario_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 def phase_clusters(spark: SparkSession, root: str) -> DataFrame:
     return phases.phase_clusters(phase_features(spark, root))
+
+
+def ica_sources(spark: SparkSession, root: str) -> DataFrame:
+    return phases.ica_sources(phase_features(spark, root))
+
+
+def nmf_factors(spark: SparkSession, root: str) -> DataFrame:
+    return phases.nmf_factors(phase_features(spark, root))
+
+
+def frustration_ica_forest(spark: SparkSession, root: str) -> DataFrame:
+    return phases.frustration_ica_forest(phase_features(spark, root))
+
+
+def frustration_nmf_forest(spark: SparkSession, root: str) -> DataFrame:
+    return phases.frustration_nmf_forest(phase_features(spark, root))

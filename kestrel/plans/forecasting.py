@@ -33,29 +33,41 @@ CANDIDATES = FEATURES + LAGGED + ["hour", "month", "season"]
 
 
 def chronological_split(features: DataFrame, test_share: float = TEST_SHARE) -> DataFrame:
-    """Model rows with ``is_test``: the last ``ceil(test_share * n)`` rows of each site in time order."""
-    rows = series_positions(model_rows(features), ["site_id"], "hour_utc", position="_pos", size="_n")
-    is_test = F.col("_pos") >= F.col("_n") - F.ceil(F.col("_n") * F.lit(test_share))
-    return rows.withColumn("is_test", is_test).drop("_pos", "_n")
+    """Model rows with ``is_test``: the last ``ceil(test_share * n)`` rows of each site in time order.
+
+    Also keeps ``position`` (0-based rank in time among the site's model rows)
+    and ``n_train``; training rows are exactly positions below ``n_train``.
+    """
+    rows = series_positions(model_rows(features), ["site_id"], "hour_utc", position="position", size="_n")
+    n_train = F.col("_n") - F.ceil(F.col("_n") * F.lit(test_share))
+    return (rows.withColumn("n_train", n_train.cast("long"))
+            .withColumn("is_test", F.col("position") >= F.col("n_train")).drop("_n"))
 
 
 def time_series_folds(split: DataFrame, k: int = N_FOLDS) -> DataFrame:
-    """Training rows with their time position and the expanding fold that tests them (null if none)."""
+    """Training rows with their time position and the expanding fold that tests them (null if none).
+
+    With ``n`` training rows and ``m = n // (k + 1)``, fold ``i`` tests positions
+    ``n - (k - i) * m`` up to ``n - (k - i - 1) * m``; the first ``n - k*m`` rows
+    are tested by no fold.
+    """
     train = split.filter(~F.col("is_test"))
-    rows = series_positions(train, ["site_id"], "hour_utc", position="position", size="_n")
-    m = F.floor(F.col("_n") / (k + 1))
-    start = F.col("_n") - k * m
+    n = F.col("n_train")
+    m = F.floor(n / (k + 1))
+    start = n - k * m
     fold = F.when((m > 0) & (F.col("position") >= start), F.floor((F.col("position") - start) / m).cast("int"))
-    return rows.withColumn("test_fold", fold).drop("_n")
+    return train.withColumn("test_fold", fold)
 
 
 def model_blocks(features: DataFrame) -> DataFrame:
     """Model rows with a ``block`` id: test, not tested by any fold, or the fold number."""
     split = chronological_split(features)
-    folds = time_series_folds(split).select("site_id", "hour_utc", "test_fold")
-    return (split.join(folds, ["site_id", "hour_utc"], "left")
-            .withColumn("block", F.when(F.col("is_test"), F.lit(TEST_BLOCK))
-                        .otherwise(F.coalesce(F.col("test_fold"), F.lit(PRE_BLOCK))).cast("int")))
+    n = F.col("n_train")
+    m = F.floor(n / (N_FOLDS + 1))
+    start = n - N_FOLDS * m
+    fold = F.when((m > 0) & (F.col("position") >= start), F.floor((F.col("position") - start) / m))
+    block = F.when(F.col("is_test"), F.lit(TEST_BLOCK)).otherwise(F.coalesce(fold, F.lit(PRE_BLOCK)))
+    return split.withColumn("block", block.cast("int"))
 
 
 def _site_factors(pdf: pd.DataFrame, p: int) -> dict[int, tuple[int, np.ndarray]]:
@@ -305,37 +317,53 @@ def forward_feature_selection(readings: DataFrame, obs: DataFrame, k: int = 10)
 
 # --------------------------------------------------------------------------- local regression
 
+_MOMENTS = "s11 double, s12 double, s22 double, s1y double, s2y double"
+
+
+def _kernel_moments(radius: float):
+    """Vectorised weighted moments of one chunk of training rows around each test point."""
+    inv = 1.0 / (radius * radius)
+
+    @F.pandas_udf(_MOMENTS)
+    def moments(tx1: pd.Series, tx2: pd.Series, a: pd.Series, b: pd.Series, y: pd.Series) -> pd.DataFrame:
+        out = np.zeros((len(tx1), 5))
+        for i in range(len(tx1)):
+            if a.iloc[i] is None:
+                continue
+            xa, xb, yy = np.asarray(a.iloc[i]), np.asarray(b.iloc[i]), np.asarray(y.iloc[i])
+            w = np.exp(-((xa - tx1.iloc[i]) ** 2 + (xb - tx2.iloc[i]) ** 2) * inv / 2)
+            wa, wb = w * xa, w * xb
+            out[i] = (wa @ xa, wa @ xb, wb @ xb, wa @ yy, wb @ yy)
+        return pd.DataFrame(out, columns=["s11", "s12", "s22", "s1y", "s2y"])
+
+    return moments
+
+
 def local_regression_forecast(readings: DataFrame, obs: DataFrame, radius: float = 0.4,
                               chunk_rows: int = 4096) -> DataFrame:
     """Kernel-weighted least squares (no intercept) on (wind_speed, q50) over all training hours of a site.
 
     Training rows are packed into bounded chunks of ``chunk_rows`` per site;
-    each test row meets each chunk of its site once and accumulates the five
-    weighted moments with a JVM-side array fold, so no (test, train) pair row
-    is ever materialised. Moments are summed per test row and the 2x2 system
-    is solved in closed form.
+    each test row meets each chunk of its site once, and a vectorised pandas
+    UDF sums the five weighted moments over the chunk, so no (test, train)
+    pair row is ever materialised. Moments are summed per test row and the
+    2x2 system is solved in closed form as column expressions.
     """
+    from kestrel.session import ship_package
+
+    ship_package(readings.sparkSession)
     blocks = model_blocks(wind_features(readings, obs))
     train = blocks.filter(~F.col("is_test")).select("site_id", "hour_utc", "wind_speed", "q50", "actual")
     train = series_positions(train, ["site_id"], "hour_utc", position="_pos")
-    chunks = (train.groupBy("site_id", F.floor(F.col("_pos") / chunk_rows).alias("_chunk"))
-              .agg(F.collect_list(F.struct(F.col("wind_speed").alias("a"), F.col("q50").alias("b"),
-                                           F.col("actual").alias("y"))).alias("pts")))
+    pts = F.collect_list(F.struct(F.col("wind_speed").alias("a"), F.col("q50").alias("b"), F.col("actual").alias("y")))
+    chunks = (train.groupBy("site_id", F.floor(F.col("_pos") / chunk_rows).alias("_chunk")).agg(pts.alias("pts"))
+              .select("site_id", F.transform("pts", lambda s: s["a"]).alias("a"),
+                      F.transform("pts", lambda s: s["b"]).alias("b"), F.transform("pts", lambda s: s["y"]).alias("y")))
     test = blocks.filter(F.col("is_test")).select("site_id", "hour_utc", F.col("wind_speed").alias("tx1"),
                                                   F.col("q50").alias("tx2"))
-    inv = 1.0 / (radius * radius)
-    zero = F.lit(0.0)
-    init = F.struct(zero.alias("s11"), zero.alias("s12"), zero.alias("s22"), zero.alias("s1y"), zero.alias("s2y"))
-
-    def step(acc: Column, e: Column) -> Column:
-        d1, d2 = e["a"] - F.col("tx1"), e["b"] - F.col("tx2")
-        w = F.exp(-(d1 * d1 + d2 * d2) * inv / 2)
-        return F.struct((acc["s11"] + w * e["a"] * e["a"]).alias("s11"), (acc["s12"] + w * e["a"] * e["b"]).alias("s12"),
-                        (acc["s22"] + w * e["b"] * e["b"]).alias("s22"), (acc["s1y"] + w * e["a"] * e["y"]).alias("s1y"),
-                        (acc["s2y"] + w * e["b"] * e["y"]).alias("s2y"))
-
+    m = _kernel_moments(radius)("tx1", "tx2", "a", "b", "y")
     moments = (test.join(chunks, "site_id", "left")
-               .select("site_id", "hour_utc", "tx1", "tx2", F.aggregate("pts", init, step).alias("m"))
+               .select("site_id", "hour_utc", "tx1", "tx2", m.alias("m"))
                .groupBy("site_id", "hour_utc", "tx1", "tx2")
                .agg(*[F.sum(f"m.{c}").alias(c) for c in ("s11", "s12", "s22", "s1y", "s2y")]))
     det = F.col("s11") * F.col("s22") - F.col("s12") * F.col("s12")

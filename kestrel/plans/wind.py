@@ -204,25 +204,29 @@ def wind_lag_features(readings: DataFrame, obs: DataFrame) -> DataFrame:
 def feature_correlation(readings: DataFrame, obs: DataFrame) -> DataFrame:
     """Pearson correlation of every pair of target and features per site, on pairwise-complete rows.
 
-    All 21 pairs come from one aggregate of co-moments; zero variance gives null.
+    Each row is exploded into its 21 (pair, x, y) cells and the co-moments are
+    aggregated per (site, pair): four small aggregates that stay in generated
+    code, combined map-side before the shuffle. Zero variance gives null.
     """
     cols = ["actual", *FEATURES]
     feats = wind_features(readings, obs)
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        x, y = F.when(both, F.col(a)), F.when(both, F.col(b))
-        aggs += [F.count(x).alias(f"n{i}"), F.regr_sxy(y, x).alias(f"sxy{i}"),
-                 F.regr_sxx(y, x).alias(f"sxx{i}"), F.regr_syy(y, x).alias(f"syy{i}")]
-    wide = feats.groupBy("site_id").agg(*aggs)
-    rows = F.array(*[
-        F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"),
-                 F.col(f"n{i}").cast("long").alias("n"),
-                 F.when((F.col(f"n{i}") >= 2) & (F.col(f"sxx{i}") > 0) & (F.col(f"syy{i}") > 0),
-                        F.col(f"sxy{i}") / F.sqrt(F.col(f"sxx{i}") * F.col(f"syy{i}"))).alias("r"))
-        for i, (a, b) in enumerate(pairs)])
-    return wide.select("site_id", F.explode(rows).alias("p")).select("site_id", "p.*")
+    cells = F.array(*[F.struct(F.lit(i).alias("pair"), F.col(a).alias("x"), F.col(b).alias("y"))
+                      for i, (a, b) in enumerate(pairs)])
+    long = (feats.select("site_id", F.explode(cells).alias("c"))
+            .select("site_id", "c.pair", "c.x", "c.y")
+            .filter(F.col("x").isNotNull() & F.col("y").isNotNull()))
+    g = long.groupBy("site_id", "pair").agg(F.count(F.lit(1)).alias("n"), F.regr_sxy("y", "x").alias("sxy"),
+                                            F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"))
+    names = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a, b in pairs])
+    r = F.when((F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0),
+               F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))
+    # pairs with no complete row still get a row with n = 0
+    grid = (feats.select("site_id").distinct()
+            .withColumn("pair", F.explode(F.sequence(F.lit(0), F.lit(len(pairs) - 1)))))
+    return (grid.join(g, ["site_id", "pair"], "left")
+            .select("site_id", names[F.col("pair")]["a"].alias("column_a"), names[F.col("pair")]["b"].alias("column_b"),
+                    F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"), r.alias("r")))
 
 
 # --------------------------------------------------------------------------- prices

@@ -25,8 +25,8 @@ def test_split_and_folds_match_sql(spark, request, name, which):
 def test_fold_positions_by_rule(spark):
     """20 rows in 5 folds: each fold tests 3 rows, from positions 5, 8, 11, 14, 17."""
     import datetime as dt
-    rows = [(1, dt.datetime(2021, 1, 1) + dt.timedelta(hours=i), False) for i in range(20)]
-    df = spark.createDataFrame(rows, "site_id long, hour_utc timestamp, is_test boolean")
+    rows = [(1, dt.datetime(2021, 1, 1) + dt.timedelta(hours=i), False, i, 20) for i in range(20)]
+    df = spark.createDataFrame(rows, "site_id long, hour_utc timestamp, is_test boolean, position long, n_train long")
     out = sorted((r.position, r.test_fold) for r in FC.time_series_folds(df).collect())
     starts = {f: min(p for p, ff in out if ff == f) for f in range(5)}
     assert starts == {0: 5, 1: 8, 2: 11, 3: 14, 4: 17}
