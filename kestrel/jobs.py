@@ -396,3 +396,12 @@ def frustration_ica_forest(spark: SparkSession, root: str) -> DataFrame:
 
 def frustration_nmf_forest(spark: SparkSession, root: str) -> DataFrame:
     return phases.frustration_nmf_forest(phase_features(spark, root))
+
+
+def multilabel_kernel_svm(spark: SparkSession, root: str) -> DataFrame:
+    return multilabel.multilabel_kernel_svm(Tables(spark, root).grid_scenarios)
+
+
+def role_archetypes(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return biosignals.role_archetypes(recording_vectors(spark, root), biosignals.participant_roles(t.team_roster))

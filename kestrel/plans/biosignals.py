@@ -213,3 +213,22 @@ def recording_vectors(aligned: DataFrame) -> DataFrame:
     return vec.select(keys["session"].alias("session"), keys["participant"].alias("participant"),
                       keys["round"].alias("round"),
                       F.transform("_v", lambda s: s["value"]).alias("values"))
+
+
+def role_archetypes(vectors: DataFrame, roles: DataFrame, k: int = 5) -> DataFrame:
+    """Archetypal analysis (``k`` archetypes) of aligned recording vectors, fitted per role.
+
+    ``vectors`` comes from :func:`recording_vectors`; participants without a
+    solver or instructor role are left out. Null samples are replaced by the
+    recording's own mean. Returns per role and archetype its curve.
+    """
+    from kestrel.models import archetypes
+
+    known = roles.filter(F.col("role").isNotNull()).select("session", "participant", "role")
+    rows = vectors.join(known, ["session", "participant"])
+    nonnull = F.filter("values", lambda v: v.isNotNull())
+    mean = F.aggregate(nonnull, F.lit(0.0), lambda s, v: s + v) / F.greatest(F.size(nonnull), F.lit(1))
+    filled = rows.withColumn("values", F.transform("values", lambda v: F.coalesce(v, mean)))
+    z = archetypes.fit(filled, "role", "values", k)
+    out = [(g, i, [float(v) for v in arr]) for g, zz in z.items() for i, arr in enumerate(zz)]
+    return vectors.sparkSession.createDataFrame(out, "role string, archetype int, values array<double>")
