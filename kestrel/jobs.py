@@ -405,3 +405,7 @@ def multilabel_kernel_svm(spark: SparkSession, root: str) -> DataFrame:
 def role_archetypes(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return biosignals.role_archetypes(recording_vectors(spark, root), biosignals.participant_roles(t.team_roster))
+
+
+def multilabel_forest(spark: SparkSession, root: str) -> DataFrame:
+    return multilabel.multilabel_forest(Tables(spark, root).grid_scenarios)
