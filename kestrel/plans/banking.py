@@ -334,3 +334,30 @@ def open_accounts_job(accounts: DataFrame, accounts_path: str, cards_path: str,
     new = open_accounts(accounts, as_of)
     write_table(accounts.unionByName(new), accounts_path)
     write_table(new_cards(new, as_of), cards_path)
+
+
+# --------------------------------------------------------------------------- writers of new table versions
+
+def commission_update_job(rates: DataFrame, out_path: str) -> None:
+    """Write the rate table with updated commissions as a new version at ``out_path``."""
+    upd = commission_update(rates)
+    write_table(rates.join(upd.select("currency", "new_commission"), "currency", "left")
+                .withColumn("commission", F.coalesce("new_commission", "commission")).drop("new_commission"), out_path)
+
+
+def purge_transfers_job(transfers: DataFrame, out_path: str, as_of: dt.datetime = dt.datetime(2023, 1, 1)) -> None:
+    """Write the surviving transfers as a new table version."""
+    write_table(purge_transfers(transfers, as_of), out_path)
+
+
+def accrue_interest_job(accounts: DataFrame, types: DataFrame, out_path: str) -> None:
+    """Write the account table with each accepted yearly balance applied, as a new version.
+
+    Accounts are matched to their result row by position in one pass (the
+    result keeps every input row and column order), so repeated ids stay apart.
+    """
+    j = accounts.join(F.broadcast(types.select("account_type_id", "credit_limit", "interest")), "account_type_id", "left")
+    grown = _money(F.col("standing") * (F.lit(1) + F.col("interest")))
+    new = F.when(F.col("standing").isNotNull() & F.col("interest").isNotNull(), grown).otherwise(F.col("standing"))
+    ok = ~F.coalesce(new < -F.col("credit_limit"), F.lit(False))
+    write_table(j.withColumn("standing", F.when(ok, new).otherwise(F.col("standing"))).select(*accounts.columns), out_path)

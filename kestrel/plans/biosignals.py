@@ -232,3 +232,10 @@ def role_archetypes(vectors: DataFrame, roles: DataFrame, k: int = 5) -> DataFra
     z = archetypes.fit(filled, "role", "values", k)
     out = [(g, i, [float(v) for v in arr]) for g, zz in z.items() for i, arr in enumerate(zz)]
     return vectors.sparkSession.createDataFrame(out, "role string, archetype int, values array<double>")
+
+
+def phase_features_job(samples: DataFrame, surveys: DataFrame, out_path: str) -> None:
+    """Write the phase feature table, replacing earlier output whole."""
+    from kestrel.sources.files import write_table
+
+    write_table(phase_features(samples, surveys), out_path)

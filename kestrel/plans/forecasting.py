@@ -404,3 +404,15 @@ def clustered_ols_forecast(readings: DataFrame, obs: DataFrame, k: int = 4) -> D
     test = kmeans.assign(blocks.filter(F.col("is_test")), centers, ["site_id"], FEATURES)
     return (test.join(coefs, ["site_id", "cluster"], "left")
             .select("site_id", "hour_utc", "cluster", "actual", _predict(FEATURES).alias("prediction")))
+
+
+def ols_forecast_job(readings: DataFrame, obs: DataFrame, predictions_path: str, coefficients_path: str) -> None:
+    """Write the test-hour predictions and the fitted coefficients per site as two tables."""
+    from kestrel.sources.files import write_table
+
+    features = wind_features(readings, obs)
+    write_table(ols_coefficients(features), coefficients_path)
+    saved = readings.sparkSession.read.parquet(coefficients_path)
+    test = model_blocks(features).filter(F.col("is_test"))
+    write_table(test.join(saved, "site_id").select("site_id", "hour_utc", "actual", _predict(FEATURES).alias("prediction")),
+                predictions_path, partition_by=["site_id"])

@@ -181,3 +181,18 @@ def roc_curves(pred: DataFrame, score_block: float = 1024.0) -> DataFrame:
     origin = cls.select("label", F.lit(0).alias("point"), F.lit(None).cast("double").alias("threshold"),
                         F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr"))
     return points.unionByName(origin).join(auc, "label").select("label", "point", "threshold", "fpr", "tpr", "auc")
+
+
+def binarized_labels_job(grid: DataFrame, out_path: str, families_path: str | None = None) -> None:
+    """Write the kept labels in long form and, optionally, one wide table per family."""
+    from kestrel.sources.files import write_table
+
+    long = binarized_labels(grid)
+    write_table(long, out_path)
+    if families_path:
+        saved = grid.sparkSession.read.parquet(out_path)
+        kept = [r.label for r in kept_labels(grid).orderBy("label").collect()]
+        for family, prefix in (("generator", "gen_"), ("line", "line_")):
+            names = [x for x in kept if x.startswith(prefix)]
+            if names:
+                write_table(family_tables(saved, family, names), f"{families_path}/{family}")
