@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the banking reports, changes and rules."""
+"""Plain SQL (DuckDB dialect) stating the results of the banking reports, changes and rules."""
 
 #: transfers counted once per transaction id
 _UNIQUE_TRANSFERS = """

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the biosignal jobs."""
+"""Plain SQL (DuckDB dialect) stating the results of the biosignal jobs."""
 
 _EMOTIONS = ["upset", "hostile", "alert", "ashamed", "inspired", "nervous",
              "determined", "attentive", "afraid", "active", "frustrated"]

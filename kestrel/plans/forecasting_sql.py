@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the time-ordered split and the expanding folds."""
+"""Plain SQL (DuckDB dialect) stating the results of the time-ordered split and the expanding folds."""
 
 from kestrel.plans.wind_sql import WIND_FEATURES_SQL
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the grid-scenario label jobs."""
+"""Plain SQL (DuckDB dialect) stating the results of the grid-scenario label jobs."""
 
 _LABELS = [f"gen_{i:02d}" for i in range(1, 21)] + [f"line_{i:02d}" for i in range(1, 31)]
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the wind and market jobs.
+"""Plain SQL (DuckDB dialect) stating the results of the wind and market jobs.
 
 Each constant states, in plain SQL over the raw tables registered as views,
 what the matching Spark job returns. Tests run both and compare; the SQL is

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the final tables of the streaming ingest jobs."""
+"""Plain SQL (DuckDB dialect) stating the results of the final tables of the streaming ingest jobs."""
 
 from kestrel.plans.wind_sql import HOURLY_POWER_SQL
 
