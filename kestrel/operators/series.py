@@ -15,6 +15,7 @@ partitioned only by it would put that whole series into one task. Instead,
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
@@ -58,12 +59,13 @@ def series_positions(df: DataFrame, by: list[str], order_by: str, block: Column
 
 def trailing_window(df: DataFrame, by: list[str], position: str, n: int,
                     build: Callable[[Window], dict[str, Column]],
-                    chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+                    chunk_rows: int | None = None) -> DataFrame:
     """Evaluate window columns whose frames reach at most ``n`` rows back.
 
     ``build`` receives a window partitioned by (series, chunk) and ordered by
     ``position``, and returns the new columns. Halo copies are dropped after.
     """
+    chunk_rows = chunk_rows or CHUNK_ROWS
     if n > chunk_rows:
         raise ValueError("chunk_rows must be at least the window length")
     pos = F.col(position)
@@ -101,23 +103,58 @@ def duplicate_flags(df: DataFrame, keys: list[str], order_by: str, value: str,
 
 def trailing_quantiles(df: DataFrame, value: str, order_by: str, by: list[str], n: int = 168,
                        qs: tuple[float, ...] = (0.05, 0.5, 0.95),
-                       names: tuple[str, ...] = ("q05", "q50", "q95")) -> DataFrame:
+                       names: tuple[str, ...] = ("q05", "q50", "q95"),
+                       chunk_rows: int | None = None) -> DataFrame:
     """Exact interpolated quantiles of the previous ``n`` rows of each series, current row excluded.
 
     Null values occupy a row of the window but add no value; an all-null
     window gives null. The first row of a series has no history and takes its
-    own value. All quantiles share one array-valued ``percentile`` per frame.
+    own value. Rows are grouped into (series, chunk) groups of at most
+    ``chunk_rows`` rows plus an ``n``-row halo from the previous chunk, and
+    each group's windows are evaluated at once with numpy (``nanquantile``
+    with linear interpolation over a sliding-window view), which avoids
+    rebuilding a percentile buffer for every frame.
     """
-    with_pos = series_positions(df, by, order_by, position="_pos")
+    import numpy as np
+    import pandas as pd
+    from numpy.lib.stride_tricks import sliding_window_view
+    from pyspark.sql import types as T
 
-    def build(w: Window) -> dict[str, Column]:
-        qarr = F.percentile(F.col(value), [float(q) for q in qs]).over(w.rowsBetween(-n, -1))
-        return {"_q": qarr}
+    from kestrel.session import ship_package
 
-    out = trailing_window(with_pos, by, "_pos", n, build)
-    first = F.col("_pos") == 0
-    cols = {name: F.when(first, F.col(value)).otherwise(F.col("_q")[i]) for i, name in enumerate(names)}
-    return out.withColumns(cols).drop("_q", "_pos")
+    chunk_rows = chunk_rows or CHUNK_ROWS
+    if n > chunk_rows:
+        raise ValueError("chunk_rows must be at least the window length")
+    ship_package(df.sparkSession)
+    with_pos = series_positions(df, by, order_by, position="_pos")
+    pos = F.col("_pos")
+    chunk = F.floor(pos / chunk_rows)
+    chunks = F.when(pos % chunk_rows >= chunk_rows - n, F.array(chunk, chunk + 1)).otherwise(F.array(chunk))
+    cols = [c for c in with_pos.columns if c != "_pos"]
+    exploded = with_pos.withColumn("_own", chunk).withColumn("_chunk", F.explode(chunks))
+    out_fields = [with_pos.schema[c] for c in cols] + [T.StructField(nm, T.DoubleType()) for nm in names]
+    schema = T.StructType(out_fields)
+    qarr = np.asarray(qs, dtype=float)
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("_pos", kind="stable")
+        v = pdf[value].to_numpy(dtype=float, na_value=np.nan)
+        padded = np.concatenate([np.full(n, np.nan), v])
+        windows = sliding_window_view(padded, n)[: len(v)]
+        with warnings.catch_warnings():
+            # all-null windows give NaN (a null result) with a warning
+            warnings.simplefilter("ignore", RuntimeWarning)
+            q = np.nanquantile(windows, qarr, axis=1, method="linear")
+        first = (pdf["_pos"] == 0).to_numpy()
+        own = (pdf["_chunk"] == pdf["_own"]).to_numpy()
+        res = pdf.loc[own, cols].reset_index(drop=True)
+        for i, nm in enumerate(names):
+            col = np.where(first, v, q[i])[own]
+            res[nm] = col
+        return res
+
+    result = exploded.groupBy(*by, "_chunk").applyInPandas(run, schema)
+    return result.withColumns({nm: F.when(~F.isnan(nm), F.col(nm)) for nm in names})
 
 
 def lag_features(df: DataFrame, cols: list[str], order_by: str, by: list[str],
