@@ -70,8 +70,8 @@ def fit(df: DataFrame, by: str, vec: str, k: int = 5, max_iter: int = 40, seed_o
         for r in init:
             zs.setdefault(r[by], {})[int(r["_j"])] = np.asarray(r[vec], dtype=float)
         z = {g: np.stack([m[i] for i in sorted(m)]) for g, m in zs.items()}
-        schema = T.StructType([T.StructField(by, df.schema[by].dataType), T.StructField("g", T.ArrayType(T.DoubleType())),
-                               T.StructField("loss", T.DoubleType())])
+        schema = T.StructType([T.StructField(by, df.schema[by].dataType), T.StructField("_grad", T.ArrayType(T.DoubleType())),
+                               T.StructField("_loss", T.DoubleType())])
         for t in range(max_iter):
             current = {g: v.copy() for g, v in z.items()}
 
@@ -85,7 +85,7 @@ def fit(df: DataFrame, by: str, vec: str, k: int = 5, max_iter: int = 40, seed_o
                         res = x - a @ zg
                         gsum, loss = acc.get(g, (np.zeros_like(zg), 0.0))
                         acc[g] = (gsum + a.T @ res, loss + float((res * res).sum()))
-                yield pd.DataFrame([(g, v[0].ravel().tolist(), v[1]) for g, v in acc.items()], columns=[by, "g", "loss"])
+                yield pd.DataFrame([(g, v[0].ravel().tolist(), v[1]) for g, v in acc.items()], columns=[by, "_grad", "_loss"])
 
             parts = rows.select(by, vec).mapInPandas(grads, schema).collect()
             gsum: dict = {}
@@ -93,7 +93,7 @@ def fit(df: DataFrame, by: str, vec: str, k: int = 5, max_iter: int = 40, seed_o
                 g = r[by]
                 shape = z[g].shape
                 prev = gsum.get(g, np.zeros(shape))
-                gsum[g] = prev + np.asarray(r["g"]).reshape(shape)
+                gsum[g] = prev + np.asarray(r["_grad"]).reshape(shape)
             directions = df.sparkSession.createDataFrame(
                 [(g, jx, gsum[g][jx].tolist()) for g in gsum for jx in range(len(z[g]))],
                 T.StructType([T.StructField(by, df.schema[by].dataType), T.StructField("_j", T.IntegerType()),
