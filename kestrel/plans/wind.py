@@ -160,16 +160,15 @@ def wind_features(readings: DataFrame, obs: DataFrame) -> DataFrame:
 
     Min-max scaling is per site over the site's output rows; constants scale to 0.
     """
-    quant = trailing_power_quantiles(readings)
-    stations = hourly_power(readings).select("site_id", "hour_utc", "station_id")
+    power = hourly_power(readings).select("site_id", "hour_utc", "station_id", "actual")
+    quant = trailing_quantiles(power, "actual", "hour_utc", ["site_id"], n=168)
     weather = weather_hourly(obs).select(
         "station_id", "hour_utc",
         F.col("mean_wind_speed").alias("wind_speed"),
         F.col("max_wind_speed_3sec").alias("wind_gust"),
         F.col("mean_pressure").alias("pressure"),
     )
-    joined = (quant.join(stations, ["site_id", "hour_utc"])
-              .join(weather, ["station_id", "hour_utc"]))
+    joined = quant.join(weather, ["station_id", "hour_utc"])
     parts = utc_calendar_parts("hour_utc")
     joined = joined.withColumns(parts).withColumn("season", season("month"))
     scaled = minmax_scale(joined, FEATURES, by=["site_id"])
