@@ -317,61 +317,73 @@ def forward_feature_selection(readings: DataFrame, obs: DataFrame, k: int = 10)
 
 # --------------------------------------------------------------------------- local regression
 
-_MOMENTS = "s11 double, s12 double, s22 double, s1y double, s2y double"
-
-
-def _kernel_moments(radius: float):
-    """Vectorised weighted moments of one chunk of training rows around each test point."""
-    inv = 1.0 / (radius * radius)
-
-    @F.pandas_udf(_MOMENTS)
-    def moments(tx1: pd.Series, tx2: pd.Series, a: pd.Series, b: pd.Series, y: pd.Series) -> pd.DataFrame:
-        out = np.zeros((len(tx1), 5))
-        for i in range(len(tx1)):
-            if a.iloc[i] is None:
-                continue
-            xa, xb, yy = np.asarray(a.iloc[i]), np.asarray(b.iloc[i]), np.asarray(y.iloc[i])
-            w = np.exp(-((xa - tx1.iloc[i]) ** 2 + (xb - tx2.iloc[i]) ** 2) * inv / 2)
-            wa, wb = w * xa, w * xb
-            out[i] = (wa @ xa, wa @ xb, wb @ xb, wa @ yy, wb @ yy)
-        return pd.DataFrame(out, columns=["s11", "s12", "s22", "s1y", "s2y"])
-
-    return moments
-
-
 def local_regression_forecast(readings: DataFrame, obs: DataFrame, radius: float = 0.4,
-                              chunk_rows: int = 4096) -> DataFrame:
+                              chunk_rows: int = 4096, test_block_rows: int = 1024) -> DataFrame:
     """Kernel-weighted least squares (no intercept) on (wind_speed, q50) over all training hours of a site.
 
-    Training rows are packed into bounded chunks of ``chunk_rows`` per site;
-    each test row meets each chunk of its site once, and a vectorised pandas
-    UDF sums the five weighted moments over the chunk, so no (test, train)
-    pair row is ever materialised. Moments are summed per test row and the
-    2x2 system is solved in closed form as column expressions.
+    Training rows are packed into chunks of ``chunk_rows`` and test rows into
+    blocks of ``test_block_rows`` per site (exact positions, arrays of bounded
+    size). Each (test block, training chunk) pair of a site is one row; a
+    ``mapInPandas`` task turns it into the block's kernel matrix and five
+    matrix-vector products (the weighted moments), emitting one row of
+    partial moments per test hour. No (test, train) pair row exists, and
+    data moved grows with (test + train) x blocks, not test x train. Moments
+    are summed per test hour and the 2x2 system is solved in closed form.
     """
+    from pyspark.sql import types as T
+
     from kestrel.session import ship_package
 
     ship_package(readings.sparkSession)
     blocks = model_blocks(wind_features(readings, obs))
-    train = blocks.filter(~F.col("is_test")).select("site_id", "hour_utc", "wind_speed", "q50", "actual")
-    train = series_positions(train, ["site_id"], "hour_utc", position="_pos")
-    pts = F.collect_list(F.struct(F.col("wind_speed").alias("a"), F.col("q50").alias("b"), F.col("actual").alias("y")))
-    chunks = (train.groupBy("site_id", F.floor(F.col("_pos") / chunk_rows).alias("_chunk")).agg(pts.alias("pts"))
-              .select("site_id", F.transform("pts", lambda s: s["a"]).alias("a"),
-                      F.transform("pts", lambda s: s["b"]).alias("b"), F.transform("pts", lambda s: s["y"]).alias("y")))
-    test = blocks.filter(F.col("is_test")).select("site_id", "hour_utc", F.col("wind_speed").alias("tx1"),
-                                                  F.col("q50").alias("tx2"))
-    m = _kernel_moments(radius)("tx1", "tx2", "a", "b", "y")
-    moments = (test.join(chunks, "site_id", "left")
-               .select("site_id", "hour_utc", "tx1", "tx2", m.alias("m"))
-               .groupBy("site_id", "hour_utc", "tx1", "tx2")
-               .agg(*[F.sum(f"m.{c}").alias(c) for c in ("s11", "s12", "s22", "s1y", "s2y")]))
+    train = series_positions(blocks.filter(~F.col("is_test")).select("site_id", "hour_utc", "wind_speed", "q50", "actual"),
+                             ["site_id"], "hour_utc", position="_pos")
+    pts = F.array_sort(F.collect_list(F.struct("_pos", F.col("wind_speed").alias("a"), F.col("q50").alias("b"),
+                                               F.col("actual").alias("y"))))
+    chunks = (train.groupBy("site_id", F.floor(F.col("_pos") / chunk_rows).alias("_chunk")).agg(pts.alias("p"))
+              .select("site_id", F.transform("p", lambda e: e["a"]).alias("a"),
+                      F.transform("p", lambda e: e["b"]).alias("b"), F.transform("p", lambda e: e["y"]).alias("y")))
+    test = series_positions(blocks.filter(F.col("is_test")).select("site_id", "hour_utc", "wind_speed", "q50"),
+                            ["site_id"], "hour_utc", position="_pos")
+    tpts = F.array_sort(F.collect_list(F.struct("_pos", "hour_utc", F.col("wind_speed").alias("t1"),
+                                                F.col("q50").alias("t2"))))
+    tblocks = (test.groupBy("site_id", F.floor(F.col("_pos") / test_block_rows).alias("_tb")).agg(tpts.alias("q"))
+               .select("site_id", F.transform("q", lambda e: e["hour_utc"]).alias("hours"),
+                       F.transform("q", lambda e: e["t1"]).alias("t1"), F.transform("q", lambda e: e["t2"]).alias("t2")))
+    inv = 1.0 / (radius * radius)
+    names = ["s11", "s12", "s22", "s1y", "s2y"]
+    schema = T.StructType([T.StructField("site_id", T.LongType()), T.StructField("hour_utc", T.TimestampType()),
+                           *[T.StructField(nm, T.DoubleType()) for nm in names]])
+
+    def moments(batches):
+        for pdf in batches:
+            out = []
+            for row in pdf.itertuples(index=False):
+                t1, t2 = np.asarray(row.t1, float), np.asarray(row.t2, float)
+                if row.a is None:
+                    m = np.zeros((len(t1), 5))
+                else:
+                    a, b, y = np.asarray(row.a, float), np.asarray(row.b, float), np.asarray(row.y, float)
+                    w = np.exp(-((t1[:, None] - a[None, :]) ** 2 + (t2[:, None] - b[None, :]) ** 2) * inv / 2)
+                    m = w @ np.column_stack([a * a, a * b, b * b, a * y, b * y])
+                part = pd.DataFrame(m, columns=names)
+                part.insert(0, "hour_utc", list(row.hours))
+                part.insert(0, "site_id", row.site_id)
+                out.append(part)
+            if out:
+                yield pd.concat(out, ignore_index=True)
+
+    pairs = tblocks.join(chunks, "site_id", "left")
+    summed = (pairs.mapInPandas(moments, schema).groupBy("site_id", "hour_utc")
+              .agg(*[F.sum(nm).alias(nm) for nm in names]))
+    point = test.select("site_id", "hour_utc", F.col("wind_speed").alias("tx1"), F.col("q50").alias("tx2"))
+    m = point.join(summed, ["site_id", "hour_utc"], "left")
     det = F.col("s11") * F.col("s22") - F.col("s12") * F.col("s12")
     b1 = F.try_divide(F.col("s22") * F.col("s1y") - F.col("s12") * F.col("s2y"), det)
     b2 = F.try_divide(F.col("s11") * F.col("s2y") - F.col("s12") * F.col("s1y"), det)
     pred = F.col("tx1") * b1 + F.col("tx2") * b2
     finite = pred.isNotNull() & ~F.isnan(pred) & (F.abs(pred) < F.lit(float("inf")))
-    return moments.select("site_id", "hour_utc", F.when((det != 0) & finite, pred).alias("prediction"))
+    return m.select("site_id", "hour_utc", F.when((det != 0) & finite, pred).alias("prediction"))
 
 
 # --------------------------------------------------------------------------- clustered least squares
