@@ -15,7 +15,6 @@ partitioned only by it would put that whole series into one task. Instead,
 
 from __future__ import annotations
 
-import warnings
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
@@ -141,10 +140,7 @@ def trailing_quantiles(df: DataFrame, value: str, order_by: str, by: list[str],
         v = pdf[value].to_numpy(dtype=float, na_value=np.nan)
         padded = np.concatenate([np.full(n, np.nan), v])
         windows = sliding_window_view(padded, n)[: len(v)]
-        with warnings.catch_warnings():
-            # all-null windows give NaN (a null result) with a warning
-            warnings.simplefilter("ignore", RuntimeWarning)
-            q = np.nanquantile(windows, qarr, axis=1, method="linear")
+        q = _window_quantiles(windows, qarr)
         first = (pdf["_pos"] == 0).to_numpy()
         own = (pdf["_chunk"] == pdf["_own"]).to_numpy()
         res = pdf.loc[own, cols].reset_index(drop=True)
@@ -157,6 +153,32 @@ def trailing_quantiles(df: DataFrame, value: str, order_by: str, by: list[str],
     return result.withColumns({nm: F.when(~F.isnan(nm), F.col(nm)) for nm in names})
 
 
+def _window_quantiles(windows, qs):
+    """Linear-interpolated quantiles of each row's non-NaN values (NaN where a row has none).
+
+    Rows are sorted (NaN last) and, with ``m`` non-NaN values, quantile ``q``
+    interpolates between sorted positions ``floor((m-1) q)`` and the next one.
+    """
+    import numpy as np
+
+    srt = np.sort(windows, axis=1)
+    m = np.sum(~np.isnan(windows), axis=1)
+    out = np.full((len(qs), len(windows)), np.nan)
+    has = m > 0
+    if not has.any():
+        return out
+    for i, q in enumerate(qs):
+        pos = (m[has] - 1) * q
+        lo = np.floor(pos).astype(int)
+        hi = np.minimum(lo + 1, m[has] - 1)
+        frac = pos - lo
+        rows = srt[has]
+        vlo = np.take_along_axis(rows, lo[:, None], axis=1)[:, 0]
+        vhi = np.take_along_axis(rows, hi[:, None], axis=1)[:, 0]
+        out[i, has] = vlo + (vhi - vlo) * frac
+    return out
+
+
 def lag_features(df: DataFrame, cols: list[str], order_by: str, by: list[str],
                  lags: tuple[int, ...] = (1, 2, 3), fill: float = 0.0) -> DataFrame:
     """Lagged copies ``<col>_lag<k>`` of each column, ``fill`` where no earlier non-null value exists."""
