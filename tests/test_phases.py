@@ -82,3 +82,25 @@ def test_phase_loadings_match_numpy(spark, odd):
     vals, vecs = _pca((x - x.mean(0)) / sd)
     for r in jobs.phase_pca_loadings(spark, odd).collect():
         assert abs(vecs[r.component - 1, PHASE_FEATURES.index(r.feature)] - r.loading) < 1e-8
+
+
+def test_model_comparison_linear_errors_match_numpy(spark, odd):
+    pf = _phase_rows(spark, odd)
+    pf["fold"] = np.arange(len(pf)) % 5
+    errs = {"ols": [], "ridge": []}
+    for f in range(5):
+        tr, te = pf[pf.fold != f], pf[pf.fold == f]
+        x = tr[PHASE_FEATURES].to_numpy(float)
+        mu, sd = x.mean(0), x.std(0)
+        sd[sd == 0] = 1
+        z, zt = (x - mu) / sd, (te[PHASE_FEATURES].to_numpy(float) - mu) / sd
+        y, yt = tr.frustrated.to_numpy(float), te.frustrated.to_numpy(float)
+        zc, yc = z - z.mean(0), y - y.mean()
+        w = np.linalg.lstsq(zc, yc, rcond=None)[0]
+        errs["ols"].append(np.mean((yt - (y.mean() - z.mean(0) @ w + zt @ w)) ** 2))
+        wr = np.linalg.solve(zc.T @ zc + np.eye(zc.shape[1]), zc.T @ yc)
+        errs["ridge"].append(np.mean((yt - (y.mean() - z.mean(0) @ wr + zt @ wr)) ** 2))
+    got = {r.model: r.cv_mse for r in jobs.frustration_model_comparison(spark, odd).collect()}
+    assert set(got) == {"ols", "ridge", "lasso", "svr", "forest", "boosting"}
+    for m in ("ols", "ridge"):
+        assert abs(got[m] - np.mean(errs[m])) <= 1e-6 * max(1.0, abs(got[m]))
