@@ -169,15 +169,13 @@ def roc_curves(pred: DataFrame, score_block: float = 1024.0) -> DataFrame:
            .agg(F.count_if(F.col("y") == 1).alias("pos"), F.count_if(F.col("y") == 0).alias("neg")))
     cls = pts.groupBy("label").agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"), F.count(F.lit(1)).alias("_k"))
     cls = cls.filter((F.col("P") > 0) & (F.col("N") > 0))
-    cum = running_totals(pts.join(F.broadcast(cls), "label"), ["label"], "score", ["pos", "neg"],
-                         block=F.floor(F.col("score") * score_block), descending=True)
+    cum = running_totals(pts.join(F.broadcast(cls), "label").withColumn("_one", F.lit(1)), ["label"], "score",
+                         ["pos", "neg", "_one"], block=F.floor(F.col("score") * score_block), descending=True)
     cum = cum.withColumns({"fpr": F.col("neg_cum") / F.col("N"), "tpr": F.col("pos_cum") / F.col("P"),
                            "_area": (F.col("neg") / F.col("N")) * (2 * F.col("pos_cum") - F.col("pos")) / (2 * F.col("P"))})
     auc = cum.groupBy("label").agg(F.sum("_area").alias("auc"))
-    ranked = running_totals(cum.withColumn("_one", F.lit(1)), ["label"], "score", ["_one"],
-                            block=F.floor(F.col("score") * score_block), descending=True)
-    points = ranked.select("label", F.col("_one_cum").cast("int").alias("point"), F.col("score").alias("threshold"),
-                           "fpr", "tpr")
+    points = cum.select("label", F.col("_one_cum").cast("int").alias("point"), F.col("score").alias("threshold"),
+                        "fpr", "tpr")
     origin = cls.select("label", F.lit(0).alias("point"), F.lit(None).cast("double").alias("threshold"),
                         F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr"))
     return points.unionByName(origin).join(auc, "label").select("label", "point", "threshold", "fpr", "tpr", "auc")
