@@ -29,7 +29,7 @@ DISCOUNTED = 5
 #: Words whose counts every task holds.
 FREQUENT_WORDS = 1 << 17
 #: Pairs are counted when their words are among so many most frequent ones (first word, second word).
-CONTEXTS, FOLLOWERS = 512, 8192
+CONTEXTS, FOLLOWERS = 256, 8192
 #: The end of a text counts as a word of its own.
 END_HASH = 0x5BD1E9955BD1E995 - (1 << 63)
 
@@ -103,7 +103,7 @@ def pair_tables(counts: np.ndarray, totals: np.ndarray, single: np.ndarray) -> t
     each context occurs, ``single`` the followers' own probabilities. For every
     context, the seen pairs and the weighted shares of all other words sum to one.
     """
-    factor = good_turing(np.bincount(np.minimum(counts, DISCOUNTED + 2).ravel(), minlength=DISCOUNTED + 2)[:DISCOUNTED + 2])
+    factor = good_turing(np.bincount(np.minimum(counts[counts > 0], DISCOUNTED + 2), minlength=DISCOUNTED + 2)[:DISCOUNTED + 2])
     seen = counts > 0
     share = counts * np.where(counts <= DISCOUNTED, factor[np.minimum(counts, DISCOUNTED)], 1.0) / np.maximum(totals, 1)[:, None]
     # At least half a count stays free for other followers.
@@ -131,7 +131,7 @@ def train_katz(texts: DataFrame) -> tuple[Katz, DataFrame]:
                                           *[F.count(F.when(F.col("c") == r, 1)) for r in range(1, DISCOUNTED + 2)]).first()
     discounts = good_turing(np.array([0, *rare]))
     free = sum(n * r * (1 - discounts[r]) for r, n in enumerate(rare[:DISCOUNTED], 1)) / max(total, 1)
-    frequent = counts.orderBy(F.desc("c"), "word").limit(FREQUENT_WORDS).toPandas()
+    frequent = counts.orderBy(F.desc("c"), "word").limit(FREQUENT_WORDS).toArrow().to_pandas()
     order = np.argsort(frequent["word"].to_numpy(np.int64))
     words, c = frequent["word"].to_numpy(np.int64), frequent["c"].to_numpy(np.int64)
     model = Katz(words[order], c[order], order, total, vocabulary, discounts, float(np.log10(free)) if free else 0.0 if not total else -np.log10(total + 1),
@@ -150,7 +150,7 @@ def train_katz(texts: DataFrame) -> tuple[Katz, DataFrame]:
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(sums[at].astype(np.int64))], names=["pair", "n"])
 
     # The table has a fixed number of cells, so what reaches the Spark driver is bounded.
-    found = texts.mapInArrow(count_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    found = texts.mapInArrow(count_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow().to_pandas()
     table = np.zeros((CONTEXTS + 1) * FOLLOWERS, np.int64)
     table[found["pair"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
     totals = np.zeros(CONTEXTS + 1)

@@ -21,4 +21,4 @@ def labelled_sample(rows: DataFrame, label: str, key: str, per_label: int) -> pd
     chosen = F.lit(False)
     for value, n in counts.items():
         chosen |= (F.col(label) == F.lit(value)) & (F.pmod(F.xxhash64(key), F.lit(_STEPS)) < int(_STEPS * min(1.0, per_label / n)))
-    return rows.filter(chosen).toPandas().sort_values([key, label], kind="stable", ignore_index=True)
+    return rows.filter(chosen).toArrow().to_pandas().sort_values([key, label], kind="stable", ignore_index=True)
