@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.llm.shared import new_folder, output_file, stored
+from kestrel.llm.shared import make_folder, new_folder, output_file, stored
 from kestrel.session import ship_package
 
 #: Fields of a record's header line, by archive version.
@@ -188,6 +188,7 @@ def convert_archives(archives: DataFrame, key: str = "key", archive: str = "arc"
     """
     spark = archives.sparkSession
     folder = folder or new_folder(spark, "warc")
+    make_folder(folder)
     links = stored(revisits(payload_keys(archives, key, archive), min_revisit_bytes), "revisits")
     rows = archives.select(F.col(key).cast("long").alias("key"), F.col(archive).alias("arc")).join(links, "key", "left")
 

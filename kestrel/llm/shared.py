@@ -33,12 +33,22 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def _file_system(folder: str):
+    from pyarrow import fs
+
+    return fs.FileSystem.from_uri(folder if "://" in folder or folder.startswith("file:") else f"file://{os.path.abspath(folder)}")
+
+
+def make_folder(folder: str) -> None:
+    """Create the folder, so that it can be read even when no task writes to it."""
+    system, root = _file_system(folder)
+    system.create_dir(root, recursive=True)
+
+
 @contextmanager
 def output_file(folder: str, name: str) -> Iterator:
     """Open ``folder/name`` for writing; it appears under that name once it is complete."""
-    from pyarrow import fs
-
-    system, root = fs.FileSystem.from_uri(folder if "://" in folder or folder.startswith("file:") else f"file://{os.path.abspath(folder)}")
+    system, root = _file_system(folder)
     system.create_dir(root, recursive=True)
     draft = f"{root}/.{name}.{uuid.uuid4().hex}"
     with system.open_output_stream(draft) as sink:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm.pieces import distinct_pieces, gather_tokens
-from kestrel.llm.shared import new_folder, output_file, stored
+from kestrel.llm.shared import make_folder, new_folder, output_file, stored
 from kestrel.llm.text_arrays import text_blocks
 from kestrel.session import ship_package
 
@@ -191,6 +191,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, key: st
     spark = docs.sparkSession
     ship_package(spark)
     folder = folder or new_folder(spark, "token-files")
+    make_folder(folder)
 
     def write(batches):
         encoder, part = piece_encoder(tokenizer_file), TaskContext.get().partitionId()
