@@ -27,7 +27,7 @@ from kestrel.llm.pieces import distinct_pieces, gather_tokens
 from kestrel.llm.text_arrays import text_blocks
 from kestrel.session import ship_package
 
-TEXT_BLOCK = 16_000_000
+TEXT_BLOCK = 3_000_000
 _NO_RANK = np.iinfo(np.int64).max
 
 
@@ -79,7 +79,7 @@ class MergeTable:
 class BpeCodec:
     """Encode and decode texts by a BPE tokenizer file with word-end suffix and byte-level symbols."""
 
-    def __init__(self, tokenizer_file: str, known_pieces: int = 1_000_000):
+    def __init__(self, tokenizer_file: str, known_pieces: int = 400_000):
         from tokenizers import Tokenizer
 
         with open(tokenizer_file, encoding="utf-8") as f:

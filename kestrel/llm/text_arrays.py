@@ -80,6 +80,8 @@ def text_blocks(batches: Iterator[pa.RecordBatch], column: str, limit: int = BLO
             stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + limit, side="right")) - 1)
             yield batch.slice(start, stop - start)
             start = stop
+    # Python workers live on from task to task; give back what this one no longer needs.
+    pa.default_memory_pool().release_unused()
 
 
 def split_words(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
