@@ -221,7 +221,7 @@ def balance_changes(transfers: DataFrame, accounts: DataFrame,
                                                  F.first("account_type_id").alias("account_type_id"))
               .filter(F.col("_n") == 1).drop("_n"))
     tx = (unique_transfers(transfers)
-          .filter((F.col("transaction_timestamp") >= F.lit(since)) & F.col("amount").isNotNull()))
+          .filter((F.col("transaction_timestamp") >= F.lit(since.isoformat(sep=" ")).cast("timestamp_ntz")) & F.col("amount").isNotNull()))
     return (tx.join(single, tx["account_from"] == single["account_id"])
             .select("transaction_id", "account_id", "transaction_timestamp", "account_type_id",
                     (F.col("standing") - F.col("amount")).alias("new_standing")))
