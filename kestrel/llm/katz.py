@@ -6,9 +6,11 @@ proportion to their own shares, by a backoff weight that makes the sum exactly
 one. Single words are discounted in the same way, and what that frees is the
 probability of meeting a word that training has not seen, which is one event.
 
-The word counts are a stored table. Tasks hold the counts of the most frequent
-words and of pairs of such words, in tables of a fixed size; pairs outside them
-back off to the single word, and the counts of rarer words are joined.
+All words and all pairs of the training texts are counted. The log probability
+of a text is a sum of terms, one for each word and one for each pair, so the
+model is a single stored table of terms, and scoring is a join with it. Tasks
+hold the most frequent terms themselves; this saves shuffling, keeps frequent
+words from gathering in one task, and does not change a score.
 """
 
 from __future__ import annotations
@@ -17,21 +19,19 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm.shared import held_out, stored
-from kestrel.llm.text_arrays import SPACE_SEPARATED, hashed_words, text_blocks
+from kestrel.llm.text_arrays import SPACE_SEPARATED, hashed_words, mix, text_blocks
 from kestrel.session import ship_package
 
 #: Counts up to this are discounted.
 DISCOUNTED = 5
-#: Words whose counts every task holds.
-FREQUENT_WORDS = 1 << 17
-#: Pairs are counted when their words are among so many most frequent ones (first word, second word).
-CONTEXTS, FOLLOWERS = 256, 8192
-#: The end of a text counts as a word of its own.
-END_HASH = 0x5BD1E9955BD1E995 - (1 << 63)
+#: Tasks hold at most so many of the most frequent terms.
+FREQUENT_TERMS = 1 << 20
+#: The start and the end of a text count as words of their own; only the end is scored.
+START_HASH, END_HASH = 0x2545F4914F6CDD1D, 0x5BD1E9955BD1E995 - (1 << 63)
 
 
 def good_turing(counts_of_counts: np.ndarray) -> np.ndarray:
@@ -50,121 +50,106 @@ def good_turing(counts_of_counts: np.ndarray) -> np.ndarray:
 
 
 class Katz(NamedTuple):
-    """What every task needs to know of the model.
+    """A fitted model.
 
-    ``words`` are the hashes of the frequent words in ascending order, with their
-    ``counts`` and ``ranks`` (0: the most frequent). ``pairs`` has the log10
-    probability of each follower after each context (0 where unseen), and
-    ``weights`` the log10 backoff weights; the last row is the start of a text.
+    ``terms`` is the stored table: term (hash of a word or pair), c (its count),
+    single (whether it is a word) and score (what it adds to a log10 probability
+    that takes every word for an unseen one). ``base_unknown`` and
+    ``log_unknown`` are the smoothed share and the log10 probability of such a word.
     """
 
-    words: np.ndarray
-    counts: np.ndarray
-    ranks: np.ndarray
+    terms: DataFrame
     train_tokens: int
     vocabulary: int
-    discounts: np.ndarray
     log_unknown: float
-    pairs: np.ndarray
-    weights: np.ndarray
-
-    def base(self, c):
-        """log10 of the smoothed share of a token that training has seen ``c`` times."""
-        return np.log10((c + 0.1) / (self.train_tokens + 0.1 * (self.vocabulary + 1)))
-
-    def single(self, c):
-        """log10 probability of a word that training has seen ``c`` times."""
-        factor = np.where(c <= DISCOUNTED, self.discounts[np.minimum(c, DISCOUNTED)], 1.0)
-        return np.where(c > 0, np.log10(np.maximum(c * factor, 1e-9) / max(self.train_tokens, 1)), self.log_unknown)
-
-    def tokens(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """All tokens of the texts, ends included: hashes, places among the frequent words (-1: none), context rows (-1: none), and text bounds."""
-        words, bounds = hashed_words(column, SPACE_SEPARATED)
-        words = np.insert(words.view(np.int64), bounds[1:], END_HASH)
-        bounds = bounds + np.arange(len(bounds))
-        coded = pa.array(words).dictionary_encode()
-        distinct, number = coded.dictionary.to_numpy(), coded.indices.to_numpy()
-        place = np.full(len(distinct), -1)
-        if len(self.words):
-            found = np.minimum(np.searchsorted(self.words, distinct), len(self.words) - 1)
-            place = np.where(self.words[found] == distinct, found, -1)
-        place = place[number]
-        rank = np.where(place >= 0, self.ranks[place] if len(self.ranks) else 0, CONTEXTS)
-        context = np.full(len(words), CONTEXTS)
-        context[1:] = np.where(rank[:-1] < CONTEXTS, rank[:-1], -1)
-        context[bounds[:-1]] = CONTEXTS
-        return words, place, context, bounds
-
-
-def pair_tables(counts: np.ndarray, totals: np.ndarray, single: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Probabilities of seen pairs and backoff weights, both as log10.
-
-    ``counts`` has contexts as rows and followers as columns, ``totals`` how often
-    each context occurs, ``single`` the followers' own probabilities. For every
-    context, the seen pairs and the weighted shares of all other words sum to one.
-    """
-    factor = good_turing(np.bincount(np.minimum(counts[counts > 0], DISCOUNTED + 2), minlength=DISCOUNTED + 2)[:DISCOUNTED + 2])
-    seen = counts > 0
-    share = counts * np.where(counts <= DISCOUNTED, factor[np.minimum(counts, DISCOUNTED)], 1.0) / np.maximum(totals, 1)[:, None]
-    # At least half a count stays free for other followers.
-    share *= np.minimum(1, (1 - 0.5 / np.maximum(totals, 1)) / np.maximum(share.sum(axis=1), 1e-300))[:, None]
-    rest = np.maximum(1 - (seen * single).sum(axis=1), 1e-12)
-    weight = (1 - share.sum(axis=1)) / rest
-    return np.log10(share, out=np.zeros_like(share), where=seen).astype(np.float32), np.log10(weight)
-
-
-def train_katz(texts: DataFrame) -> tuple[Katz, DataFrame]:
-    """Fit the model on all ``texts`` (column text); return what tasks need and the stored table of word counts (word, c)."""
-    spark = texts.sparkSession
-    ship_package(spark)
-    texts = texts.select(F.col("text").cast("string").alias("text"))
 
+    @property
+    def base_unknown(self) -> float:
+        return float(np.log10(0.1 / (self.train_tokens + 0.1 * (self.vocabulary + 1))))
+
+
+def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all words of the texts, ends included, of the word before each, and the text bounds."""
+    words, bounds = hashed_words(column, SPACE_SEPARATED)
+    words = np.insert(words.view(np.int64), bounds[1:], END_HASH)
+    bounds = bounds + np.arange(len(bounds))
+    context = np.roll(words, 1)
+    context[bounds[:-1]] = START_HASH
+    return words, context, bounds
+
+
+def pair_hashes(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """One hash for each pair; ``_pair_term`` is the same as a column."""
+    return (context << 1) ^ word
+
+
+def _pair_term() -> Column:
+    return F.shiftleft("context", 1).bitwiseXOR(F.col("word"))
+
+
+def count_pairs(texts: DataFrame) -> DataFrame:
+    """Count every pair of neighbouring words in column text: context, word, n."""
     def count(batches):
         for block in text_blocks(batches, "text", 8_000_000):
-            words, _ = hashed_words(block.column("text"), SPACE_SEPARATED)
-            found = pa.array(words.view(np.int64)).value_counts()
-            yield pa.RecordBatch.from_arrays([pa.array(np.append(found.field(0).to_numpy(), END_HASH)),
-                                              pa.array(np.append(found.field(1).to_numpy(), block.num_rows))], names=["word", "c"])
-
-    counts = stored(texts.mapInArrow(count, "word long, c long").groupBy("word").agg(F.sum("c").alias("c")), "word-counts")
-    total, vocabulary, *rare = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*"),
-                                          *[F.count(F.when(F.col("c") == r, 1)) for r in range(1, DISCOUNTED + 2)]).first()
-    discounts = good_turing(np.array([0, *rare]))
-    free = sum(n * r * (1 - discounts[r]) for r, n in enumerate(rare[:DISCOUNTED], 1)) / max(total, 1)
-    frequent = counts.orderBy(F.desc("c"), "word").limit(FREQUENT_WORDS).toArrow().to_pandas()
-    order = np.argsort(frequent["word"].to_numpy(np.int64))
-    words, c = frequent["word"].to_numpy(np.int64), frequent["c"].to_numpy(np.int64)
-    model = Katz(words[order], c[order], order, total, vocabulary, discounts, float(np.log10(free)) if free else 0.0 if not total else -np.log10(total + 1),
-                 np.zeros(0), np.zeros(0))
-    shared = spark.sparkContext.broadcast(model)
-
-    def count_pairs(batches):
-        m, sums = shared.value, np.zeros((CONTEXTS + 1) * FOLLOWERS, np.int32)
-        for block in text_blocks(batches, "text"):
-            _, place, context, _ = m.tokens(block.column("text"))
-            kept = (place >= 0) & (context >= 0)
-            follower = m.ranks[place[kept]]
-            near = follower < FOLLOWERS
-            sums += np.bincount(context[kept][near] * FOLLOWERS + follower[near], minlength=len(sums)).astype(np.int32)
-        at = np.flatnonzero(sums)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(sums[at].astype(np.int64))], names=["pair", "n"])
-
-    # The table has a fixed number of cells, so what reaches the Spark driver is bounded.
-    found = texts.mapInArrow(count_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow().to_pandas()
-    table = np.zeros((CONTEXTS + 1) * FOLLOWERS, np.int64)
-    table[found["pair"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
-    totals = np.zeros(CONTEXTS + 1)
-    totals[:min(CONTEXTS, len(c))] = c[:CONTEXTS]
-    totals[CONTEXTS] = c[words == END_HASH].sum()  # every text starts and ends once
-    if END_HASH in words[:CONTEXTS]:
-        totals[np.flatnonzero(words == END_HASH)[0]] = 0  # nothing follows an end
-    single = np.zeros(FOLLOWERS)
-    single[:min(FOLLOWERS, len(c))] = 10 ** model.single(c[:FOLLOWERS])
-    pairs, weights = pair_tables(table.reshape(CONTEXTS + 1, FOLLOWERS), totals, single)
-    return model._replace(pairs=pairs, weights=weights), counts
-
-
-def score_texts(docs: DataFrame, model: Katz, counts: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+            words, context, _ = tokens(block.column("text"))
+            coded = pa.array(pair_hashes(context, words)).dictionary_encode()
+            number = coded.indices.to_numpy()
+            place = np.empty(len(coded.dictionary), np.int64)
+            place[number] = np.arange(len(number))
+            yield pa.RecordBatch.from_arrays([pa.array(context[place]), pa.array(words[place]), pa.array(np.bincount(number))], names=["context", "word", "n"])
+
+    return texts.select(F.col("text").cast("string").alias("text")).mapInArrow(count, "context long, word long, n long").groupBy("context", "word").agg(F.sum("n").alias("n"))
+
+
+def _rare(count: str) -> list[Column]:
+    return [F.count(F.when(F.col(count) == r, 1)) for r in range(1, DISCOUNTED + 2)]
+
+
+def _discounted(count: str, factors: np.ndarray) -> Column:
+    return F.col(count) * F.element_at(F.array(*[F.lit(float(x)) for x in factors[1:]], F.lit(1.0)), F.least(F.col(count), F.lit(DISCOUNTED + 1)).cast("int"))
+
+
+def train_katz(texts: DataFrame) -> Katz:
+    """Fit the model on all ``texts`` (column text; null is an empty text)."""
+    ship_package(texts.sparkSession)
+    pairs = stored(count_pairs(texts), "pair-counts")
+    words = stored(pairs.groupBy("word").agg(F.sum("n").alias("c")), "word-counts")
+    total, vocabulary, *rare = words.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*"), *_rare("c")).first()
+    of_words, of_pairs = good_turing(np.array([0, *rare])), good_turing(np.array([0, *pairs.agg(*_rare("n")).first()]))
+    # Of words as of followers, at least half a count stays free for those that training has not seen.
+    kept = total - sum(n * r * (1 - of_words[r]) for r, n in enumerate(rare[:DISCOUNTED], 1))
+    scale = min(1.0, (total - 0.5) / kept) if total else 1.0
+    log_unknown = float(np.log10(1 - kept * scale / total)) if total else 0.0
+    model = Katz(words, total, vocabulary, log_unknown)
+
+    single = words.withColumn("share", _discounted("c", of_words) * F.lit(scale / max(total, 1)))
+    known = pairs.join(single.select("word", "share"), "word").withColumn("part", _discounted("n", of_pairs))
+    contexts = known.groupBy("context").agg(F.sum("n").alias("total"), F.sum("part").alias("part_sum"), F.sum("share").alias("seen"))
+    contexts = contexts.withColumn("scale", F.least(F.lit(1.0), (F.col("total") - 0.5) / F.col("part_sum")) / F.col("total"))
+    contexts = stored(contexts.select("context", "total", "scale", F.log10(
+        (1 - F.col("part_sum") * F.col("scale")) / F.greatest(1 - F.col("seen"), F.lit(1e-12))).alias("weight")), "backoff-weights")
+    # A word brings its own probability, and the backoff weight for what follows it. A seen pair puts its own probability in their place.
+    of_word = single.join(contexts, F.col("word") == F.col("context"), "full").select(
+        F.coalesce("word", "context").alias("term"), F.coalesce("c", "total").alias("c"), F.col("word").isNotNull().alias("single"),
+        (F.coalesce(F.log10("share") - log_unknown, F.lit(0.0)) + F.coalesce("weight", F.lit(0.0))).alias("score"))
+    of_pair = known.join(contexts, "context").select(
+        _pair_term().alias("term"), F.col("n").alias("c"), F.lit(False).alias("single"),
+        (F.log10(F.col("part") * F.col("scale")) - F.col("weight") - F.log10("share")).alias("score"))
+    return model._replace(terms=stored(of_word.unionByName(of_pair), "katz-terms"))
+
+
+def frequent_terms(terms: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The most frequent terms, at most ``FREQUENT_TERMS``, in ascending order: term, c, single, score."""
+    level = F.floor(F.log2("c") * 8)
+    sizes = sorted(terms.groupBy(level.alias("level")).count().collect(), reverse=True)  # a few hundred levels at most
+    fitting = np.searchsorted(np.cumsum([r["count"] for r in sizes]), FREQUENT_TERMS, side="right")
+    least = sizes[fitting - 1].level if fitting else 1 << 20
+    found = terms.filter(level >= least).toArrow()
+    order = np.argsort(found["term"].to_numpy())
+    return tuple(found[name].to_numpy()[order] for name in ("term", "c", "single", "score"))
+
+
+def score_texts(docs: DataFrame, model: Katz, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Score every whole text.
 
     Returns one row per document: the key, n_tokens (words and one end), n_known
@@ -174,49 +159,52 @@ def score_texts(docs: DataFrame, model: Katz, counts: DataFrame, key: str = "doc
     """
     spark = docs.sparkSession
     ship_package(spark)
-    shared = spark.sparkContext.broadcast(model)
-    rows = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
-
-    def start(batches):
-        m = shared.value
+    shared = spark.sparkContext.broadcast(frequent_terms(model.terms))
+    smoothing, base_unknown, log_unknown = 0.1, model.base_unknown, model.log_unknown
+    rows = docs.select(F.monotonically_increasing_id().alias("row_id"), F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
+    names = ["row_id", "term", "times", "key", "n_tokens", "n_known", "base_score", "score"]
+
+    def look_up(batches):
+        frequent, c, single, score = shared.value
+        gain = np.where(single, np.log10((c + smoothing) / smoothing), 0)
         for block in text_blocks(batches, "text"):
-            words, place, context, bounds = m.tokens(block.column("text"))
-            owner = np.repeat(np.arange(block.num_rows), np.diff(bounds))
-            total = lambda values: np.bincount(owner, values, block.num_rows)
-            frequent = place >= 0
-            c = np.where(frequent, m.counts[place], 1) if len(m.counts) else np.ones(len(words), np.int64)
-            follower = np.where(frequent, m.ranks[place], FOLLOWERS) if len(m.ranks) else np.full(len(words), FOLLOWERS)
-            pair = np.where((context >= 0) & (follower < FOLLOWERS), m.pairs[context, np.minimum(follower, FOLLOWERS - 1)], 0)
-            # A seen pair has its own probability; others have the word's, weighted when the context is known.
-            score = np.where(pair < 0, pair, np.where(context >= 0, m.weights[context], 0) + np.where(frequent, m.single(c), 0))
-            # Rarer words wait for the join: one entry per text and word.
-            at = np.flatnonzero(~frequent)
-            coded = pa.array(words[at]).dictionary_encode()
-            size = len(coded.dictionary) + 1
-            entry, times = np.unique(owner[at] * size + coded.indices.to_numpy(), return_counts=True)
-            rare = pa.ListArray.from_arrays(pa.array(np.searchsorted(entry, np.arange(block.num_rows + 1) * size), pa.int32()), pa.StructArray.from_arrays(
-                [coded.dictionary.take(pa.array(entry % size)), pa.array(times.astype(np.int32))], names=["word", "times"]))
+            words, context, bounds = tokens(block.column("text"))
+            texts, lengths = np.arange(block.num_rows), np.diff(bounds)
+            owner = np.repeat(texts, lengths)
+            owner = np.concatenate([owner, owner, texts])
+            coded = pa.array(np.concatenate([words, pair_hashes(context, words), np.full(len(texts), START_HASH)])).dictionary_encode()
+            distinct, number = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+            place = np.searchsorted(frequent, distinct)
+            place[place == len(frequent)] = 0
+            here = frequent[place] == distinct if len(frequent) else np.zeros(len(distinct), bool)
+            total = lambda values: np.bincount(owner, np.where(here, values[place], 0)[number] if len(frequent) else None, len(texts)) * bool(len(frequent))
+            row_id = block.column("row_id").to_numpy()
+            # One row for every text, with what the frequent terms add; it matches no term.
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(row_id), pa.array(mix(row_id.astype(np.uint64)).view(np.int64)), pa.array(np.zeros(len(texts), np.int32)), block.column("key"), pa.array(lengths),
+                 pa.array(total(single).astype(np.int64)), pa.array(total(gain) + lengths * base_unknown), pa.array(total(score) + lengths * log_unknown)], names=names)
+            # One row for each other term of a text, to be joined.
+            away = ~here[number]
+            entry, times = np.unique(owner[away] * len(distinct) + number[away], return_counts=True)
+            nothing = np.zeros(len(entry))
             yield pa.RecordBatch.from_arrays(
-                [block.column("key"), pa.array(np.diff(bounds)), pa.array(total(frequent).astype(np.int64)), pa.array(total(np.where(frequent, m.base(c), 0))),
-                 pa.array(total(score)), rare], names=["key", "n_tokens", "n_known", "base_score", "score", "rare"])
-
-    schema = rows.select("key", *[F.lit(0).cast("long").alias(c) for c in ("n_tokens", "n_known")], *[F.lit(0.0).alias(c) for c in ("base_score", "score")],
-                         F.expr("array(named_struct('word', 0L, 'times', 0))").alias("rare")).schema
-    begun = stored(rows.mapInArrow(start, schema).withColumn("row_id", F.monotonically_increasing_id()), "scores-begun")
-    waiting = begun.select("row_id", F.inline("rare")).join(counts, "word", "left").withColumn("c", F.coalesce("c", F.lit(0)))
-    factor = F.element_at(F.array(*[F.lit(float(x)) for x in model.discounts[1:]], F.lit(1.0)), F.least(F.greatest("c", F.lit(1)), F.lit(DISCOUNTED + 1)).cast("int"))
-    base = F.log10((F.col("c") + 0.1) / F.lit(model.train_tokens + 0.1 * (model.vocabulary + 1)))
-    score = F.when(F.col("c") > 0, F.log10(F.col("c") * factor / F.lit(float(max(model.train_tokens, 1))))).otherwise(F.lit(model.log_unknown))
-    rest = waiting.groupBy("row_id").agg(F.sum(F.when(F.col("c") > 0, F.col("times")).otherwise(0)).alias("more_known"),
-                                         F.sum(base * F.col("times")).alias("more_base"), F.sum(score * F.col("times")).alias("more_score"))
-    add = lambda a, b, zero: (F.col(a) + F.coalesce(b, F.lit(zero))).alias(a)
-    return begun.drop("rare").join(rest, "row_id", "left").select(
-        F.col("key").alias(key), "n_tokens", add("n_known", "more_known", 0), F.lit(model.train_tokens).cast("long").alias("train_tokens"),
-        add("base_score", "more_base", 0.0), add("score", "more_score", 0.0))
+                [pa.array(row_id[entry // len(distinct)]), pa.array(distinct[entry % len(distinct)]), pa.array(times.astype(np.int32)), pa.nulls(len(entry), block.column("key").type),
+                 pa.array(nothing.astype(np.int64)), pa.array(nothing.astype(np.int64)), pa.array(nothing), pa.array(nothing)], names=names)
+
+    schema = rows.select("row_id", F.lit(0).cast("long").alias("term"), F.lit(0).alias("times"), "key", *[F.lit(0).cast("long").alias(c) for c in names[4:6]],
+                         *[F.lit(0.0).alias(c) for c in names[6:]]).schema
+    for field in schema:
+        field.nullable = True
+    terms = model.terms.select("term", "c", "single", F.col("score").alias("term_score"))
+    found = rows.mapInArrow(look_up, schema).join(terms, "term", "left").filter("times = 0 or c is not null")
+    new = F.when(F.col("single"), F.col("times")).otherwise(0)
+    return found.groupBy("row_id").agg(
+        F.max("key").alias(key), F.sum("n_tokens").alias("n_tokens"), F.sum(F.col("n_known") + new).alias("n_known"), F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        F.sum(F.col("base_score") + new * F.coalesce(F.log10((F.col("c") + smoothing) / smoothing), F.lit(0.0))).alias("base_score"),
+        F.sum(F.col("score") + F.col("times") * F.coalesce("term_score", F.lit(0.0))).alias("score")).drop("row_id")
 
 
 def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score all documents with a model of those that are not held out."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
-    model, counts = train_katz(docs.filter(~held_out("doc_id", 10)))
-    return score_texts(docs, model, counts).withColumn("held_out", held_out("doc_id", 10))
+    return score_texts(docs, train_katz(docs.filter(~held_out("doc_id", 10)))).withColumn("held_out", held_out("doc_id", 10))

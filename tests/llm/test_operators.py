@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -180,26 +182,53 @@ def test_contamination_marks_words_of_windows(spark, no_docs):
     assert contamination.find_contamination(docs=spark.createDataFrame(rows, "doc_id long, text string"), benchmark=bench.limit(0)).filter("n_hit > 0").count() == 0
 
 
-def test_katz_weights_are_normalised():
-    rng = np.random.default_rng(2)
-    counts = rng.poisson(0.7, (6, 40))
-    single = rng.dirichlet(np.ones(41))[:40]  # the last share is that of all other words
-    pairs, weights = katz.pair_tables(counts, counts.sum(axis=1) + 3, single)
-    seen = counts > 0
-    total = np.where(seen, 10.0 ** pairs, 0).sum(axis=1) + 10**weights * (1 - (seen * single).sum(axis=1))
-    assert np.allclose(total, 1)
-
-
-def test_katz_scores_do_not_depend_on_the_frequent_table(spark, docs, no_docs, texts, monkeypatch):
-    train = docs.filter("doc_id % 3 <> 0")
-    whole = {r.doc_id: r for r in katz.score_texts(docs, *katz.train_katz(train)).collect()}
-    monkeypatch.setattr(katz, "FREQUENT_WORDS", 4)
-    monkeypatch.setattr(katz, "FOLLOWERS", 4)
-    for r in katz.score_texts(docs, *katz.train_katz(train)).collect():
-        assert (r.n_tokens, r.n_known) == (whole[r.doc_id].n_tokens, whole[r.doc_id].n_known)
-        assert r.base_score == pytest.approx(whole[r.doc_id].base_score)
-        assert r.score < 0
-    assert katz.score_texts(docs, *katz.train_katz(no_docs)).count() == len(texts)
+def katz_by_definition(train, texts):
+    """Scores from plain dictionaries; checks that the shares after every word sum to one."""
+    split = lambda t: [w for w in re.split(r"[\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) if w] + ["</s>"]
+    pairs = Counter(p for t in train for p in zip(["<s>", *split(t)], split(t)))
+    words = Counter(w for t in train for w in split(t))
+
+    def shares(counts, factors):
+        total = sum(counts.values())
+        part = {w: n * (factors[n] if n <= katz.DISCOUNTED else 1) for w, n in counts.items()}
+        scale = min(1, (total - 0.5) / sum(part.values())) / total
+        return {w: p * scale for w, p in part.items()}
+
+    def factors(counts):
+        return katz.good_turing(np.bincount([n for n in counts.values() if n < 7], minlength=7))
+
+    single = shares(words, factors(words))
+    unknown = 1 - sum(single.values())
+    after = {}
+    for (a, b), n in pairs.items():
+        after.setdefault(a, Counter())[b] = n
+    seen = {a: shares(counts, factors(pairs)) for a, counts in after.items()}
+    weight = {a: (1 - sum(s.values())) / (1 - sum(single[w] for w in s)) for a, s in seen.items()}
+    share = lambda a, w: seen.get(a, {}).get(w) or weight.get(a, 1) * single.get(w, unknown)
+    for a in [*after, "never seen"]:
+        assert sum(share(a, w) for w in [*words, "another"]) == pytest.approx(1)
+    return [sum(math.log10(share(a, w)) for a, w in zip(["<s>", *split(t)], split(t))) for t in texts]
+
+
+@pytest.mark.parametrize("held", [1 << 20, 6, 0])
+def test_katz_scores_follow_the_definition(spark, docs, no_docs, texts, monkeypatch, held):
+    monkeypatch.setattr(katz, "FREQUENT_TERMS", held)
+    train = [t for i, t in enumerate(texts) if i % 3]
+    expected = katz_by_definition(train, texts)
+    words = Counter(w for t in train for w in [*re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower()), None])
+    total = sum(words.values())
+    rows = katz.score_texts(docs, katz.train_katz(docs.filter("doc_id % 3 <> 0"))).collect()
+    assert sorted(r.doc_id for r in rows) == list(range(len(texts)))
+    for r in rows:
+        found = [words[w] for w in [*re.findall(r"[^\x20\x09-\x0D]+", (texts[r.doc_id] or "").lower()), None]]
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(found), sum(c > 0 for c in found), total)
+        assert r.base_score == pytest.approx(sum(math.log10((c + 0.1) / (total + 0.1 * (len(words) + 1))) for c in found))
+        assert r.score == pytest.approx(expected[r.doc_id])
+
+
+def test_katz_without_training_texts(spark, docs, no_docs, texts):
+    assert katz.score_texts(docs, katz.train_katz(no_docs)).count() == len(texts)
+    assert katz.score_texts(no_docs, katz.train_katz(docs)).count() == 0
 
 
 def test_archives_round_trip_both_versions(spark):
