@@ -205,7 +205,10 @@ def emotion_histogram(spark: SparkSession, root: str) -> DataFrame:
 
 
 def trim_recordings(spark: SparkSession, root: str) -> DataFrame:
-    return biosignals.trim_recordings(Tables(spark, root).sensor_samples)
+    """Recordings of 290 to 300 seconds; the limits shrink with the recordings of a reduced data set."""
+    samples = Tables(spark, root).sensor_samples
+    scale = biosignals.length_scale(samples)
+    return biosignals.trim_recordings(samples, min_s=290 * scale, max_s=300 * scale)
 
 
 def align_recordings(spark: SparkSession, root: str) -> DataFrame:

@@ -122,14 +122,18 @@ def centred(r: np.ndarray, intercept: bool = True) -> tuple[np.ndarray, np.ndarr
 
     With a leading column of ones, ``R = [[sqrt(n), s'], [0, R22]]`` where
     ``s / sqrt(n)`` are the column means and ``R22`` is the factor of the
-    centred columns. Without an intercept, ``R[:, 1:]`` is a factor of the
+    centred columns. Columns that do not vary leave only rounding residue there,
+    which is set to zero. Without an intercept, ``R[:, 1:]`` is a factor of the
     uncentred ``[X, y]`` (it reproduces their Gram matrix).
     """
     if not intercept:
         return r[:, 1:], np.zeros(r.shape[1] - 2), 0.0
     r11 = r[0, 0]
     means = r[0, 1:] / r11 if r11 != 0 else np.zeros(r.shape[1] - 1)
-    return r[1:, 1:], means[:-1], float(means[-1])
+    rc = r[1:, 1:].copy()
+    constant = np.linalg.norm(rc[:, :-1], axis=0) <= 1e-12 * np.linalg.norm(r[:, 1:-1], axis=0)
+    rc[:, :-1][:, constant] = 0.0
+    return rc, means[:-1], float(means[-1])
 
 
 def ols(r: np.ndarray, intercept: bool = True) -> tuple[float, np.ndarray]:

@@ -296,9 +296,10 @@ def open_accounts(accounts: DataFrame, as_of: dt.date = dt.date(2023, 1, 1),
                   account_type: str = "111", name: str = "New basic account") -> DataFrame:
     """A new DKK account for every customer without one.
 
-    New ids continue the bank's numeric id sequence after the largest existing
-    8-digit id, numbered by customer number, so they are unique among old and
-    new ids and the same on every rerun over the same table. Numbering uses
+    New ids continue the bank's id sequence after the largest existing one,
+    numbered by customer number, so they are unique among old and new ids and
+    the same on every rerun over the same table. After 99999999 the sequence goes
+    on with A0000000 in base 36; past ZZZZZZZZ the job fails. Numbering uses
     exact distributed positions (no single-partition window).
     """
     from kestrel.operators.series import series_positions
@@ -306,12 +307,18 @@ def open_accounts(accounts: DataFrame, as_of: dt.date = dt.date(2023, 1, 1),
     has_dkk = accounts.filter(F.col("currency") == "DKK").select("customer_cpr").distinct()
     requests = (accounts.filter(F.col("customer_cpr").isNotNull()).select("customer_cpr").distinct()
                 .join(has_dkk, "customer_cpr", "left_anti"))
-    top = accounts.filter(F.col("account_id").rlike("^[0-9]{8}$")) \
-        .agg(F.coalesce(F.max(F.col("account_id").cast("long")), F.lit(0)).alias("_top"))
+    digits, letters = 10 ** 8, 10 * 36 ** 7  # where the ids with letters start: in the sequence, and in base 36
+    top = accounts.agg(F.coalesce(F.max(
+        F.when(F.col("account_id").rlike("^[0-9]{8}$"), F.col("account_id").try_cast("long"))
+        .when(F.col("account_id").rlike("^[A-Z][0-9A-Z]{7}$"), F.conv("account_id", 36, 10).try_cast("long") - letters + digits)), F.lit(0)).alias("_top"))
+    number = F.col("_top") + F.col("_pos") + 1
+    new_id = (F.when(number < digits, F.lpad(number.cast("string"), 8, "0"))
+              .when(number - digits + letters < 36 ** 8, F.conv((number - digits + letters).cast("string"), 10, 36))
+              .otherwise(F.raise_error(F.lit("no account ids are left"))))
     numbered = series_positions(requests.withColumn("_all", F.lit(0)), ["_all"], "customer_cpr",
                                 block=F.substring("customer_cpr", 1, 5), position="_pos")
     return (numbered.crossJoin(F.broadcast(top))
-            .select(F.lpad((F.col("_top") + F.col("_pos") + 1).cast("string"), 8, "0").alias("account_id"),
+            .select(new_id.alias("account_id"),
                     "customer_cpr", F.lit(name).alias("account_name"), F.lit("DKK").alias("currency"),
                     F.lit(Decimal("0.00")).cast("decimal(15,2)").alias("standing"),
                     F.lit(as_of).alias("open_date"), F.lit(account_type).alias("account_type_id")))

@@ -14,6 +14,8 @@ bounded; nothing is partitioned by session or signal alone.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -160,35 +162,27 @@ def emotion_histogram(features: DataFrame, bins: int = 10) -> DataFrame:
 
 # --------------------------------------------------------------------------- trimming and alignment
 
-def nominal_length(recordings: DataFrame) -> DataFrame:
-    """One row: the nominal recording length of the data set (300, 100, 10 or 1 s).
+def length_scale(samples: DataFrame) -> float:
+    """How much shorter than 300 s the recordings of a reduced data set are meant to be: 1, 1/3, 1/30 or 1/300.
 
-    Taken as the listed length nearest (in ratio) to the median recording
-    length, so reduced data sets scale the trimming limits with them.
+    Decided by the longest recording, so aborted ones do not count, however many there are.
     """
-    med = recordings.agg(F.percentile_approx("seconds", 0.5).alias("_m"))
-    m = F.col("_m")
-    nominal = (F.when(m < 10 ** 0.5, 1).when(m < 1000 ** 0.5, 10).when(m < 30000 ** 0.5, 100).otherwise(300))
-    return med.select(nominal.cast("double").alias("nominal_s"))
+    longest = signal_recordings(samples).agg(F.max("seconds")).first()[0] or NOMINAL_LENGTHS[0]
+    return min(NOMINAL_LENGTHS, key=lambda s: abs(math.log(s / longest))) / NOMINAL_LENGTHS[0]
 
 
-def trim_recordings(samples: DataFrame, min_s: float = 290, max_s: float = 300,
-                    full_length_s: float = 300) -> DataFrame:
+def trim_recordings(samples: DataFrame, min_s: float = 290, max_s: float = 300) -> DataFrame:
     """Drop recordings shorter than ``min_s`` seconds; keep the first ``max_s`` seconds of the rest.
 
-    Limits scale by nominal length / ``full_length_s`` for reduced data sets.
     ``step`` is the 0-based rank of the row index in its recording.
     """
     uniq = unique_samples(samples).withColumn("signal", path_keys()["signal"]).filter(F.col("signal").isin(SIGNALS))
     per_rec = Window.partitionBy("file_path")
-    ranked = (uniq.withColumn("_r", F.count(F.lit(1)).over(per_rec))
-              .withColumn("step", (F.row_number().over(per_rec.orderBy("row_index")) - 1).cast("long")))
-    scale = nominal_length(signal_recordings(samples)).select((F.col("nominal_s") / full_length_s).alias("_scale"))
     rate = _rate(F.col("signal"))
-    kept = (ranked.crossJoin(F.broadcast(scale))
-            .filter((F.col("_r") >= F.lit(min_s) * F.col("_scale") * rate)
-                    & (F.col("step") < F.lit(max_s) * F.col("_scale") * rate)))
-    return kept.select("file_path", "row_index", "step", "value")
+    return (uniq.withColumn("_r", F.count(F.lit(1)).over(per_rec))
+            .withColumn("step", (F.row_number().over(per_rec.orderBy("row_index")) - 1).cast("long"))
+            .filter((F.col("_r") >= F.lit(float(min_s)) * rate) & (F.col("step") < F.lit(float(max_s)) * rate))
+            .select("file_path", "row_index", "step", "value"))
 
 
 def align_recordings(trimmed: DataFrame, signal: str = "HR", phase: int = 3) -> DataFrame:

@@ -125,7 +125,7 @@ _RECS = f"SELECT file_path, count(*) AS r, {_keys()} FROM ({_UNIQUE}) WHERE rege
 #: recordings trimmed to the scaled 290 to 300 second window
 TRIM_RECORDINGS_SQL = f"""
 WITH recs AS (SELECT *, CAST(r AS DOUBLE) / {_RATE} AS seconds FROM ({_RECS}) WHERE signal IN ('BVP', 'EDA', 'HR', 'TEMP')),
-m AS (SELECT quantile_disc(seconds, 0.5) AS med FROM recs),
+m AS (SELECT max(seconds) AS med FROM recs),
 sc AS (SELECT CASE WHEN med < sqrt(10) THEN 1 WHEN med < sqrt(1000) THEN 10 WHEN med < sqrt(30000) THEN 100
                    ELSE 300 END / 300.0 AS scale FROM m),
 u AS (SELECT u.file_path, u.row_index, u.value, recs.r, {_RATE.replace('signal', 'recs.signal')} AS rate,

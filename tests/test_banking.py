@@ -63,6 +63,14 @@ def test_open_accounts_unique_and_reproducible(spark, odd):
     assert len(cards) == len(rows) and all(c.expiration_date == dt.date(2026, 1, 1) for c in cards)
 
 
+def test_account_ids_go_on_after_the_last_number(spark):
+    account = lambda i, currency, customer: (i, "a", currency, Decimal("0.00"), dt.date(2020, 1, 1), "111", customer)
+    for last, expected in (("99999998", ["99999999", "A0000000"]), ("99999999", ["A0000000", "A0000001"]), ("A000000Z", ["A0000010", "A0000011"])):
+        rows = [account("99999998", "DKK", "0"), account(last, "EUR", "1"), account("00000007", "EUR", "2")]
+        accounts = spark.createDataFrame(rows, SCHEMAS["bank_accounts"])
+        assert sorted(r.account_id for r in banking.open_accounts(accounts).collect()) == expected
+
+
 def test_hand_built_changes(spark):
     types = spark.createDataFrame(
         [("111", "Basic", Decimal("5000.00"), Decimal("0.00500")),

@@ -45,6 +45,14 @@ def test_trim_and_align_full_length(spark):
     assert all(len(v["values"]) == 290 for v in vecs)
 
 
+def test_aborted_recordings_do_not_shrink_the_limits(spark):
+    path = "/lake/raw/biosignal/cohort_a/ID_{}/round_1/phase3/HR.csv"
+    rows = [r for i in range(5) for r in _recording(path.format(i), 100)] + _recording(path.format(9), 295)
+    samples = spark.createDataFrame(rows, SCHEMAS["sensor_samples"])
+    assert biosignals.length_scale(samples) == 1
+    assert {r.file_path for r in biosignals.trim_recordings(samples).collect()} == {path.format(9)}
+
+
 def test_roles_normalise_ids(spark):
     roster = spark.createDataFrame(
         [("a", 0, "id_7 ", 1), ("a", 1, "ID_7", 1), ("a", 2, "ID_8", 1), ("a", 3, " ID_8", 0), ("a", 4, "ID_9", None)],

@@ -149,3 +149,14 @@ def test_local_regression_matches_brute_force(spark, odd, site_rows):
             w = np.exp(-(np.linalg.norm(xtr - xt, axis=1) / 0.4) ** 2 / 2)
             beta = np.linalg.solve((xtr * w[:, None]).T @ xtr, (xtr * w[:, None]).T @ ytr)
             assert abs(got[(site, row.hour_utc)] - xt @ beta) < 1e-8
+
+
+def test_constant_features_get_no_weight():
+    rng = np.random.default_rng(4)
+    for constant in (0.1, 7.0, 12345.678):
+        for _ in range(50):
+            x = rng.normal(size=(200, 2))
+            z = np.column_stack([np.ones(200), x[:, 0], np.full(200, constant), x[:, 1], x @ [2.0, -1.0] + 3])
+            r = L.stack([z[:70], z[70:130], z[130:]])
+            b, w = L.ols(r)
+            assert w[1] == 0 and np.allclose([b, w[0], w[2]], [3, 2, -1])
