@@ -73,10 +73,8 @@ class SubwordModel:
         """What each n-gram adds to the log-odds of a passage, before averaging."""
         return (self.vectors @ (self.out[:, 1] - self.out[:, 0])).astype(np.float32)
 
-    def passage_odds(self, projection: np.ndarray, buckets: np.ndarray, words: np.ndarray, passage: np.ndarray) -> np.ndarray:
-        """Log-odds of every passage."""
-        n_words = len(passage)
-        word = np.bincount(words, projection[buckets], n_words) / np.maximum(np.bincount(words, minlength=n_words), 1)
+    def passage_odds(self, word: np.ndarray, passage: np.ndarray) -> np.ndarray:
+        """Log-odds of every passage, from the mean projection of each word's n-grams."""
         return np.bincount(passage, word) / np.bincount(passage) + (self.bias[1] - self.bias[0])
 
     def fit(self, texts: pa.Array, labels: np.ndarray, min_rounds: int = 18, batch: int = 64, min_steps: int = 1500, rate: float = 0.5, seed: int = 7) -> None:
@@ -87,15 +85,27 @@ class SubwordModel:
         Small samples get more rounds, so that the model sees ``min_steps`` batches.
         """
         rng = np.random.default_rng(seed)
-        buckets, words, text_of_word = subwords(*text_buffers(texts))
-        order = np.argsort(words, kind="stable")
-        buckets, words = buckets[order], words[order]
-        word_start = np.searchsorted(words, np.arange(len(text_of_word) + 1))
+        # The sample's n-grams are the largest thing here, so they are made and read in parts.
+        parts = []
+        for first in range(0, len(texts), 256):
+            found, words, owner = subwords(*text_buffers(texts.slice(first, 256)))
+            parts.append((found[np.argsort(words, kind="stable")], np.bincount(words, minlength=len(owner)), owner + first))
+        buckets, sizes, text_of_word = (np.concatenate(column) for column in zip(*parts))
+        del parts
+        word_start = np.append(0, np.cumsum(sizes))
+
+        def word_means(step: int = 1 << 16) -> np.ndarray:
+            projection, means = self.projection(), np.empty(len(text_of_word))
+            for first in range(0, len(means), step):
+                edges = word_start[first:first + step + 1]
+                means[first:first + step] = np.add.reduceat(projection[buckets[edges[0]:edges[-1]]].astype(float), edges[:-1] - edges[0]) / np.diff(edges)
+            return means
+
         squares, out_squares = np.full(BUCKETS, 1e-6), 1e-6
         rounds = max(min_rounds, -(-min_steps * batch // (2 * max(1, len(texts)))))
         for turn in range(rounds):
             passage, owner = passages(text_of_word, turn % PASSAGE_WORDS)
-            odds = self.passage_odds(self.projection(), buckets, words, passage) if turn >= rounds // 5 else rng.random(len(owner))
+            odds = self.passage_odds(word_means(), passage) if turn >= rounds // 5 else rng.random(len(owner))
             ranked = np.lexsort((odds, owner))
             top = ranked[np.append(owner[ranked][1:] != owner[ranked][:-1], True)]
             extra = rng.choice(len(owner), min(len(owner), len(top)), replace=False)
@@ -131,9 +141,11 @@ class SubwordModel:
         empty = self.bias[1] - self.bias[0]
         best = np.full(len(column), -np.inf)
         if len(text_of_word):
+            n = len(text_of_word)
+            word = np.bincount(words, projection[buckets], n) / np.maximum(np.bincount(words, minlength=n), 1)
             for shift in (0, PASSAGE_WORDS // 2):
                 passage, owner = passages(text_of_word, shift)
-                np.maximum.at(best, owner, self.passage_odds(projection, buckets, words, passage))
+                np.maximum.at(best, owner, self.passage_odds(word, passage))
         best[np.isinf(best)] = min(empty, 0.0) - 1.0
         return 1 / (1 + np.exp(-np.clip(best, -30, 30)))
 
