@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from kestrel.session import checkpoint_dir
 
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """Name a new folder under the shared checkpoint folder."""
@@ -28,9 +30,14 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     This cuts the lineage, survives lost executors, and gives the planner a
     known size to judge broadcasts by.
     """
-    folder = new_folder(df.sparkSession, label)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    spark, folder = df.sparkSession, new_folder(df.sparkSession, label)
+    before = spark.conf.get(_DROP_SHUFFLES, None)
+    spark.conf.set(_DROP_SHUFFLES, "true")  # what was shuffled is of no use once the table is written
+    try:
+        df.write.parquet(folder)
+    finally:
+        spark.conf.unset(_DROP_SHUFFLES) if before is None else spark.conf.set(_DROP_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(folder)
 
 
 def _file_system(folder: str):
