@@ -6,15 +6,17 @@ proportion to their own shares, by a backoff weight that makes the sum exactly
 one. Single words are discounted in the same way, and what that frees is the
 probability of meeting a word that training has not seen, which is one event.
 
-All words and all pairs of the training texts are counted. The log probability
-of a text is a sum of terms, one for each word and one for each pair, so the
-model is a single stored table of terms, and scoring is a join with it. Tasks
-hold the most frequent terms themselves; this saves shuffling, keeps frequent
-words from gathering in one task, and does not change a score.
+All words and all pairs of the training texts are counted and stored in two
+tables. The table of pairs has one row for each bucket, with compressed arrays.
+The most frequent words are numbered by falling frequency, which makes these
+arrays small; every other word keeps its hash. Texts are scored by sending their
+pairs to the buckets. Tasks hold the most frequent words and pairs themselves, so
+these don't gather in one task; this doesn't change a score.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -28,10 +30,15 @@ from kestrel.session import ship_package
 
 #: Counts up to this are discounted.
 DISCOUNTED = 5
-#: Tasks hold at most so many of the most frequent terms.
-FREQUENT_TERMS = 1 << 20
-#: The start and the end of a text count as words of their own; only the end is scored.
-START_HASH, END_HASH = 0x2545F4914F6CDD1D, 0x5BD1E9955BD1E995 - (1 << 63)
+#: At most so many words are numbered. Tasks hold the pairs that make up more than one in so many tokens.
+FREQUENT = 1 << 19
+#: Training tokens for each bucket of pairs.
+BUCKET_TOKENS = 1 << 18
+#: Pairs that begin with one of so many most frequent words are dealt out by both words, others by the first.
+SPREAD = 1 << 16
+BLOCK_BYTES = 8_000_000
+#: Words are named by hashes below 0, and numbered from 1. The start of a text is number 0; its end counts as a word.
+SIGN, START, END = -(1 << 63), -1, -2
 
 
 def good_turing(counts_of_counts: np.ndarray) -> np.ndarray:
@@ -52,101 +59,222 @@ def good_turing(counts_of_counts: np.ndarray) -> np.ndarray:
 class Katz(NamedTuple):
     """A fitted model.
 
-    ``terms`` is the stored table: term (hash of a word or pair), c (its count),
-    single (whether it is a word) and score (what it adds to a log10 probability
-    that takes every word for an unseen one). ``base_unknown`` and
-    ``log_unknown`` are the smoothed share and the log10 probability of such a word.
+    ``words`` is a stored table: word (its name), c (its count; null for the start
+    of a text), gain (log10 of its share over that of an unseen word), weight
+    (log10 of its backoff weight) and change (what a seen pair that begins with it
+    adds instead). ``pairs`` is the stored table of pair counts. ``numbered`` has
+    the names of the numbered words, which occur ``least`` times or more, and
+    ``factors`` the discounts of pairs.
     """
 
-    terms: DataFrame
+    words: DataFrame
+    pairs: DataFrame
+    numbered: np.ndarray
+    least: int
+    factors: np.ndarray
+    buckets: int
     train_tokens: int
     vocabulary: int
     log_unknown: float
 
-    @property
-    def base_unknown(self) -> float:
-        return float(np.log10(0.1 / (self.train_tokens + 0.1 * (self.vocabulary + 1))))
 
-
-def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all words of the texts, ends included, of the word before each, and the text bounds."""
+def named_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Names of all words of the texts, ends included, and the text bounds."""
     words, bounds = hashed_words(column, SPACE_SEPARATED)
-    words = np.insert(words.view(np.int64), bounds[1:], END_HASH)
-    bounds = bounds + np.arange(len(bounds))
-    context = np.roll(words, 1)
-    context[bounds[:-1]] = START_HASH
-    return words, context, bounds
+    return np.insert(words.view(np.int64) | SIGN, bounds[1:], END), bounds + np.arange(len(bounds))
+
+
+class Numbers:
+    """Finds the numbers of named words."""
+
+    def __init__(self, numbered: np.ndarray):
+        self.order = np.argsort(numbered)
+        self.names = numbered[self.order]
+
+    def pairs(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All words of the texts, the word before each, and the text bounds. Words are numbers, or names where they have none."""
+        names, bounds = named_words(column)
+        coded = pa.array(names).dictionary_encode()
+        distinct = coded.dictionary.to_numpy()
+        place = np.minimum(np.searchsorted(self.names, distinct), len(self.names) - 1)
+        words = np.where(self.names[place] == distinct, self.order[place], distinct)[coded.indices.to_numpy()]
+        context = np.roll(words, 1)
+        context[bounds[:-1]] = 0
+        return words, context, bounds
+
+
+def _hash(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return mix(mix(context.view(np.uint64)) + word.view(np.uint64))
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """Compress whole numbers place by place, as most upper bytes are alike."""
+    return pa.compress(values.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes(), codec="zstd", asbytes=True)
+
 
+def _unpack(data: bytes, size: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, size * 8, codec="zstd"), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, size).T).view(np.int64).ravel()
 
-def pair_hashes(context: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """One hash for each pair; ``_pair_term`` is the same as a column."""
-    return (context << 1) ^ word
 
+def _unpacked(rows: pa.RecordBatch | pa.Table, third: str) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    for size, *columns in zip(*[rows.column(c).to_pylist() for c in ("size", "context", "word", third)]):
+        if size:
+            yield tuple(_unpack(c, size) for c in columns)
 
-def _pair_term() -> Column:
-    return F.shiftleft("context", 1).bitwiseXOR(F.col("word"))
 
+def _bucket_rows(buckets: int, context: np.ndarray, word: np.ndarray, third: np.ndarray) -> list[list]:
+    """Deal pairs out to buckets: lists of bucket, size and three compressed arrays."""
+    bucket = (_hash(context, np.where((context >= 0) & (context < SPREAD), word, 0)) % np.uint64(buckets)).astype(np.int64)
+    order = np.lexsort((word, context, bucket))
+    bucket, columns = bucket[order], [x[order] for x in (context, word, third)]
+    cuts = [*np.flatnonzero(np.diff(bucket, prepend=-1)).tolist(), len(bucket)]
+    return [bucket[cuts[:-1]].tolist(), np.diff(cuts).tolist(), *[[_pack(x[a:b]) for a, b in zip(cuts, cuts[1:])] for x in columns]]
 
-def count_pairs(texts: DataFrame) -> DataFrame:
-    """Count every pair of neighbouring words in column text: context, word, n."""
+
+def _summed(context: np.ndarray, word: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Add up the counts of equal pairs, in the order of their words."""
+    order = np.lexsort((word, context))
+    context, word = context[order], word[order]
+    first = np.flatnonzero(np.concatenate([[True], (context[1:] != context[:-1]) | (word[1:] != word[:-1])]))
+    return context[first], word[first], np.add.reduceat(n[order], first)
+
+
+def count_words(texts: DataFrame) -> DataFrame:
+    """Count every word in column text: word, c."""
     def count(batches):
-        for block in text_blocks(batches, "text", 8_000_000):
-            words, context, _ = tokens(block.column("text"))
-            coded = pa.array(pair_hashes(context, words)).dictionary_encode()
-            number = coded.indices.to_numpy()
-            place = np.empty(len(coded.dictionary), np.int64)
-            place[number] = np.arange(len(number))
-            yield pa.RecordBatch.from_arrays([pa.array(context[place]), pa.array(words[place]), pa.array(np.bincount(number))], names=["context", "word", "n"])
+        for block in text_blocks(batches, "text", BLOCK_BYTES):
+            counts = pa.array(named_words(block.column("text"))[0]).value_counts()
+            yield pa.RecordBatch.from_arrays([counts.field("values"), counts.field("counts")], names=["word", "n"])
+
+    return texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("c"))
+
 
-    return texts.select(F.col("text").cast("string").alias("text")).mapInArrow(count, "context long, word long, n long").groupBy("context", "word").agg(F.sum("n").alias("n"))
+def frequent_words(words: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Names and counts by number: the start of a text, then at most ``FREQUENT`` words by falling count."""
+    levels = words.groupBy(F.floor(F.log2("c") * 8).alias("level")).agg(F.count("*").alias("n"), F.min("c").alias("least"))
+    levels = sorted(levels.collect(), reverse=True)  # a few hundred at most
+    fitting = int(np.searchsorted(np.cumsum([r.n for r in levels]), FREQUENT, side="right"))
+    if not fitting:
+        return np.array([START]), np.zeros(1, np.int64)
+    found = words.filter(F.col("c") >= levels[fitting - 1].least).toArrow()
+    word, c = found["word"].to_numpy(), found["c"].to_numpy()
+    order = np.lexsort((word, -c))
+    return np.concatenate([[START], word[order]]), np.concatenate([[0], c[order]])
 
 
-def _rare(count: str) -> list[Column]:
-    return [F.count(F.when(F.col(count) == r, 1)) for r in range(1, DISCOUNTED + 2)]
+def count_pairs(texts: DataFrame, numbered: np.ndarray, buckets: int) -> DataFrame:
+    """Count every pair of neighbouring words in column text.
+
+    Returns a row for each bucket: bucket, size, context, word and n (compressed
+    arrays), and rare (how many of its pairs occur 0, 1, 2, ... times).
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(numbered)
+
+    def count(batches):
+        numbers = Numbers(shared.value)
+        for block in text_blocks(batches, "text", BLOCK_BYTES):
+            word, context, _ = numbers.pairs(block.column("text"))
+            rows = _bucket_rows(buckets, *_summed(context, word, np.ones(len(word), np.int64)))
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in rows], names=["bucket", "size", "context", "word", "n"])
+
+    def add(rows: pa.Table) -> pa.Table:
+        context, word, n = _summed(*map(np.concatenate, zip(*_unpacked(rows, "n"))))
+        rare = np.bincount(np.minimum(n, DISCOUNTED + 2), minlength=DISCOUNTED + 3)
+        return pa.table({"bucket": rows["bucket"][:1], "size": [len(n)], "context": [_pack(context)], "word": [_pack(word)], "n": [_pack(n)], "rare": [rare.tolist()]})
+
+    columns = "bucket long, size long, context binary, word binary, n binary"
+    return texts.mapInArrow(count, columns).groupBy("bucket").applyInArrow(add, f"{columns}, rare array<long>")
 
 
 def _discounted(count: str, factors: np.ndarray) -> Column:
     return F.col(count) * F.element_at(F.array(*[F.lit(float(x)) for x in factors[1:]], F.lit(1.0)), F.least(F.col(count), F.lit(DISCOUNTED + 1)).cast("int"))
 
 
+def _parts(n: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    return n * np.append(factors, 1.0)[np.minimum(n, DISCOUNTED + 1)]
+
+
+def _context_sums(pairs: DataFrame, single: DataFrame, numbered: np.ndarray, shares: np.ndarray, factors: np.ndarray) -> DataFrame:
+    """For every word that others follow: context, total, part_sum (of the discounted counts) and seen (the followers' own shares)."""
+    shared = pairs.sparkSession.sparkContext.broadcast((numbered, shares))
+
+    def name(codes):
+        return np.where(codes >= 0, shared.value[0][np.maximum(codes, 0)], codes)
+
+    def sums(batches):
+        for batch in batches:
+            for context, word, n in _unpacked(batch, "n"):
+                first = np.flatnonzero(np.concatenate([[True], context[1:] != context[:-1]]))
+                own = np.where(word >= 0, shared.value[1][np.maximum(word, 0)], 0.0)
+                yield pa.RecordBatch.from_arrays([pa.array(name(context[first])), *[pa.array(np.add.reduceat(x, first)) for x in (n, _parts(n, factors), own)]],
+                                                 names=["context", "total", "part_sum", "seen"])
+
+    def other_followers(batches):
+        for batch in batches:
+            for context, word, _ in _unpacked(batch, "n"):
+                yield pa.RecordBatch.from_arrays([pa.array(name(context[word < 0])), pa.array(word[word < 0])], names=["context", "word"])
+
+    others = pairs.mapInArrow(other_followers, "context long, word long").join(single, "word").select("context", F.lit(0).cast("long"), F.lit(0.0), "share")
+    return pairs.mapInArrow(sums, "context long, total long, part_sum double, seen double").union(others).groupBy("context").agg(
+        *[F.sum(c).alias(c) for c in ("total", "part_sum", "seen")])
+
+
 def train_katz(texts: DataFrame) -> Katz:
     """Fit the model on all ``texts`` (column text; null is an empty text)."""
     ship_package(texts.sparkSession)
-    pairs = stored(count_pairs(texts), "pair-counts")
-    words = stored(pairs.groupBy("word").agg(F.sum("n").alias("c")), "word-counts")
-    total, vocabulary, *rare = words.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*"), *_rare("c")).first()
-    of_words, of_pairs = good_turing(np.array([0, *rare])), good_turing(np.array([0, *pairs.agg(*_rare("n")).first()]))
+    texts = texts.select(F.col("text").cast("string").alias("text"))
+    words = stored(count_words(texts), "word-counts")
+    total, vocabulary, *rare = words.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*"), *[F.count(F.when(F.col("c") == r, 1)) for r in range(1, DISCOUNTED + 2)]).first()
+    of_words = good_turing(np.array([0, *rare]))
     # Of words as of followers, at least half a count stays free for those that training has not seen.
     kept = total - sum(n * r * (1 - of_words[r]) for r, n in enumerate(rare[:DISCOUNTED], 1))
     scale = min(1.0, (total - 0.5) / kept) if total else 1.0
     log_unknown = float(np.log10(1 - kept * scale / total)) if total else 0.0
-    model = Katz(words, total, vocabulary, log_unknown)
+
+    numbered, counts = frequent_words(words)
+    buckets = total // BUCKET_TOKENS + 1
+    pairs = stored(count_pairs(texts, numbered, buckets), "pair-counts")
+    of_pairs = good_turing(np.array([0, *[x or 0 for x in pairs.agg(*[F.sum(F.col("rare")[r]) for r in range(1, DISCOUNTED + 2)]).first()]]))
 
     single = words.withColumn("share", _discounted("c", of_words) * F.lit(scale / max(total, 1)))
-    known = pairs.join(single.select("word", "share"), "word").withColumn("part", _discounted("n", of_pairs))
-    contexts = known.groupBy("context").agg(F.sum("n").alias("total"), F.sum("part").alias("part_sum"), F.sum("share").alias("seen"))
-    contexts = contexts.withColumn("scale", F.least(F.lit(1.0), (F.col("total") - 0.5) / F.col("part_sum")) / F.col("total"))
-    contexts = stored(contexts.select("context", "total", "scale", F.log10(
-        (1 - F.col("part_sum") * F.col("scale")) / F.greatest(1 - F.col("seen"), F.lit(1e-12))).alias("weight")), "backoff-weights")
-    # A word brings its own probability, and the backoff weight for what follows it. A seen pair puts its own probability in their place.
-    of_word = single.join(contexts, F.col("word") == F.col("context"), "full").select(
-        F.coalesce("word", "context").alias("term"), F.coalesce("c", "total").alias("c"), F.col("word").isNotNull().alias("single"),
-        (F.coalesce(F.log10("share") - log_unknown, F.lit(0.0)) + F.coalesce("weight", F.lit(0.0))).alias("score"))
-    of_pair = known.join(contexts, "context").select(
-        _pair_term().alias("term"), F.col("n").alias("c"), F.lit(False).alias("single"),
-        (F.log10(F.col("part") * F.col("scale")) - F.col("weight") - F.log10("share")).alias("score"))
-    return model._replace(terms=stored(of_word.unionByName(of_pair), "katz-terms"))
-
-
-def frequent_terms(terms: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The most frequent terms, at most ``FREQUENT_TERMS``, in ascending order: term, c, single, score."""
-    level = F.floor(F.log2("c") * 8)
-    sizes = sorted(terms.groupBy(level.alias("level")).count().collect(), reverse=True)  # a few hundred levels at most
-    fitting = np.searchsorted(np.cumsum([r["count"] for r in sizes]), FREQUENT_TERMS, side="right")
-    least = sizes[fitting - 1].level if fitting else 1 << 20
-    found = terms.filter(level >= least).toArrow()
-    order = np.argsort(found["term"].to_numpy())
-    return tuple(found[name].to_numpy()[order] for name in ("term", "c", "single", "score"))
+    contexts = _context_sums(pairs, single.select("word", "share"), numbered, _parts(counts, of_words) * scale / max(total, 1), of_pairs)
+    contexts = contexts.withColumn("scale", F.least(F.lit(1.0), (F.col("total") - 0.5) / F.col("part_sum")) / F.col("total")).select("context", "scale", F.log10(
+        (1 - F.col("part_sum") * F.col("scale")) / F.greatest(1 - F.col("seen"), F.lit(1e-12))).alias("weight"))
+    terms = single.join(contexts, F.col("word") == F.col("context"), "full").select(
+        F.coalesce("word", "context").alias("word"), "c", F.coalesce(F.log10("share") - log_unknown, F.lit(0.0)).alias("gain"),
+        F.coalesce("weight", F.lit(0.0)).alias("weight"), F.coalesce(F.log10("scale") - F.col("weight") - log_unknown, F.lit(0.0)).alias("change"))
+    return Katz(stored(terms, "katz-words"), pairs, numbered, int(counts[-1]) or 1 << 62, of_pairs, buckets, total, vocabulary, log_unknown)
+
+
+def _frequent_pairs(model: Katz) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of numbered words that make up more than one in ``FREQUENT`` tokens: sorted keys and counts."""
+    most, tokens = FREQUENT, model.train_tokens
+
+    def find(batches):
+        for batch in batches:
+            for context, word, n in _unpacked(batch, "n"):
+                kept = (n * most > tokens) & (context >= 0) & (word >= 0)
+                yield pa.RecordBatch.from_arrays([pa.array((context << 32 | word)[kept]), pa.array(n[kept])], names=["pair", "n"])
+
+    found = model.pairs.mapInArrow(find, "pair long, n long").toArrow()
+    order = np.argsort(found["pair"].to_numpy())
+    return found["pair"].to_numpy()[order], found["n"].to_numpy()[order]
+
+
+def _find(values: np.ndarray, among: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of values in a sorted array, and whether they are there."""
+    if not len(among):
+        return np.zeros(len(values), np.int64), np.zeros(len(values), bool)
+    place = np.minimum(np.searchsorted(among, values), len(among) - 1)
+    return place, among[place] == values
+
+
+def _filled(schema: pa.Schema, **columns) -> pa.Table:
+    """A table with these columns, and nulls in the schema's others."""
+    n = len(columns["row_id"])
+    return pa.table([pa.nulls(n, f.type) if f.name not in columns else columns[f.name] if isinstance(columns[f.name], pa.Array) else pa.array(columns[f.name], f.type)
+                     for f in schema], schema=schema)
 
 
 def score_texts(docs: DataFrame, model: Katz, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -159,49 +287,84 @@ def score_texts(docs: DataFrame, model: Katz, key: str = "doc_id", text: str = "
     """
     spark = docs.sparkSession
     ship_package(spark)
-    shared = spark.sparkContext.broadcast(frequent_terms(model.terms))
-    smoothing, base_unknown, log_unknown = 0.1, model.base_unknown, model.log_unknown
+    found = model.words.filter((F.col("c") >= model.least) | (F.col("word") == START)).toArrow()
+    place = Numbers(model.numbered)
+    place = place.order[np.searchsorted(place.names, found["word"].to_numpy())]
+    values = {c: np.zeros(len(model.numbered)) for c in ("c", "gain", "weight", "change")}
+    for name, column in values.items():
+        column[place] = found[name].fill_null(0).to_numpy()
+    shared = spark.sparkContext.broadcast((model.numbered, values, *_frequent_pairs(model)))
+    buckets, factors, unknown, log_unknown = model.buckets, model.factors, float(np.log10(0.1 / (model.train_tokens + 0.1 * (model.vocabulary + 1)))), model.log_unknown
     rows = docs.select(F.monotonically_increasing_id().alias("row_id"), F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
-    names = ["row_id", "term", "times", "key", "n_tokens", "n_known", "base_score", "score"]
-
-    def look_up(batches):
-        frequent, c, single, score = shared.value
-        gain = np.where(single, np.log10((c + smoothing) / smoothing), 0)
-        for block in text_blocks(batches, "text"):
-            words, context, bounds = tokens(block.column("text"))
-            texts, lengths = np.arange(block.num_rows), np.diff(bounds)
-            owner = np.repeat(texts, lengths)
-            owner = np.concatenate([owner, owner, texts])
-            coded = pa.array(np.concatenate([words, pair_hashes(context, words), np.full(len(texts), START_HASH)])).dictionary_encode()
-            distinct, number = coded.dictionary.to_numpy(), coded.indices.to_numpy()
-            place = np.searchsorted(frequent, distinct)
-            place[place == len(frequent)] = 0
-            here = frequent[place] == distinct if len(frequent) else np.zeros(len(distinct), bool)
-            total = lambda values: np.bincount(owner, np.where(here, values[place], 0)[number] if len(frequent) else None, len(texts)) * bool(len(frequent))
-            row_id = block.column("row_id").to_numpy()
-            # One row for every text, with what the frequent terms add; it matches no term.
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(row_id), pa.array(mix(row_id.astype(np.uint64)).view(np.int64)), pa.array(np.zeros(len(texts), np.int32)), block.column("key"), pa.array(lengths),
-                 pa.array(total(single).astype(np.int64)), pa.array(total(gain) + lengths * base_unknown), pa.array(total(score) + lengths * log_unknown)], names=names)
-            # One row for each other term of a text, to be joined.
-            away = ~here[number]
-            entry, times = np.unique(owner[away] * len(distinct) + number[away], return_counts=True)
-            nothing = np.zeros(len(entry))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(row_id[entry // len(distinct)]), pa.array(distinct[entry % len(distinct)]), pa.array(times.astype(np.int32)), pa.nulls(len(entry), block.column("key").type),
-                 pa.array(nothing.astype(np.int64)), pa.array(nothing.astype(np.int64)), pa.array(nothing), pa.array(nothing)], names=names)
-
-    schema = rows.select("row_id", F.lit(0).cast("long").alias("term"), F.lit(0).alias("times"), "key", *[F.lit(0).cast("long").alias(c) for c in names[4:6]],
-                         *[F.lit(0.0).alias(c) for c in names[6:]]).schema
-    for field in schema:
+    # A row adds to its document's sums, or names a word without a number and how often what this word brings is to be added.
+    parts = rows.select("row_id", "key", *[F.lit(0).cast("long").alias(c) for c in ("n_tokens", "n_known")], *[F.lit(0.0).alias(c) for c in ("base_score", "score")],
+                        *[F.lit(0).cast("long").alias(c) for c in ("word", "known", "gains", "weights", "changes")])
+    schema = pa.schema([f.with_nullable(True) for f in parts.limit(0).toArrow().schema])
+    columns = parts.schema
+    for field in columns:
         field.nullable = True
-    terms = model.terms.select("term", "c", "single", F.col("score").alias("term_score"))
-    found = rows.mapInArrow(look_up, schema).join(terms, "term", "left").filter("times = 0 or c is not null")
-    new = F.when(F.col("single"), F.col("times")).otherwise(0)
-    return found.groupBy("row_id").agg(
-        F.max("key").alias(key), F.sum("n_tokens").alias("n_tokens"), F.sum(F.col("n_known") + new).alias("n_known"), F.lit(model.train_tokens).cast("long").alias("train_tokens"),
-        F.sum(F.col("base_score") + new * F.coalesce(F.log10((F.col("c") + smoothing) / smoothing), F.lit(0.0))).alias("base_score"),
-        F.sum(F.col("score") + F.col("times") * F.coalesce("term_score", F.lit(0.0))).alias("score")).drop("row_id")
+
+    def describe(batches):
+        numbered, value, frequent, times = shared.value
+        numbers, seen = Numbers(numbered), np.log10(_parts(times, factors))
+        for block in text_blocks(batches, "text", BLOCK_BYTES):
+            word, context, bounds = numbers.pairs(block.column("text"))
+            lengths, row_id = np.diff(bounds), block.column("row_id").to_numpy()
+            owner = np.repeat(np.arange(len(lengths)), lengths)
+            known, follows, w, x = word >= 0, context >= 0, np.maximum(word, 0), np.maximum(context, 0)
+            at, near = _find(x << 32 | w, frequent)
+            near &= known & follows
+            score = np.where(known, value["gain"][w], 0) + np.where(follows, value["weight"][x], 0)
+            score[near] += seen[at[near]] + value["change"][x[near]] - value["gain"][w[near]]
+            total = lambda v: np.bincount(owner, v, len(lengths))
+            sums = _filled(schema, row_id=row_id, key=block.column("key"), n_tokens=lengths, n_known=total(known).astype(np.int64),
+                           base_score=total(np.where(known, np.log10(value["c"][w] * 10 + 1), 0)) + lengths * unknown, score=total(score) + lengths * log_unknown)
+            if not known.all():
+                text_of, name, n = _summed(owner[~known], word[~known], np.ones(int((~known).sum()), np.int64))
+                sums = pa.concat_tables([sums, _filled(schema, row_id=row_id[text_of], word=name, known=n, gains=n, weights=np.where(name == END, 0, n))])
+            # What is known here travels with the pairs, so that the texts are read once.
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+                stream.write_table(sums)
+            lists = _bucket_rows(buckets, context[~near], word[~near], row_id[owner[~near]]) if not near.all() else [[]] * 5
+            here = int(mix(row_id[:1].astype(np.uint64))[0] % np.uint64(buckets))
+            yield pa.RecordBatch.from_arrays([pa.array([*x, y], kind) for x, y, kind in zip([*lists, [None] * len(lists[0])], [here, 0, None, None, None, sink.getvalue().to_pybytes()],
+                                                                                            [pa.int64()] * 2 + [pa.binary()] * 4)],
+                                             names=["bucket", "size", "context", "word", "row_id", "sums"])
+
+    def look_up(texts: pa.Table, counts: pa.Table) -> pa.Table:
+        value, results = shared.value[1], [schema.empty_table()]
+        results += [pa.ipc.open_stream(x).read_all() for x in texts["sums"].drop_null().to_pylist()]
+        pairs, times = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        for context, word, n in _unpacked(counts, "n"):
+            pairs = _hash(context, word)
+            order = np.argsort(pairs)
+            pairs, times = pairs[order], n[order]
+        for context, word, row_id in _unpacked(texts, "row_id"):
+            at, seen = _find(_hash(context, word), pairs)
+            if not seen.any():
+                continue
+            context, word, row_id, n = context[seen], word[seen], row_id[seen], times[at[seen]]
+            known, follows = word >= 0, context >= 0
+            score = np.log10(_parts(n, factors)) - np.where(known, value["gain"][np.maximum(word, 0)], 0) + np.where(follows, value["change"][np.maximum(context, 0)], 0)
+            rows, owner = np.unique(row_id, return_inverse=True)
+            results.append(_filled(schema, row_id=rows, score=np.bincount(owner, score)))
+            for names, away, column, sign in ((word, ~known, "gains", -1), (context, ~follows, "changes", 1)):
+                if away.any():
+                    owner, name, n = _summed(row_id[away], names[away], np.ones(int(away.sum()), np.int64))
+                    results.append(_filled(schema, row_id=owner, word=name, **{column: sign * n}))
+        return pa.concat_tables(results).combine_chunks()
+
+    sent = rows.mapInArrow(describe, "bucket long, size long, context binary, word binary, row_id binary, sums binary")
+    found = stored(sent.groupBy("bucket").cogroup(model.pairs.drop("rare").groupBy("bucket")).applyInArrow(look_up, columns), "text-scores")
+    times = {c: F.coalesce(c, F.lit(0)) for c in ("known", "gains", "weights", "changes")}
+    others = found.filter("word is not null").select("row_id", "word", *[v.alias(c) for c, v in times.items()]).join(model.words, "word").select(
+        "row_id", F.lit(None).cast(columns["key"].dataType).alias("key"), F.lit(0).cast("long").alias("n_tokens"), "known",
+        (F.col("known") * F.log10(F.col("c") * 10 + 1)).alias("base_score"),
+        (F.col("gains") * F.col("gain") + F.col("weights") * F.col("weight") + F.col("changes") * F.col("change")).alias("score"))
+    return found.filter("word is null").select("row_id", "key", "n_tokens", "n_known", "base_score", "score").union(others).groupBy("row_id").agg(
+        F.max("key").alias(key), F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"), F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        F.sum("base_score").alias("base_score"), F.sum("score").alias("score")).drop("row_id")
 
 
 def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -210,9 +210,10 @@ def katz_by_definition(train, texts):
     return [sum(math.log10(share(a, w)) for a, w in zip(["<s>", *split(t)], split(t))) for t in texts]
 
 
-@pytest.mark.parametrize("held", [1 << 20, 6, 0])
+@pytest.mark.parametrize("held", [1 << 19, 6, 0])
 def test_katz_scores_follow_the_definition(spark, docs, no_docs, texts, monkeypatch, held):
-    monkeypatch.setattr(katz, "FREQUENT_TERMS", held)
+    monkeypatch.setattr(katz, "FREQUENT", held)
+    monkeypatch.setattr(katz, "BUCKET_TOKENS", 10_000)
     train = [t for i, t in enumerate(texts) if i % 3]
     expected = katz_by_definition(train, texts)
     words = Counter(w for t in train for w in [*re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower()), None])
