@@ -33,7 +33,7 @@ DISCOUNTED = 5
 #: At most so many words are numbered. Tasks hold the pairs that make up more than one in so many tokens.
 FREQUENT = 1 << 19
 #: Training tokens for each bucket of pairs.
-BUCKET_TOKENS = 1 << 18
+BUCKET_TOKENS = 1 << 19
 #: Pairs that begin with one of so many most frequent words are dealt out by both words, others by the first.
 SPREAD = 1 << 16
 BLOCK_BYTES = 8_000_000
