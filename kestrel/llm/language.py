@@ -134,9 +134,10 @@ def train_network(labelled: DataFrame, key: str, text: str, label: str, per_lang
     if sample.empty:
         return None
     network = ByteNetwork(sorted(sample["label"].unique()))
-    windows, owner = byte_windows(*text_buffers(pa.array(sample["text"], pa.string())))
-    codes = np.searchsorted(network.languages, sample["label"])[owner]
-    network.fit(windows, codes)
+    texts, codes = pa.array(sample["text"], pa.string()), np.searchsorted(network.languages, sample["label"])
+    # In parts, as finding the windows takes many times their own memory.
+    parts = [(start, *byte_windows(*text_buffers(texts.slice(start, 500)))) for start in range(0, len(texts), 500)]
+    network.fit(np.concatenate([windows for _, windows, _ in parts]), np.concatenate([codes[start + owner] for start, _, owner in parts]))
     return network
 
 
