@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from kestrel.llm.shared import stored
 
 #: A line is boilerplate when more than this share of its site's pages hold it, and at least MIN_PAGES of them.
-MAX_RATIO = 0.1
+#: Notices that only some kinds of page carry stand on about a tenth of a site's pages, give or take a few
+#: hundredths; phrases that pages share by chance stay below a twentieth. The limit leaves room on both sides.
+MAX_RATIO = 0.06
 MIN_PAGES = 5
 
 
@@ -24,7 +26,9 @@ def boilerplate_lines(pages: DataFrame, host: str, text: str, max_ratio: float =
 
     Equal pages of a site count once, so copies of one page do not make its
     content boilerplate. A site's list is short: it cannot hold more than
-    1 / max_ratio times the average number of lines on its pages.
+    1 / max_ratio times the average number of lines on its pages. ``max_ratio``
+    should lie well between the shares of boilerplate and of ordinary lines, or
+    chance decides which sites keep a notice.
     """
     rows = pages.filter(F.col(host).isNotNull() & F.col(text).isNotNull()).select(
         F.col(host).alias("host"), F.xxhash64(text).alias("page"), F.col(text).alias("text"))

@@ -172,6 +172,13 @@ def test_boilerplate_lines_go_and_others_stay(spark, no_docs):
     assert lines.remove_boilerplate(no_docs.withColumn("source", F.lit("a"))).count() == 0
 
 
+def test_notices_on_some_pages_go_and_phrases_of_a_few_stay(spark):
+    notices = {"a": 16, "b": 20}  # of 200 pages each
+    rows = [(i, site, "\n".join([f"own {i}", *["Notice"] * (i < n), f"phrase {i % 25}"])) for site, n in notices.items() for i in range(200)]
+    found = lines.remove_boilerplate(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()
+    assert {(r.source, r.doc_id): r.text for r in found} == {(site, i): f"own {i}\nphrase {i % 25}" for i, site, _ in rows}
+
+
 def test_contamination_marks_words_of_windows(spark, no_docs):
     item = " ".join(f"q{i}" for i in range(20))
     bench = spark.createDataFrame([(1, item), (12, "short item"), (3, None), (4, "!!"), (12, "short item")], "item_id long, text string")
