@@ -15,6 +15,9 @@ from kestrel.llm.shared import stored
 #: hundredths; phrases that pages share by chance stay below a twentieth. The limit leaves room on both sides.
 MAX_RATIO = 0.06
 MIN_PAGES = 5
+#: On sites of fewer than 2 x MIN_PAGES pages, half of the pages are enough, but never fewer than this many:
+#: two pages with the same lines may as well be two versions of one page.
+FEWEST_PAGES = 3
 
 
 def _line_key(host: Column, line: Column) -> Column:
@@ -25,21 +28,24 @@ def boilerplate_lines(pages: DataFrame, host: str, text: str, max_ratio: float =
     """List every site's boilerplate: host and line_keys (hashes of host and trimmed line).
 
     Equal pages of a site count once, so copies of one page do not make its
-    content boilerplate. A site's list is short: it cannot hold more than
+    content boilerplate. On small sites half of the pages count as ``min_pages``,
+    though never fewer than ``FEWEST_PAGES``. A site's list is short: it cannot hold more than
     1 / max_ratio times the average number of lines on its pages. ``max_ratio``
     should lie well between the shares of boilerplate and of ordinary lines, or
     chance decides which sites keep a notice.
     """
+    fewest = min(FEWEST_PAGES, min_pages)
     rows = pages.filter(F.col(host).isNotNull() & F.col(text).isNotNull()).select(
         F.col(host).alias("host"), F.xxhash64(text).alias("page"), F.col(text).alias("text"))
     lines = rows.select("host", "page", F.explode(F.array_distinct(F.transform(
         F.filter(F.split("text", "\n"), lambda x: F.trim(x) != ""), lambda x: _line_key(F.col("host"), x)))).alias("line_key"))
     # Two steps each: first distinct pages over all keys, then a count with few rows per task and key.
-    counts = lines.distinct().groupBy("host", "line_key").agg(F.count("*").alias("n")).filter(F.col("n") >= min_pages)
+    counts = lines.distinct().groupBy("host", "line_key").agg(F.count("*").alias("n")).filter(F.col("n") >= fewest)
     totals = rows.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("pages"))
     # Stored, so that the planner knows their size before it chooses between a broadcast and a sorted join.
     counts, totals = stored(counts, "line-counts"), stored(totals, "site-pages")
-    frequent = counts.join(totals, "host").filter(F.col("n") > max_ratio * F.col("pages"))
+    enough = F.least(F.lit(min_pages), F.col("pages") / 2)
+    frequent = counts.join(totals, "host").filter((F.col("n") > max_ratio * F.col("pages")) & (F.col("n") >= enough))
     return stored(frequent.groupBy("host").agg(F.collect_list("line_key").alias("line_keys")), "boilerplate")
 
 

@@ -168,7 +168,7 @@ def test_boilerplate_lines_go_and_others_stay(spark, no_docs):
     rows = [(i, "a" if i < 40 else "b", f"own {i}\n\nMenu \nshared by two {i // 2}" if i != 7 else None) for i in range(44)] + [(99, None, "Menu")]
     found = {r.doc_id: r for r in lines.remove_boilerplate(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()}
     assert found[3].text == "own 3\n\nshared by two 1" and found[3].lines_removed == 1
-    assert found[41].text == rows[41][2] and found[7].text is None and found[99].text == "Menu"
+    assert found[41].text == "own 41\n\nshared by two 20" and found[7].text is None and found[99].text == "Menu"
     assert lines.remove_boilerplate(no_docs.withColumn("source", F.lit("a"))).count() == 0
 
 
@@ -179,6 +179,15 @@ def test_notices_on_some_pages_go_and_phrases_of_a_few_stay(spark):
     assert {(r.source, r.doc_id): r.text for r in found} == {(site, i): f"own {i}\nphrase {i % 25}" for i, site, _ in rows}
 
 
+def test_small_sites_lose_their_menu(spark):
+    sizes = {"two": 2, "three": 3, "six": 6, "nine": 9}
+    rows = [(i, site, f"own {i}" + "\nMenu" * (i < 4) + "\nshared" * (i < 2)) for site, n in sizes.items() for i in range(n)]
+    found = lines.remove_boilerplate(spark.createDataFrame(rows, "doc_id long, source string, text string"))
+    menus = {r.source: r.n for r in found.filter("text like '%Menu%'").groupBy("source").agg(F.count("*").alias("n")).collect()}
+    assert menus == {"two": 2, "nine": 4}
+    assert found.filter("text like '%shared%'").count() == 2 * len(sizes)
+
+
 def test_contamination_marks_words_of_windows(spark, no_docs):
     item = " ".join(f"q{i}" for i in range(20))
     bench = spark.createDataFrame([(1, item), (12, "short item"), (3, None), (4, "!!"), (12, "short item")], "item_id long, text string")
