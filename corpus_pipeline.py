@@ -15,16 +15,21 @@ from pyspark.sql import functions as F
 from kestrel.llm.bpe import encode_texts
 from kestrel.llm.contamination import find_contamination
 from kestrel.llm.jaccard import similar_documents
-from kestrel.llm.language import UNKNOWN, predict_language, train_network
+from kestrel.llm.language import UNKNOWN, has_letter, predict_language, train_network
 from kestrel.llm.lines import remove_boilerplate
 from kestrel.llm.shared import stored
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents whose language can be told; texts that are null or have no letter go."""
+def fill_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Give documents without a language the predicted one; texts that are null or have no letter go.
+
+    Known languages stay as they are. Where no document has one, there is nothing
+    to learn from, and all languages stay null.
+    """
     network = train_network(docs, "doc_id", "text", "lang")
-    return predict_language(docs, network, language="found_language", score="language_score").filter(
-        F.col("found_language") != UNKNOWN).select(*docs.columns)
+    told = predict_language(docs.filter(has_letter(F.col("text"))), network, language="found_language", score="language_score")
+    found = F.when(F.col("found_language") != UNKNOWN, F.col("found_language"))
+    return told.withColumn("lang", F.coalesce("lang", found)).select(*docs.columns)
 
 
 def clean_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,7 +56,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 STAGES = [
-    ("language", keep_known_languages),
+    ("language", fill_languages),
     ("lines", clean_lines),
     ("near duplicates", drop_near_duplicates),
     ("decontamination", drop_contaminated),
