@@ -38,9 +38,22 @@ def clean_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near duplicates."""
-    groups = similar_documents(docs).filter("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(stored(groups, "near-duplicates"), "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of every group of near duplicates: the one with the smallest id.
+
+    Ids may repeat, so rows are told apart by a hash of all their columns. Of
+    rows that are equal throughout, one stays.
+    """
+    keyed = docs.withColumn("row_key", F.xxhash64(*docs.columns))
+    groups = similar_documents(keyed, "row_key").groupBy("row_key").agg(F.min("component_id").alias("component_id"), F.count("*").alias("copies"))
+    ids = keyed.groupBy("row_key").agg(F.min("doc_id").alias("doc_id"))
+    rows = stored(groups.join(ids, "row_key"), "near-duplicates")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")).alias("first")
+    chosen = stored(rows.groupBy("component_id").agg(first).select("first.row_key"), "chosen")
+    dropped = rows.join(chosen, "row_key", "left_anti").select("row_key")
+    repeated = stored(rows.filter("copies > 1").join(chosen, "row_key", "left_semi").select("row_key"), "repeated")
+    single = keyed.join(stored(dropped.union(repeated), "dropped"), "row_key", "left_anti")
+    once = keyed.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"])
+    return single.union(once).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

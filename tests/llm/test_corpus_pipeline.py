@@ -24,3 +24,11 @@ def test_documents_stay_where_no_language_is_known(spark):
     rows = [(1, "kado mire", None), (2, "12 34!", None), (3, None, None)]
     found = corpus_pipeline.fill_languages(spark, spark.createDataFrame(rows, SCHEMA), "")
     assert [tuple(r) for r in found.collect()] == [rows[0]]
+
+
+def test_one_row_of_every_group_stays(spark):
+    words = [f"w{i}" for i in range(60)]
+    text, near, other = " ".join(words), " ".join([*words, "x"]), " ".join(reversed(words))
+    rows = [(5, text, "xx"), (5, text, "xx"), (5, text, "yy"), (7, near, "xx"), (8, other, "xx"), (7, "alone " * 9, "xx"), (9, other, "xx"), (9, other, "xx")]
+    found = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, SCHEMA), "")
+    assert sorted((r.doc_id, r.text) for r in found.collect()) == [(5, text), (7, "alone " * 9), (8, other)]
