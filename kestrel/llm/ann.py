@@ -8,7 +8,8 @@ ranked by their exact cosine.
 
 Queries go through the rows in blocks of a fixed size. Every task hashes its own
 share of the rows, so no list of candidates is ever shuffled: only each task's
-best rows per query are.
+best rows per query are. Queries that meet too few rows, as in small tables, are
+compared with all rows.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kestrel.llm.shared import stored
 from kestrel.session import ship_package
 
 TABLES, PROJECTIONS, WIDTH, PROBES = 20, 8, 1.5, 250
@@ -112,13 +114,16 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
-def search(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, rows: np.ndarray, hashing: Hashing, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def search(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, rows: np.ndarray, hashing: Hashing | None, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Rank the candidates of every query among ``rows`` by exact cosine; return query places, row ids and scores of its best ``k``.
 
-    Ties go to the smaller id.
+    Without a hashing, all rows are candidates. Ties go to the smaller id.
     """
     row_norms, query_norms = np.linalg.norm(rows, axis=1), np.linalg.norm(queries, axis=1)
-    met = candidates(queries / query_norms[:, None], rows / row_norms[:, None], hashing)
+    if hashing is None:
+        met = np.ones((len(queries), len(rows)), dtype=bool)
+    else:
+        met = candidates(queries / query_norms[:, None], rows / row_norms[:, None], hashing)
     met &= query_ids[:, None] != ids[None, :]
     found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
     for q, near in enumerate(met):
@@ -138,22 +143,31 @@ def nearest(rows: DataFrame, is_query, key: str = "vec_id", vector: str = "embed
 
     Returns query_id, rank (from 1), the neighbour's key and score. A row is not
     its own neighbour. Vectors that are null, zero or not finite take no part, nor
-    do vectors of another length than most. Queries with fewer candidates than
-    ``k`` return all of them. Other columns are ignored.
+    do vectors of another length than most. Queries that find fewer than ``k`` rows
+    by hashing are searched again among all rows, so only tables with fewer than
+    ``k`` others give fewer. Other columns are ignored.
     """
     spark = rows.sparkSession
     ship_package(spark)
     valid = valid_vectors(rows, key, vector)
     length = valid.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    schema = "query_id long, vec_id long, score double"
     if length is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double").withColumnRenamed("vec_id", key)
     valid = valid.filter(F.size("vector") == length["n"])
-    hashing = hashing or make_hashing(length["n"])
-    results = None
     queries = valid_vectors(rows.filter(is_query), key, vector).filter(F.size("vector") == length["n"])
+    hashed = stored(_ranked(valid, queries, hashing or make_hashing(length["n"]), k), "neighbours")
+    served = hashed.filter(F.col("rank") == k).select("query_id")
+    short = queries.join(served, queries["key"] == served["query_id"], "left_anti")
+    ranked = hashed.join(served, "query_id", "left_semi").unionByName(_ranked(valid, short, None, k))
+    return ranked.select("query_id", "rank", F.col("vec_id").alias(key), "score")
+
+
+def _ranked(valid: DataFrame, queries: DataFrame, hashing: Hashing | None, k: int) -> DataFrame:
+    """Search for all queries, block by block, and rank what the tasks found: query_id, vec_id, score and rank."""
+    schema = "query_id long, vec_id long, score double"
+    results = None
     for block in _query_blocks(queries):
-        shared = spark.sparkContext.broadcast(block)
+        shared = valid.sparkSession.sparkContext.broadcast(block)
 
         def look(batches, shared=shared):
             query_ids, vectors = shared.value
@@ -166,10 +180,9 @@ def nearest(rows: DataFrame, is_query, key: str = "vec_id", vector: str = "embed
         found = valid.mapInArrow(look, schema)
         results = found if results is None else results.union(found)
     if results is None:
-        results = spark.createDataFrame([], schema)
+        results = valid.sparkSession.createDataFrame([], schema)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = results.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", F.col("vec_id").alias(key), "score")
+    return results.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
 
 
 def _query_blocks(queries: DataFrame):

@@ -164,6 +164,20 @@ def test_neighbours_and_ties(spark):
     assert set(got) == set(range(0, 600, 50)) and hits >= 0.9 * 5 * len(got)
 
 
+@pytest.mark.parametrize("count", [1, 2, 3, 5])
+def test_few_vectors_are_all_neighbours(spark, count):
+    vectors = np.random.default_rng(9).normal(size=(5, 16))
+    vectors[1] = -vectors[0]
+    unit = vectors[:count] / np.linalg.norm(vectors[:count], axis=1, keepdims=True)
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors[:count])], "vec_id long, embedding array<double>")
+    found = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in ann.nearest(rows, F.lit(True)).collect()}
+    expected = {}
+    for q in range(count):
+        others = sorted((-(unit[i] @ unit[q]), i) for i in range(count) if i != q)
+        expected |= {(q, n): (i, pytest.approx(-c)) for n, (c, i) in enumerate(others, 1)}
+    assert found == expected
+
+
 def test_boilerplate_lines_go_and_others_stay(spark, no_docs):
     rows = [(i, "a" if i < 40 else "b", f"own {i}\n\nMenu \nshared by two {i // 2}" if i != 7 else None) for i in range(44)] + [(99, None, "Menu")]
     found = {r.doc_id: r for r in lines.remove_boilerplate(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()}
