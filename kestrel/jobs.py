@@ -352,6 +352,10 @@ def transfer_stream_totals(spark: SparkSession, root: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- multi-label classification
 
+def multilabel_dataset(spark: SparkSession, root: str) -> DataFrame:
+    return multilabel.dataset_arrays(Tables(spark, root).grid_scenarios)
+
+
 def multilabel_logistic(spark: SparkSession, root: str) -> DataFrame:
     return multilabel.multilabel_logistic(Tables(spark, root).grid_scenarios)
 
@@ -377,6 +381,11 @@ def clustered_ols_forecast(spark: SparkSession, root: str) -> DataFrame:
     return forecasting.clustered_ols_forecast(t.power_readings, t.weather_obs)
 
 
+def clustered_forest_forecast(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return forecasting.clustered_forest_forecast(t.power_readings, t.weather_obs)
+
+
 def scenario_clusters(spark: SparkSession, root: str) -> DataFrame:
     return phases.scenario_clusters(Tables(spark, root).grid_scenarios)
 

@@ -418,6 +418,45 @@ def clustered_ols_forecast(readings: DataFrame, obs: DataFrame, k: int = 4) -> D
             .select("site_id", "hour_utc", "cluster", "actual", _predict(FEATURES).alias("prediction")))
 
 
+def clustered_forest_forecast(readings: DataFrame, obs: DataFrame, k: int = 4, sizes: tuple[int, ...] = (10, 20, 40),
+                              depths: tuple[int, ...] = (3, 5, 8, 10)) -> DataFrame:
+    """Cluster each site's training hours, tune a random forest per cluster and forecast the test hours by cluster.
+
+    The number of trees and the depth are chosen by the mean squared error over the
+    expanding folds, ties to fewer trees, then to less depth; a cluster that no
+    fold can judge takes the largest forest. Small forests are the first trees of large
+    ones, and shallow trees the tops of deep ones. So all candidates of all sites, clusters
+    and folds come from one pass. Returns each test hour's cluster, chosen size and depth, and forecast.
+    """
+    from kestrel.models import forest, kmeans
+    from kestrel.session import checkpoint_dir
+
+    checkpoint_dir(readings.sparkSession)
+    blocks = model_blocks(wind_features(readings, obs)).select("site_id", "hour_utc", "position", "block", "actual", *FEATURES).checkpoint()
+    centers = kmeans.fit(blocks.filter(F.col("block") != TEST_BLOCK), ["site_id"], FEATURES, k)
+    rows = kmeans.assign(blocks, centers, ["site_id"], FEATURES)
+    block, final = F.col("block"), F.lit(N_FOLDS)
+    later = F.filter(F.sequence(F.lit(0), final), lambda f: f > block)
+
+    def part(fits: Column, is_test: bool) -> Column:
+        return F.transform(fits, lambda f: F.struct(f.alias("fit"), F.lit(is_test).alias("is_test")))
+
+    uses = (F.when(block == TEST_BLOCK, part(F.array(final), True)).when(block == PRE_BLOCK, part(later, False))
+            .otherwise(F.concat(part(later, False), part(F.array(block), True))))
+    found = forest.fit_predict(rows.withColumn("u", F.explode(uses)).select("*", "u.fit", "u.is_test"), ["site_id", "cluster", "fit"], ["position"],
+                               FEATURES, ["actual"], forest.Forest(sizes, depths), trees_at_once=max(sizes))
+    found = found.join(blocks.select("site_id", "position", "hour_utc", "actual"), ["site_id", "position"])
+    candidates = [(s, d) for s in sizes for d in depths]
+    errors = [F.avg((F.col("scores")[i] - F.col("actual")) ** 2).alias(f"e{i}") for i in range(len(candidates))]
+    judged = (found.filter(F.col("fit") < final).groupBy("site_id", "cluster", "fit").agg(*errors)
+              .groupBy("site_id", "cluster").agg(F.array(*[F.avg(f"e{i}") for i in range(len(candidates))]).alias("e"))
+              .select("site_id", "cluster", F.array_position("e", F.array_min("e")).alias("best")))
+    best = F.coalesce(F.col("best"), F.lit(len(candidates))).cast("int")
+    choice = [F.element_at(F.array(*[F.lit(c[i]) for c in candidates]), best).alias(name) for i, name in enumerate(("trees", "depth"))]
+    return (found.filter(F.col("fit") == final).join(judged, ["site_id", "cluster"], "left")
+            .select("site_id", "hour_utc", F.col("cluster").cast("int").alias("cluster"), *choice, "actual", F.element_at("scores", best).alias("prediction")))
+
+
 def ols_forecast_job(readings: DataFrame, obs: DataFrame, predictions_path: str, coefficients_path: str) -> None:
     """Write the test-hour predictions and the fitted coefficients per site as two tables."""
     from kestrel.sources.files import write_table
