@@ -10,8 +10,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from kestrel.plans import banking, biosignals, forecasting, grid, market, multilabel, phases, wind
+from kestrel.plans import bank_state, banking, biosignals, cards, forecasting, grid, market, multilabel, phases, wind
 from kestrel.sources.tables import Tables
 from kestrel.streaming import ingest
 
@@ -166,6 +167,60 @@ def open_accounts(spark: SparkSession, root: str) -> DataFrame:
     return banking.open_accounts(Tables(spark, root).bank_accounts, as_of=dt.date(2023, 1, 1))
 
 
+def loan_status(spark: SparkSession, root: str) -> DataFrame:
+    return cards.loan_status(Tables(spark, root).loans)
+
+
+def high_limit_cards(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return cards.high_limit_cards(t.cards, t.bank_register, t.bank_accounts, t.bank_customers)
+
+
+def card_catalog(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return cards.card_catalog(t.cards, t.bank_register)
+
+
+def cards_per_customer(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return cards.cards_per_customer(t.bank_customers, t.bank_accounts, t.cards)
+
+
+def delete_cards_by_type(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return cards.delete_cards_by_type(t.cards, t.bank_register, "Nordkort", "Credit")
+
+
+def staff_changes(spark: SparkSession, root: str) -> DataFrame:
+    return cards.staff_changes(Tables(spark, root).bank_register, "%student assistant%", as_of=dt.date(2023, 1, 1))
+
+
+def customer_exposure(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return cards.customer_exposure(t.bank_customers, t.bank_accounts, t.loans, t.currency_rates)
+
+
+def bank_schema_check(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return bank_state.schema_violations(bank_state.checked_tables(t.cards, t.loans, t.bank_customers))
+
+
+def _bank(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    names = ("bank_register", "bank_customers", "account_types", "currency_rates", "bank_accounts", "cards", "loans", "bank_transfers")
+    return {name: getattr(Tables(spark, root), name) for name in names}
+
+
+def bank_load(spark: SparkSession, root: str) -> DataFrame:
+    return bank_state.changes(bank_state.load_bank(_bank(spark, root)))
+
+
+def cascade_deletes(spark: SparkSession, root: str) -> DataFrame:
+    """What goes and what is emptied when one city, all fully paid loans and all accounts without a customer are deleted."""
+    deleted = {"city": (F.col("zip_code") == "1000") & (F.col("country") == "Denmark"), "loans": F.col("loan_amount") == 0,
+               "bank_accounts": F.col("customer_cpr").isNull()}
+    return bank_state.changes(bank_state.delete_rows(_bank(spark, root), deleted))
+
+
 # --------------------------------------------------------------------------- biosignals
 
 def signal_recordings(spark: SparkSession, root: str) -> DataFrame:

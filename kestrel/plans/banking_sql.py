@@ -159,3 +159,61 @@ r AS (
   FROM batch b)
 SELECT account_id, open_date, reason IS NULL AS accepted, reason FROM r
 """
+
+CUSTOMER_EXPOSURE_SQL = """
+WITH a AS (
+  SELECT customer_cpr, round(standing::DECIMAL(20,2) * rate, 2) AS dkk, standing IS NOT NULL AND rate IS NULL AS open
+  FROM bank_accounts LEFT JOIN currency_rates USING (currency)
+), l AS (
+  SELECT customer_cpr, round(loan_amount::DECIMAL(20,2) * rate, 2) AS dkk, loan_amount IS NOT NULL AND rate IS NULL AS open
+  FROM loans LEFT JOIN currency_rates USING (currency)
+), ta AS (SELECT customer_cpr, sum(dkk) AS dkk, count(*) FILTER (WHERE open) AS n FROM a GROUP BY 1),
+   tl AS (SELECT customer_cpr, sum(dkk) AS dkk, count(*) FILTER (WHERE open) AS n FROM l GROUP BY 1)
+SELECT c.customer_cpr, c.employee_id, coalesce(ta.dkk, 0) AS balance_dkk, coalesce(tl.dkk, 0) AS loans_dkk,
+       coalesce(ta.dkk, 0) - coalesce(tl.dkk, 0) AS net_dkk, coalesce(ta.n, 0) + coalesce(tl.n, 0) AS unconverted
+FROM bank_customers c LEFT JOIN ta USING (customer_cpr) LEFT JOIN tl USING (customer_cpr)
+"""
+
+BANK_SCHEMA_CHECK_SQL = """
+WITH p AS (SELECT loan_id, unnest(payments, recursive := true) FROM loans)
+SELECT 'cards' AS table_name, 'duplicate_key' AS rule, card_number || '|' || expiration_date AS row_key, count(*) AS rows
+FROM cards WHERE card_number IS NOT NULL AND expiration_date IS NOT NULL GROUP BY card_number, expiration_date HAVING count(*) > 1
+UNION ALL
+SELECT 'loan_payments', 'duplicate_key', loan_id || '|' || account_id || '|' || strftime(payment_timestamp, '%Y-%m-%d %H:%M:%S.%f'), count(*)
+FROM p WHERE account_id IS NOT NULL AND payment_timestamp IS NOT NULL GROUP BY loan_id, account_id, payment_timestamp HAVING count(*) > 1
+UNION ALL
+SELECT 'bank_customers', 'not_allowed', customer_cpr, count(*) FROM bank_customers WHERE lower(title) NOT IN ('mr.', 'ms.') GROUP BY customer_cpr
+UNION ALL
+SELECT 'loans', 'precision', loan_id::VARCHAR, count(*) FROM loans WHERE interest_rate <> round(interest_rate, 3) OR abs(interest_rate) >= 1 GROUP BY loan_id
+"""
+
+LOAN_STATUS_SQL = """
+WITH q AS (SELECT loan_id, unnest(payments) AS pay FROM loans), p AS (SELECT DISTINCT loan_id, pay, pay.amount AS amount FROM q)
+SELECT l.loan_id, l.initial_amount AS total, l.loan_amount AS remaining, coalesce(sum(p.amount), 0) AS paid
+FROM loans l JOIN p USING (loan_id) GROUP BY ALL
+"""
+
+HIGH_LIMIT_CARDS_SQL = """
+WITH best AS (
+  SELECT c.account_id, max({'m': (t.limits).monthly_amount, 'n': c.card_number, 'd': c.expiration_date}) AS top
+  FROM cards c JOIN bank_register t ON t.kind = 'card_type' AND t.record_id = c.card_type_id WHERE c.account_id IS NOT NULL GROUP BY 1
+), owner AS (SELECT account_id, min(customer_cpr) AS customer_cpr FROM bank_accounts GROUP BY 1)
+SELECT b.account_id, top.n AS card_number, top.d AS expiration_date, top.m AS monthly_amount, o.customer_cpr, u.employee_id,
+       nullif(concat_ws(' ', (e.employee).first_name, (e.employee).last_name), '') AS adviser, e.branch_id AS adviser_branch_id, r.name AS adviser_branch
+FROM best b LEFT JOIN owner o USING (account_id) LEFT JOIN bank_customers u USING (customer_cpr)
+LEFT JOIN bank_register e ON e.kind = 'employee' AND e.record_id = u.employee_id
+LEFT JOIN bank_register r ON r.kind = 'branch' AND r.record_id = e.branch_id WHERE top.m > 50000
+"""
+
+CARD_CATALOG_SQL = """
+SELECT c.card_number, c.expiration_date, c.account_id, c.card_type_id, b.name AS brand, g.name AS category
+FROM cards c LEFT JOIN bank_register t ON t.kind = 'card_type' AND t.record_id = c.card_type_id
+LEFT JOIN bank_register b ON b.kind = 'card_brand' AND b.record_id = t.brand_id
+LEFT JOIN bank_register g ON g.kind = 'card_category' AND g.record_id = t.category_id
+"""
+
+CARDS_PER_CUSTOMER_SQL = """
+WITH owner AS (SELECT account_id, min(customer_cpr) AS customer_cpr FROM bank_accounts GROUP BY 1)
+SELECT u.customer_cpr, count(c.account_id) AS cards FROM bank_customers u LEFT JOIN owner o USING (customer_cpr)
+LEFT JOIN (SELECT DISTINCT * FROM cards) c ON c.account_id = o.account_id GROUP BY 1
+"""

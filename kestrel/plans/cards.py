@@ -1,13 +1,8 @@
-"""Banking reports and changes over cards, loans, staff and branches.
+"""Reports and changes over cards, loans, customers and the bank's register.
 
-The schema: cities ``(zip_code, country)``; branches in a city; employees at
-a branch; customers with an adviser (employee) and a branch; accounts of
-customers; card types of a brand and category; cards on accounts; loans of
-customers with payments from accounts. Each function takes those tables as
-DataFrames and returns a report or the next version of a table.
-
-Dimension tables (brands, categories, card types, cities, branches) are small
-reference data and are broadcast; cards, accounts, loans and payments grow.
+The register holds cities, branches, employees, card brands, card categories and
+card types in one table, told apart by ``kind``. Register tables can grow, so no
+join here forces a broadcast.
 """
 
 from __future__ import annotations
@@ -19,127 +14,101 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def loan_status(loans: DataFrame, payments: DataFrame) -> DataFrame:
-    """Per loan with at least one payment: total (initial amount), remaining and paid, largest first."""
-    paid = payments.groupBy("loan_id").agg(F.sum("amount").alias("paid"))
-    return (loans.join(paid, "loan_id")
-            .select("loan_id", F.col("initial_amount").alias("total"), F.col("loan_amount").alias("remaining"),
-                    F.col("paid").cast("decimal(38,2)").alias("paid"))
-            .orderBy(F.col("total").desc(), "loan_id"))
-
-
-def high_limit_cards(cards: DataFrame, card_types: DataFrame, accounts: DataFrame, customers: DataFrame,
-                     employees: DataFrame, limit: str = "50000") -> DataFrame:
-    """Per account whose largest monthly card limit exceeds ``limit``: that card, the customer's adviser
-    and the adviser's branch. Ties on the limit go to the highest card number."""
-    typed = cards.join(F.broadcast(card_types.select("card_type_id", "monthly_amount")), "card_type_id")
-    best = (typed.groupBy("account_id")
-            .agg(F.max_by(F.struct("card_number", "monthly_amount"), F.struct("monthly_amount", "card_number")).alias("_c"))
-            .filter(F.col("_c.monthly_amount") > F.lit(Decimal(limit))))
-    owners = accounts.select("account_id", "customer_cpr").dropDuplicates(["account_id"])
-    advisers = customers.select("customer_cpr", "employee_cpr")
-    staff = employees.select("employee_cpr", "employee_first_name", "employee_last_name",
-                             F.col("branch_id").alias("adviser_branch_id"))
-    return (best.join(owners, "account_id", "left").join(advisers, "customer_cpr", "left")
-            .join(staff, "employee_cpr", "left")
-            .select("account_id", F.col("_c.card_number").alias("card_number"),
-                    F.col("_c.monthly_amount").alias("monthly_limit"), "customer_cpr", "employee_cpr",
-                    "employee_first_name", "employee_last_name", "adviser_branch_id"))
-
-
-def card_catalog(cards: DataFrame, card_types: DataFrame, brands: DataFrame, categories: DataFrame) -> DataFrame:
-    """Every card with its brand and category names, by expiry date."""
-    types = (card_types.join(F.broadcast(brands), "brand_id", "left").join(F.broadcast(categories), "category_id", "left")
-             .select("card_type_id", "brand_name", "category_name"))
-    return (cards.join(F.broadcast(types), "card_type_id", "left")
-            .select("card_number", "expiration_date", "account_id", "card_type_id", "brand_name", "category_name")
-            .orderBy("expiration_date", "card_number"))
+def records(register: DataFrame, kind: str) -> DataFrame:
+    """The register's records of one kind."""
+    return register.filter(F.col("kind") == kind)
 
 
-def cards_per_customer(customers: DataFrame, accounts: DataFrame, cards: DataFrame) -> DataFrame:
-    """Number of cards over all of a customer's accounts; 0 for customers without cards."""
-    per_account = cards.groupBy("account_id").agg(F.count(F.lit(1)).alias("_n"))
-    per_customer = (accounts.select("account_id", "customer_cpr").dropDuplicates(["account_id"])
-                    .join(per_account, "account_id").groupBy("customer_cpr").agg(F.sum("_n").alias("_cards")))
-    return (customers.select("customer_cpr").join(per_customer, "customer_cpr", "left")
-            .select("customer_cpr", F.coalesce(F.col("_cards"), F.lit(0)).cast("long").alias("cards")))
+def account_owners(accounts: DataFrame) -> DataFrame:
+    """One customer per account id: the smallest number, where rows of one id disagree."""
+    return accounts.groupBy("account_id").agg(F.min("customer_cpr").alias("customer_cpr"))
 
 
-def delete_cards_by_type(cards: DataFrame, card_types: DataFrame, brands: DataFrame, categories: DataFrame,
-                         brand_name: str, category_name: str) -> DataFrame:
-    """The cards left after deleting those whose type has the given brand and category."""
-    doomed = (card_types.join(F.broadcast(brands), "brand_id").join(F.broadcast(categories), "category_id")
-              .filter((F.col("brand_name") == brand_name) & (F.col("category_name") == category_name))
-              .select("card_type_id"))
-    return cards.join(F.broadcast(doomed), "card_type_id", "left_anti").select(*cards.columns)
-
-
-def cascade_deletes(tables: dict[str, DataFrame], cities: DataFrame | None = None, loans: DataFrame | None = None,
-                    accounts: DataFrame | None = None) -> dict[str, DataFrame]:
-    """Apply deletes of cities, loans and accounts with their foreign-key actions.
-
-    Cascades: branches of a deleted city; payments of a deleted loan or account.
-    Set null: the branch of employees and customers whose branch is removed,
-    and the account of cards and transfers that point at a deleted account.
-    The deleted keys are DataFrames (``zip_code, country``; ``loan_id``;
-    ``account_id``), so a delete set may be as large as the tables.
-    Returns the next version of every table.
+def loan_status(loans: DataFrame) -> DataFrame:
+    """Per loan with at least one payment: total (initial amount), remaining and paid, largest first.
+
+    Payments that a loan lists twice count once, and null amounts add nothing.
     """
-    out = dict(tables)
-    if cities is not None:
-        gone = cities.select("zip_code", "country").distinct()
-        out["city"] = tables["city"].join(gone, ["zip_code", "country"], "left_anti")
-        out["branch"] = tables["branch"].join(gone, ["zip_code", "country"], "left_anti")
-    removed_branches = tables["branch"].join(out["branch"].select("branch_id"), "branch_id", "left_anti").select("branch_id")
-    out["employee"] = _null_refs(out["employee"], "branch_id", removed_branches)
-    out["customer"] = _null_refs(out["customer"], "branch_id", removed_branches)
-    if loans is not None:
-        gone = loans.select("loan_id").distinct()
-        out["loan"] = out["loan"].join(gone, "loan_id", "left_anti")
-        out["loan_payment"] = out["loan_payment"].join(gone, "loan_id", "left_anti")
-    if accounts is not None:
-        gone = accounts.select("account_id").distinct()
-        out["customer_account"] = out["customer_account"].join(gone, "account_id", "left_anti")
-        out["loan_payment"] = out["loan_payment"].join(gone, "account_id", "left_anti")
-        out["card"] = _null_refs(out["card"], "account_id", gone)
-        for col in ("account_from", "account_to"):
-            out["account_transaction"] = _null_refs(out["account_transaction"], col,
-                                                    gone.withColumnRenamed("account_id", col))
+    amounts = F.transform(F.array_distinct("payments"), lambda p: F.coalesce(p["amount"], F.lit(0)).cast("decimal(38,2)"))
+    paid = F.aggregate(amounts, F.lit(0).cast("decimal(38,2)"), lambda a, b: (a + b).cast("decimal(38,2)"))
+    return (loans.filter(F.size("payments") > 0)
+            .select("loan_id", F.col("initial_amount").alias("total"), F.col("loan_amount").alias("remaining"), paid.alias("paid"))
+            .orderBy(F.desc("total"), "loan_id"))
+
+
+def high_limit_cards(cards: DataFrame, register: DataFrame, accounts: DataFrame, customers: DataFrame, limit: str = "50000") -> DataFrame:
+    """Per account whose largest monthly card limit exceeds ``limit``: that card, the customer's adviser and the adviser's branch.
+
+    Of cards with the same limit, the one with the highest number and date counts.
+    """
+    types = records(register, "card_type").select(F.col("record_id").alias("card_type_id"), F.col("limits.monthly_amount").alias("monthly_amount"))
+    top = F.max(F.struct("monthly_amount", "card_number", "expiration_date")).alias("c")
+    best = cards.join(types, "card_type_id").filter(F.col("account_id").isNotNull()).groupBy("account_id").agg(top).filter(F.col("c.monthly_amount") > Decimal(limit))
+    staff = records(register, "employee").select(F.col("record_id").alias("employee_id"), F.nullif(F.concat_ws(" ", "employee.first_name", "employee.last_name"), F.lit("")).alias("adviser"),
+                                                 F.col("branch_id").alias("adviser_branch_id"))
+    branches = records(register, "branch").select(F.col("record_id").alias("adviser_branch_id"), F.col("name").alias("adviser_branch"))
+    return (best.join(account_owners(accounts), "account_id", "left").join(customers.select("customer_cpr", "employee_id"), "customer_cpr", "left")
+            .join(staff, "employee_id", "left").join(branches, "adviser_branch_id", "left")
+            .select("account_id", "c.card_number", "c.expiration_date", "c.monthly_amount", "customer_cpr", "employee_id", "adviser", "adviser_branch_id", "adviser_branch"))
+
+
+def _named_types(register: DataFrame) -> DataFrame:
+    """Card types with the names of their brand and category; unknown ones are null."""
+    out = records(register, "card_type").select(F.col("record_id").alias("card_type_id"), "brand_id", "category_id")
+    for part in ("brand", "category"):
+        names = records(register, f"card_{part}").select(F.col("record_id").alias(f"{part}_id"), F.col("name").alias(part))
+        out = out.join(names, f"{part}_id", "left")
     return out
 
 
-def _null_refs(df: DataFrame, col: str, removed: DataFrame) -> DataFrame:
-    """Null ``col`` where its value is among ``removed`` (single column of removed keys)."""
-    key = removed.columns[0]
-    flagged = removed.select(F.col(key).alias("_gone")).distinct().withColumn("_hit", F.lit(True))
-    j = df.join(flagged, df[col] == flagged["_gone"], "left")
-    return j.withColumn(col, F.when(F.col("_hit"), F.lit(None).cast(df.schema[col].dataType)).otherwise(F.col(col))) \
-        .select(*df.columns)
+def card_catalog(cards: DataFrame, register: DataFrame) -> DataFrame:
+    """Every card row with its brand and category names, ordered by expiry date."""
+    return (cards.join(_named_types(register), "card_type_id", "left")
+            .select("card_number", "expiration_date", "account_id", "card_type_id", "brand", "category")
+            .orderBy("expiration_date", "card_number", "account_id"))
 
 
-def cascade_summary(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFrame:
-    """Rows per table before and after a cascade."""
-    parts = [before[t].agg(F.count(F.lit(1)).alias("before")).crossJoin(after[t].agg(F.count(F.lit(1)).alias("after")))
-             .select(F.lit(t).alias("table"), "before", "after") for t in sorted(before)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def cards_per_customer(customers: DataFrame, accounts: DataFrame, cards: DataFrame) -> DataFrame:
+    """Number of cards over all of a customer's accounts; 0 for customers without cards. Exact repeats count once."""
+    per_account = cards.distinct().groupBy("account_id").agg(F.count("*").alias("n"))
+    owned = account_owners(accounts).join(per_account, "account_id").groupBy("customer_cpr").agg(F.sum("n").alias("cards"))
+    return customers.select("customer_cpr").join(owned, "customer_cpr", "left").select("customer_cpr", F.coalesce("cards", F.lit(0)).alias("cards"))
+
+
+def delete_cards_by_type(cards: DataFrame, register: DataFrame, brand: str, category: str) -> DataFrame:
+    """The cards left after deleting those whose type has the given brand and category."""
+    gone = _named_types(register).filter((F.col("brand") == brand) & (F.col("category") == category)).select("card_type_id")
+    return cards.join(gone, "card_type_id", "left_anti").select(*cards.columns)
 
 
-def staff_changes(employees: DataFrame, title: str, as_of: dt.date, factor: str = "1.2",
-                  min_salary: str = "200", years: int = 10, raise_first: bool = True) -> DataFrame:
-    """Raise salaries for a job title (case-insensitive), then delete staff paid under ``min_salary``
-    hired more than ``years`` years before ``as_of``; returns the remaining staff."""
-    salary = F.col("employee_salary")
-    raised = F.when(F.lower("employee_job_title") == title.lower(),
-                    F.round(salary * F.lit(Decimal(factor)), 2)).otherwise(salary).cast("decimal(10,2)")
-    old = F.col("employment_date") < F.add_months(F.lit(as_of), -12 * years)
-    low = F.col("employee_salary") < F.lit(Decimal(min_salary))
+def staff_changes(register: DataFrame, title: str, as_of: dt.date, factor: str = "1.2", min_salary: str = "200", years: int = 10) -> DataFrame:
+    """Raise salaries where the job title matches the pattern ``title`` in any case, then delete old low-paid staff.
+
+    ``%`` stands for any text. Staff go if they are then paid under ``min_salary`` and were
+    hired more than ``years`` years before ``as_of``. Null salaries and dates are no reason to go.
+    """
+    staff = records(register, "employee").select("record_id", "branch_id", "employee.*")
+    paid = F.when(F.col("job_title").ilike(title), F.round(F.col("salary") * Decimal(factor), 2)).otherwise(F.col("salary"))
+    leaves = (F.col("salary") < Decimal(min_salary)) & (F.col("employment_date") < F.add_months(F.lit(as_of), -12 * years))
+    return staff.withColumn("salary", paid.cast("decimal(10,2)")).filter(~F.coalesce(leaves, F.lit(False)))
 
-    def delete(df: DataFrame) -> DataFrame:
-        return df.filter(~F.coalesce(low & old, F.lit(False)))
 
-    if raise_first:
-        return delete(employees.withColumn("employee_salary", raised))
-    return delete(employees).withColumn("employee_salary", raised)
+def customer_exposure(customers: DataFrame, accounts: DataFrame, loans: DataFrame, rates: DataFrame) -> DataFrame:
+    """Balances, outstanding loans and net position of every customer in DKK.
+
+    Every account and loan is converted and rounded before it is added up. Amounts in a
+    null or unknown currency can't be converted; ``unconverted`` counts them.
+    """
+    known = rates.select("currency", "rate")  # a few currencies, so the planner may broadcast them
+
+    def added(rows: DataFrame, amount: str, total: str) -> DataFrame:
+        dkk = F.round(F.col(amount) * F.col("rate"), 2)
+        return (rows.filter(F.col("customer_cpr").isNotNull()).join(known, "currency", "left").groupBy("customer_cpr")
+                .agg(F.sum(dkk).alias(total), F.count_if(F.col(amount).isNotNull() & F.col("rate").isNull()).alias(f"{total}_open")))
+
+    zero, money = F.lit(0), "decimal(38,2)"
+    both = (customers.select("customer_cpr", "employee_id").join(added(accounts, "standing", "balance_dkk"), "customer_cpr", "left")
+            .join(added(loans, "loan_amount", "loans_dkk"), "customer_cpr", "left"))
+    balance, owed = (F.coalesce(c, zero).cast(money) for c in ("balance_dkk", "loans_dkk"))
+    return both.select("customer_cpr", "employee_id", balance.alias("balance_dkk"), owed.alias("loans_dkk"), (balance - owed).cast(money).alias("net_dkk"),
+                       (F.coalesce("balance_dkk_open", zero) + F.coalesce("loans_dkk_open", zero)).cast("long").alias("unconverted"))

@@ -73,6 +73,24 @@ SCHEMAS: dict[str, T.StructType] = {
         ("transaction_timestamp", _NTZ), ("recorded_at", _TS),
         ("amount", T.DecimalType(10, 2)), ("exchange_rate", T.DecimalType(10, 2)),
     ),
+    "bank_register": _schema(
+        ("record_id", _L), ("kind", _S), ("name", _S), ("zip_code", _S), ("country", _S),
+        ("branch_id", _L), ("brand_id", _L), ("category_id", _L),
+        ("employee", _schema(("first_name", _S), ("last_name", _S), ("job_title", _S), ("salary", T.DecimalType(10, 2)),
+                             ("employment_date", _DATE), ("email", _S))),
+        ("limits", _schema(("daily_amount", T.DecimalType(8, 2)), ("daily_transactions", _I),
+                           ("monthly_amount", T.DecimalType(10, 2)), ("transaction_amount", T.DecimalType(8, 2)))),
+    ),
+    "bank_customers": _schema(
+        ("customer_cpr", _S), ("first_name", _S), ("last_name", _S), ("title", _S), ("branch_id", _L), ("employee_id", _L),
+    ),
+    "cards": _schema(("card_number", _L), ("expiration_date", _DATE), ("card_type_id", _L), ("account_id", _S)),
+    "loans": _schema(
+        ("loan_id", _L), ("initial_amount", T.DecimalType(15, 2)), ("loan_amount", T.DecimalType(15, 2)),
+        ("start_date", _DATE), ("end_date", _DATE), ("currency", _S), ("interest_rate", T.DecimalType(7, 5)),
+        ("is_variable_interest", T.BooleanType()), ("customer_cpr", _S),
+        ("payments", T.ArrayType(_schema(("account_id", _S), ("payment_timestamp", _NTZ), ("amount", T.DecimalType(15, 2))))),
+    ),
 }
 
 

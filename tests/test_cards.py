@@ -1,83 +1,102 @@
-"""Card, loan and staff jobs on hand-built bank rows (invented names and numbers, made up for the test)."""
+"""Card, loan, staff and whole-bank jobs against SQL, and on bank rows made up for the test (invented names and numbers)."""
 
 from __future__ import annotations
 
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
-from kestrel.plans import cards
-
-
-def _frames(spark):
-    brands = spark.createDataFrame([("b1", "Visa"), ("b2", "Dankort")], "brand_id string, brand_name string")
-    cats = spark.createDataFrame([("c1", "Credit"), ("c2", "Debit")], "category_id string, category_name string")
-    types = spark.createDataFrame([("t1", "b1", "c1", Decimal("100000.00")), ("t2", "b2", "c2", Decimal("20000.00")),
-                                   ("t3", "b1", "c2", Decimal("100000.00"))],
-                                  "card_type_id string, brand_id string, category_id string, monthly_amount decimal(10,2)")
-    cards_df = spark.createDataFrame(
-        [("1111", dt.date(2025, 1, 1), "t1", "A1"), ("2222", dt.date(2024, 1, 1), "t3", "A1"),
-         ("3333", dt.date(2026, 1, 1), "t2", "A2"), ("4444", dt.date(2023, 5, 1), "t2", "A3")],
-        "card_number string, expiration_date date, card_type_id string, account_id string")
-    accounts = spark.createDataFrame([("A1", "C1"), ("A2", "C1"), ("A3", "C2"), ("A4", "C3")],
-                                     "account_id string, customer_cpr string")
-    customers = spark.createDataFrame([("C1", "E1", "B1"), ("C2", "E2", "B2"), ("C3", None, "B1"), ("C4", "E1", "B1")],
-                                      "customer_cpr string, employee_cpr string, branch_id string")
-    employees = spark.createDataFrame(
-        [("E1", "Ann", "Adviser", Decimal("190.00"), dt.date(2005, 1, 1), "B2"),
-         ("E2", "Bo", "Cashier", Decimal("180.00"), dt.date(2006, 1, 1), "B1"),
-         ("E3", "Cy", "adviser", Decimal("150.00"), dt.date(2020, 1, 1), "B1")],
-        "employee_cpr string, employee_first_name string, employee_job_title string, employee_salary decimal(10,2), "
-        "employment_date date, branch_id string").withColumn("employee_last_name", F.lit("X"))
-    return brands, cats, types, cards_df, accounts, customers, employees
-
-
-def test_card_reports(spark):
-    brands, cats, types, cards_df, accounts, customers, employees = _frames(spark)
-    catalog = cards.card_catalog(cards_df, types, brands, cats).collect()
-    assert [r.card_number for r in catalog] == ["4444", "2222", "1111", "3333"]
-    per = {r.customer_cpr: r.cards for r in cards.cards_per_customer(customers, accounts, cards_df).collect()}
-    assert per == {"C1": 3, "C2": 1, "C3": 0, "C4": 0}
-    left = {r.card_number for r in cards.delete_cards_by_type(cards_df, types, brands, cats, "Visa", "Credit").collect()}
-    assert left == {"2222", "3333", "4444"}
-    high = cards.high_limit_cards(cards_df, types, accounts, customers, employees).collect()
-    # two cards of A1 tie at 100000: the higher card number wins; the adviser's own branch is reported
-    assert [(r.account_id, r.card_number, r.adviser_branch_id) for r in high] == [("A1", "2222", "B2")]
-
-
-def test_loans_and_staff(spark):
-    loans = spark.createDataFrame([("L1", Decimal("1000.00"), Decimal("600.00")), ("L2", Decimal("500.00"), Decimal("500.00"))],
-                                  "loan_id string, initial_amount decimal(15,2), loan_amount decimal(15,2)")
-    pays = spark.createDataFrame([("L1", "A1", Decimal("150.00")), ("L1", "A1", Decimal("250.00"))],
-                                 "loan_id string, account_id string, amount decimal(15,2)")
-    rows = cards.loan_status(loans, pays).collect()
-    assert [(r.loan_id, r.paid) for r in rows] == [("L1", Decimal("400.00"))]
-    *_, employees = _frames(spark)
-    kept = {r.employee_cpr: r.employee_salary for r in
-            cards.staff_changes(employees, "ADVISER", as_of=dt.date(2022, 4, 1)).collect()}
-    # raise first: the old adviser on 190 reaches 228 and stays; the old cashier on 180 is deleted
-    assert kept == {"E1": Decimal("228.00"), "E3": Decimal("180.00")}
-    delete_first = {r.employee_cpr for r in
-                    cards.staff_changes(employees, "adviser", as_of=dt.date(2022, 4, 1), raise_first=False).collect()}
-    assert delete_first == {"E3"}
-
-
-def test_cascade_nulls_references(spark):
-    brands, cats, types, cards_df, accounts, customers, employees = _frames(spark)
-    city = spark.createDataFrame([("1000", "DK"), ("2000", "DK")], "zip_code string, country string")
-    branch = spark.createDataFrame([("B1", "1000", "DK"), ("B2", "2000", "DK")], "branch_id string, zip_code string, country string")
-    pays = spark.createDataFrame([("L1", "A1", Decimal("1.00")), ("L2", "A3", Decimal("2.00"))],
-                                 "loan_id string, account_id string, amount decimal(15,2)")
-    tx = spark.createDataFrame([("T1", "A1", "A3"), ("T2", "A2", "A1")], "transaction_id string, account_from string, account_to string")
-    tables = {"city": city, "branch": branch, "employee": employees, "customer": customers,
-              "customer_account": accounts, "card": cards_df, "loan": pays.select("loan_id").distinct(),
-              "loan_payment": pays, "account_transaction": tx}
-    out = cards.cascade_deletes(tables, cities=city.filter("zip_code = '1000'"),
-                                accounts=accounts.filter("account_id = 'A1'"))
-    assert {r.branch_id for r in out["branch"].collect()} == {"B2"}
-    assert {r.employee_cpr for r in out["employee"].filter("branch_id is null").collect()} == {"E2", "E3"}
-    assert [r.loan_id for r in out["loan_payment"].collect()] == ["L2"]
-    assert out["card"].filter("account_id is null").count() == 2
-    t = {r.transaction_id: (r.account_from, r.account_to) for r in out["account_transaction"].collect()}
-    assert t == {"T1": (None, "A3"), "T2": ("A2", None)}
+from compare import assert_same
+from kestrel import jobs
+from kestrel.operators.references import Reference, settle
+from kestrel.plans import bank_state, banking_sql, cards
+from kestrel.sources.tables import SCHEMAS
+
+STATEMENTS = {"customer_exposure": banking_sql.CUSTOMER_EXPOSURE_SQL, "bank_schema_check": banking_sql.BANK_SCHEMA_CHECK_SQL,
+              "loan_status": banking_sql.LOAN_STATUS_SQL, "high_limit_cards": banking_sql.HIGH_LIMIT_CARDS_SQL,
+              "card_catalog": banking_sql.CARD_CATALOG_SQL, "cards_per_customer": banking_sql.CARDS_PER_CUSTOMER_SQL}
+
+
+@pytest.mark.parametrize("name", sorted(STATEMENTS))
+def test_equals_sql(spark, odd, name):
+    assert assert_same(getattr(jobs, name)(spark, odd), odd, STATEMENTS[name]) > 0
+
+
+def frame(spark, table, rows):
+    """Rows given as dictionaries, with nulls for columns left out."""
+    schema = SCHEMAS[table]
+    return spark.createDataFrame([tuple(r.get(c) for c in schema.names) for r in rows], schema)
+
+
+@pytest.fixture(scope="module")
+def bank(spark):
+    """Zip code 1000 exists in two countries; branch 10 lies in the first, branch 11 in the second, branch 12 nowhere."""
+    person = {"first_name": "A", "last_name": "B", "job_title": "student assistant IT", "salary": Decimal("180.00"), "employment_date": dt.date(2001, 1, 1), "email": None}
+    when = dt.datetime(2022, 1, 1)
+    pay = {"account_id": "A1", "payment_timestamp": when, "amount": Decimal("5.00")}
+    register = [{"record_id": 1, "kind": "city", "zip_code": "1000", "country": "X"}, {"record_id": 2, "kind": "city", "zip_code": "1000", "country": "Y"},
+                {"record_id": 10, "kind": "branch", "zip_code": "1000", "country": "X"}, {"record_id": 11, "kind": "branch", "zip_code": "1000", "country": "Y"},
+                {"record_id": 12, "kind": "branch", "zip_code": "2000", "country": "Y"}, {"record_id": 13, "kind": "branch", "zip_code": None, "country": "Y"},
+                {"record_id": 20, "kind": "employee", "branch_id": 10, "employee": person}, {"record_id": 21, "kind": "employee", "branch_id": 11, "employee": person | {"job_title": "Teller"}},
+                {"record_id": 22, "kind": "employee", "branch_id": 12, "employee": person | {"salary": None}}]
+    tables = {
+        "bank_register": register,
+        "bank_customers": [{"customer_cpr": "C1", "branch_id": 10, "employee_id": 20}, {"customer_cpr": "C2", "branch_id": 11, "employee_id": 99}],
+        "account_types": [{"account_type_id": "T"}], "currency_rates": [{"currency": "DKK"}],
+        "bank_accounts": [{"account_id": "A1", "customer_cpr": "C1", "currency": "DKK"}, {"account_id": "A1", "customer_cpr": "C1", "currency": "DKK"},
+                          {"account_id": "A2", "customer_cpr": "C1"}, {"account_id": "A2", "customer_cpr": "C2"}, {"account_id": "A3", "currency": "ZZZ"}],
+        "cards": [{"card_number": 1, "expiration_date": dt.date(2025, 1, 1), "account_id": "A2"}, {"card_number": 2, "expiration_date": dt.date(2025, 1, 1), "account_id": "A1"}] * 2,
+        "loans": [{"loan_id": 7, "customer_cpr": "C1", "payments": [pay, pay, pay | {"account_id": "A2"}, pay | {"account_id": None}]}],
+        "bank_transfers": [{"transaction_id": "X", "account_from": "A1", "account_to": "A2"}],
+    }
+    return {name: frame(spark, name, rows) for name, rows in tables.items()}
+
+
+def listed(frame):
+    return {(r.table_name, r.row_key, r.reason, r.removed, r.records) for r in frame.collect()}
+
+
+def test_loading_removes_conflicts_and_dangling_references(bank):
+    assert listed(bank_state.changes(bank_state.load_bank(bank))) == {
+        ("bank_register", "12", "zip_code", True, 1), ("bank_register", "22", "branch_id", False, 1), ("bank_customers", "C2", "employee_id", False, 1),
+        ("bank_accounts", "A2", "duplicate", True, 2), ("bank_accounts", "A3", "currency", False, 1), ("cards", "1|2025-01-01", "account_id", False, 1),
+        ("loan_payments", "7|A2|2022-01-01 00:00:00.000000", "account_id", True, 1), ("bank_transfers", "X", "account_to", False, 1)}
+
+
+def test_a_deleted_city_takes_its_branch_and_empties_the_references_to_it(bank):
+    found = listed(bank_state.changes(bank_state.delete_rows(bank, {"city": F.col("country") == "X"})))
+    assert found == {("bank_register", "1", "deleted", True, 1), ("bank_register", "10", "zip_code", True, 1), ("bank_register", "20", "branch_id", False, 1),
+                     ("bank_customers", "C1", "branch_id", False, 1)}
+
+
+def test_loading_the_loaded_bank_changes_nothing(spark, odd, tmp_path):
+    raw = jobs._bank(spark, odd)
+    bank_state.load_job(raw, str(tmp_path / "bank"), str(tmp_path / "removed"))
+    assert listed(jobs.bank_load(spark, odd)) and not listed(jobs.bank_load(spark, str(tmp_path / "bank")))
+    assert spark.read.parquet(str(tmp_path / "removed" / "bank_accounts")).count() > 0
+
+
+def test_chains_of_deletes_reach_the_last_table(spark):
+    tables = {"c": spark.createDataFrame([(1, 10), (2, 20), (3, None)], "id long, b long"), "b": spark.createDataFrame([(10, 100), (20, 200)], "id long, a long"),
+              "a": spark.createDataFrame([(100, "gone"), (200, None)], "id long, removed_for string")}
+    links = [Reference("c", ("b",), "b", ("id",), cascade=True), Reference("b", ("a",), "a", ("id",), cascade=True)]
+    assert {(r.id, r.removed_for) for r in settle(tables, links)["c"].collect()} == {(1, "b"), (2, None), (3, None)}
+
+
+def test_staff_and_card_deletes(spark, bank, odd):
+    kept = {r.record_id: r.salary for r in cards.staff_changes(bank["bank_register"], "%STUDENT assistant%", as_of=dt.date(2023, 1, 1)).collect()}
+    # The assistant on 180 is raised to 216 first and stays; the teller on 180 goes, the unpaid one stays.
+    assert kept == {20: Decimal("216.00"), 22: None}
+    catalog = jobs.card_catalog(spark, odd)
+    left = catalog.filter(~F.coalesce((F.col("brand") == "Nordkort") & (F.col("category") == "Credit"), F.lit(False))).count()
+    assert jobs.delete_cards_by_type(spark, odd).count() == left < catalog.count()
+
+
+def test_rows_that_break_the_schema_go_to_quarantine(spark, odd, tmp_path):
+    t = jobs._bank(spark, odd)
+    bank_state.schema_check_job(t["cards"], t["loans"], t["bank_customers"], str(tmp_path / "clean"), str(tmp_path / "bad"))
+    clean, bad = (spark.read.parquet(str(tmp_path / n / "cards")) for n in ("clean", "bad"))
+    assert clean.count() + bad.count() == t["cards"].count() and bad.count() > 0
+    assert clean.groupBy("card_number", "expiration_date").count().filter("count > 1").isEmpty()
