@@ -16,10 +16,12 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kestrel.operators.series import histogram
+from kestrel.sources.files import read_csv_tree, tree_files, write_table
 from kestrel.sources.tables import EMOTIONS
 
 #: sampling rate in Hz of each signal file
@@ -50,6 +52,26 @@ def unmatched_paths(samples: DataFrame) -> DataFrame:
     return samples.select("file_path").distinct().filter(~F.col("file_path").rlike(PATH_PATTERN))
 
 
+def read_signals(spark: SparkSession, root: str) -> DataFrame:
+    """All lines of the signal files under a folder tree: row_index, value, time, bad_line and file_path."""
+    lines = T.StructType([T.StructField("row_index", T.LongType()), T.StructField("value", T.DoubleType()), T.StructField("time", T.TimestampNTZType())])
+    return read_csv_tree(spark, root, lines, names=f"{{{','.join(SIGNALS)}}}.csv")
+
+
+def signal_samples(lines: DataFrame) -> DataFrame:
+    """One row per signal file and row index, with the keys from the path. Lines that don't parse and files elsewhere are left out."""
+    return (lines.filter(F.col("bad_line").isNull() & F.col("file_path").rlike(PATH_PATTERN)).dropDuplicates(["file_path", "row_index"])
+            .withColumns(path_keys()).select(*KEYS, "signal", "row_index", "value", "time"))
+
+
+def signal_tree_job(spark: SparkSession, root: str, samples_path: str, bad_lines_path: str, stray_files_path: str) -> None:
+    """Load a folder tree of signal files: write the samples, the lines that don't parse with their file, and the files outside the layout."""
+    lines = read_signals(spark, root)
+    write_table(signal_samples(lines), samples_path)
+    write_table(lines.filter(F.col("bad_line").isNotNull()).select("file_path", "row_index", "bad_line"), bad_lines_path)
+    write_table(unmatched_paths(tree_files(spark, root)), stray_files_path)
+
+
 def unique_samples(samples: DataFrame) -> DataFrame:
     """One row per (file path, row index); copies share value and time."""
     return (samples.groupBy("file_path", "row_index")
