@@ -347,6 +347,17 @@ def model_revenue_backtest(spark: SparkSession, root: str) -> DataFrame:
                                     t.regulation_prices)
 
 
+def trading_dataset(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return market.trading_dataset(t.power_readings, t.weather_obs, t.spot_prices, t.regulation_prices)
+
+
+def model_revenue_ranking(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    forecasts = forecasting.model_forecasts(t.power_readings, t.weather_obs)
+    return market.model_revenue_ranking(forecasts, t.power_readings, t.spot_prices, t.regulation_prices)
+
+
 def ridge_alpha_search(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return forecasting.ridge_alpha_search(t.power_readings, t.weather_obs)

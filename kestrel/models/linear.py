@@ -136,13 +136,30 @@ def centred(r: np.ndarray, intercept: bool = True) -> tuple[np.ndarray, np.ndarr
     return rc, means[:-1], float(means[-1])
 
 
+def minimum_norm(a: np.ndarray, b: np.ndarray, tol: float = 1e-13) -> np.ndarray:
+    """The smallest weights that minimise ``|a w - b|``.
+
+    The rank is judged on columns of equal length. Otherwise the rounding left of a
+    long dependent column would pass for a direction of its own and get a huge weight.
+    """
+    length = np.linalg.norm(a, axis=0)
+    length[length == 0] = 1.0
+    u, s, vt = np.linalg.svd(a / length, full_matrices=False)
+    used = s > max(tol, np.finfo(float).eps * max(a.shape)) * s.max(initial=0.0)
+    w = (vt[used].T @ ((u[:, used].T @ b) / s[used])) / length
+    if used.all():
+        return w
+    free, _ = np.linalg.qr((vt[~used] / length).T)  # changes of the weights that change no fitted value
+    return w - free @ (free.T @ w)
+
+
 def ols(r: np.ndarray, intercept: bool = True) -> tuple[float, np.ndarray]:
     """Least squares from the factor of ``[1, X, y]``; minimum-norm weights when singular.
 
     With an intercept the minimum norm applies to the weights, as after centring.
     """
     rc, xm, ym = centred(r, intercept)
-    w = np.linalg.lstsq(rc[:, :-1], rc[:, -1], rcond=None)[0]
+    w = minimum_norm(rc[:, :-1], rc[:, -1])
     return (float(ym - xm @ w) if intercept else 0.0), w
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from kestrel.models import linear as L
 from kestrel.operators.series import series_positions
-from kestrel.plans.wind import FEATURES, model_rows, wind_features, wind_lag_features
+from kestrel.plans.wind import FEATURES, model_rows, trailing_power_quantiles, wind_features, wind_lag_features
 
 TEST_SHARE = 0.25
 N_FOLDS = 5
@@ -119,7 +119,10 @@ def ols_coefficients(features: DataFrame, intercept: bool = True, cols: list[str
 
 def ols_power_forecast(readings: DataFrame, obs: DataFrame) -> DataFrame:
     """Test-hour forecasts of least squares with intercept, fitted per site on training hours."""
-    features = wind_features(readings, obs)
+    return ols_forecast(wind_features(readings, obs))
+
+
+def ols_forecast(features: DataFrame) -> DataFrame:
     coefs = ols_coefficients(features)
     test = model_blocks(features).filter(F.col("is_test"))
     return (test.join(coefs, "site_id")
@@ -330,12 +333,15 @@ def local_regression_forecast(readings: DataFrame, obs: DataFrame, radius: float
     data moved grows with (test + train) x blocks, not test x train. Moments
     are summed per test hour and the 2x2 system is solved in closed form.
     """
-    from pyspark.sql import types as T
+    return local_forecast(wind_features(readings, obs), radius, chunk_rows, test_block_rows)
 
+
+def local_forecast(features: DataFrame, radius: float = 0.4, chunk_rows: int = 4096, test_block_rows: int = 1024) -> DataFrame:
+    """The kernel-weighted forecasts from a feature table."""
     from kestrel.session import ship_package
 
-    ship_package(readings.sparkSession)
-    blocks = model_blocks(wind_features(readings, obs))
+    ship_package(features.sparkSession)
+    blocks = model_blocks(features)
     train = series_positions(blocks.filter(~F.col("is_test")).select("site_id", "hour_utc", "wind_speed", "q50", "actual"),
                              ["site_id"], "hour_utc", position="_pos")
     pts = F.array_sort(F.collect_list(F.struct("_pos", F.col("wind_speed").alias("a"), F.col("q50").alias("b"),
@@ -395,9 +401,14 @@ def clustered_ols_forecast(readings: DataFrame, obs: DataFrame, k: int = 4) -> D
     Clustering, fitting and routing are all keyed by (site, cluster), so many
     sites run in the same jobs; the output keeps each row's own key.
     """
+    return clustered_forecast(wind_features(readings, obs), k)
+
+
+def clustered_forecast(features: DataFrame, k: int = 4) -> DataFrame:
+    """The forecasts by cluster from a feature table."""
     from kestrel.models import kmeans
 
-    blocks = model_blocks(wind_features(readings, obs))
+    blocks = model_blocks(features)
     train = blocks.filter(~F.col("is_test"))
     centers = kmeans.fit(train, ["site_id"], FEATURES, k)
     labelled = kmeans.assign(train, centers, ["site_id"], FEATURES)
@@ -457,6 +468,32 @@ def clustered_forest_forecast(readings: DataFrame, obs: DataFrame, k: int = 4, s
             .select("site_id", "hour_utc", F.col("cluster").cast("int").alias("cluster"), *choice, "actual", F.element_at("scores", best).alias("prediction")))
 
 
+def penalised_forecast(features: DataFrame, kind: str) -> DataFrame:
+    """Test-hour forecasts of each site's chosen ridge or lasso model."""
+    test = model_blocks(features).filter(F.col("is_test"))
+    return test.join(_search(features, kind), "site_id").select("site_id", "hour_utc", _predict(FEATURES).alias("prediction"))
+
+
+def model_forecasts(readings: DataFrame, obs: DataFrame) -> DataFrame:
+    """The test-hour forecasts of six models in one long table: site_id, hour_utc, model and prediction.
+
+    Hours without a forecast of a model have no row for it.
+    """
+    from kestrel.session import checkpoint_dir
+
+    checkpoint_dir(readings.sparkSession)
+    features = wind_features(readings, obs).checkpoint()  # shared by all models
+    parts = {"median": trailing_power_quantiles(readings).select("site_id", "hour_utc", F.col("q50").alias("prediction"))
+             .join(model_blocks(features).filter(F.col("is_test")).select("site_id", "hour_utc"), ["site_id", "hour_utc"]),
+             "ols": ols_forecast(features), "ridge": penalised_forecast(features, "ridge"), "lasso": penalised_forecast(features, "lasso"),
+             "local": local_forecast(features), "clustered": clustered_forecast(features)}
+    out = None
+    for model, found in parts.items():
+        part = found.select("site_id", "hour_utc", F.lit(model).alias("model"), F.nanvl("prediction", F.lit(None)).alias("prediction"))
+        out = part if out is None else out.unionByName(part)
+    return out.filter(F.col("prediction").isNotNull())
+
+
 def ols_forecast_job(readings: DataFrame, obs: DataFrame, predictions_path: str, coefficients_path: str) -> None:
     """Write the test-hour predictions and the fitted coefficients per site as two tables."""
     from kestrel.sources.files import write_table

@@ -7,11 +7,15 @@ joins that align power with prices and the final per-site sum.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.market import clip01, exact_sum, optimal_bid, settle
-from kestrel.plans.wind import hourly_power, price_table, trailing_power_quantiles
+from kestrel.plans.forecasting import model_forecasts
+from kestrel.plans.wind import FEATURES, hourly_power, missing_power_hours, price_table, trailing_power_quantiles, wind_features
+from kestrel.sources.files import write_table
 
 _PRICES = ["spot_price", "up_price", "down_price"]
 
@@ -105,3 +109,58 @@ def forecast_backtest(predictions: DataFrame, readings: DataFrame, spot: DataFra
     pf = optimal_bid(clip01("actual"), "spot_price", "up_price", "down_price")
     hourly = rows.select("site_id", "hour_utc", s["revenue"].alias("revenue"), pf["objective"].alias("objective"))
     return summarise_revenue(hourly)
+
+
+def model_revenue_ranking(forecasts: DataFrame, readings: DataFrame, spot: DataFrame, regulation: DataFrame) -> DataFrame:
+    """Rank the forecasting models of each site by the revenue of their bids, ties by name.
+
+    ``forecasts`` is the long table of ``forecasting.model_forecasts``. Only hours with a
+    forecast of every model, an output and all prices count, so all models
+    are compared on the same hours. ``mse`` is that of the forecasts before clipping.
+    """
+    models = forecasts.agg(F.count_distinct("model").alias("models"))
+    predictions = F.collect_list(F.struct("model", "prediction")).alias("p")  # one per model
+    hours = (forecasts.groupBy("site_id", "hour_utc").agg(predictions).crossJoin(F.broadcast(models)).filter(F.size("p") == F.col("models"))
+             .join(hourly_power(readings).select("site_id", "hour_utc", "price_area", "actual"), ["site_id", "hour_utc"])
+             .join(price_table(spot, regulation), ["price_area", "hour_utc"]).dropna(subset=["actual", *_PRICES]))
+    rows = hours.select("site_id", "hour_utc", "actual", *_PRICES, F.inline("p"))
+    bid = optimal_bid(clip01("prediction"), *_PRICES)["bid"]
+    sums = (rows.select("site_id", "model", ((F.col("prediction") - F.col("actual")) ** 2).alias("error"), settle(bid, "actual", *_PRICES)["revenue"].alias("revenue"),
+                        optimal_bid(clip01("actual"), *_PRICES)["objective"].alias("foresight"))
+            .groupBy("site_id", "model").agg(F.count("*").alias("hours"), F.avg("error").alias("mse"), F.sum("revenue").alias("revenue"), F.sum("foresight").alias("foresight")))
+    order = Window.partitionBy("site_id").orderBy(F.desc("revenue"), "model")  # a handful of models per site
+    return sums.select("*", F.when(F.col("foresight") != 0, F.col("revenue") / F.col("foresight")).alias("ratio"), F.row_number().over(order).alias("rank"))
+
+
+def model_revenue_job(readings: DataFrame, obs: DataFrame, spot: DataFrame, regulation: DataFrame, forecasts_path: str, ranking_path: str) -> None:
+    """Write the forecasts of all models as one table, and the ranking made from it."""
+    write_table(model_forecasts(readings, obs), forecasts_path, partition_by=["model"])
+    saved = readings.sparkSession.read.parquet(forecasts_path)
+    write_table(model_revenue_ranking(saved, readings, spot, regulation), ranking_path)
+
+
+# --------------------------------------------------------------------------- shared table of models and bids
+
+#: Hours that are left out for every site: the spot price of this one is always missing.
+EXCLUDED = (dt.datetime(2022, 1, 1, tzinfo=dt.timezone.utc),)
+
+
+def excluded_hours(readings: DataFrame, spot: DataFrame, exclude: tuple[dt.datetime, ...] = EXCLUDED) -> DataFrame:
+    """Each site's hours to leave out, with the reason: listed, or no usable reading (absent or null)."""
+    listed = hourly_power(readings).select("site_id").distinct().withColumn("hour_utc", F.explode(F.array(*[F.lit(h) for h in exclude]).cast("array<timestamp>")))
+    return listed.withColumn("reason", F.lit("listed")).unionByName(missing_power_hours(readings, spot))
+
+
+def trading_dataset(readings: DataFrame, obs: DataFrame, spot: DataFrame, regulation: DataFrame, exclude: tuple[dt.datetime, ...] = EXCLUDED) -> DataFrame:
+    """Features, output and prices of the same hour, without the excluded hours. Everything is matched by hour, never by position."""
+    areas = hourly_power(readings).select("site_id", "hour_utc", "price_area")
+    return (wind_features(readings, obs).select("site_id", "hour_utc", "actual", *FEATURES).join(areas, ["site_id", "hour_utc"])
+            .join(price_table(spot, regulation), ["price_area", "hour_utc"])
+            .join(excluded_hours(readings, spot, exclude), ["site_id", "hour_utc"], "left_anti")
+            .select("site_id", "hour_utc", "price_area", "actual", *FEATURES, *_PRICES))
+
+
+def trading_dataset_job(readings: DataFrame, obs: DataFrame, spot: DataFrame, regulation: DataFrame, data_path: str, excluded_path: str) -> None:
+    """Write the dataset partitioned by site, and the excluded hours with their reason."""
+    write_table(trading_dataset(readings, obs, spot, regulation), data_path, partition_by=["site_id"])
+    write_table(excluded_hours(readings, spot), excluded_path)
