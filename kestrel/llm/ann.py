@@ -114,11 +114,17 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
+def _near_one(vectors: np.ndarray) -> np.ndarray:
+    """Bring each vector's largest component near 1 by a power of two, so that no square overflows and no digit changes."""
+    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, initial=0.0))[1][:, None])
+
+
 def search(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, rows: np.ndarray, hashing: Hashing | None, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Rank the candidates of every query among ``rows`` by exact cosine; return query places, row ids and scores of its best ``k``.
 
     Without a hashing, all rows are candidates. Ties go to the smaller id.
     """
+    queries, rows = _near_one(queries), _near_one(rows)
     row_norms, query_norms = np.linalg.norm(rows, axis=1), np.linalg.norm(queries, axis=1)
     if hashing is None:
         met = np.ones((len(queries), len(rows)), dtype=bool)
@@ -142,20 +148,25 @@ def nearest(rows: DataFrame, is_query, key: str = "vec_id", vector: str = "embed
     """Find the ``k`` rows of largest cosine for every row that meets the condition ``is_query``.
 
     Returns query_id, rank (from 1), the neighbour's key and score. A row is not
-    its own neighbour. Vectors that are null, zero or not finite take no part, nor
-    do vectors of another length than most. Queries that find fewer than ``k`` rows
+    its own neighbour. Vectors that are null, zero or not finite take no part.
+    Those of different lengths have no cosine, so each length is searched among its own. Queries that find fewer than ``k`` rows
     by hashing are searched again among all rows, so only tables with fewer than
     ``k`` others give fewer. Other columns are ignored.
     """
     spark = rows.sparkSession
     ship_package(spark)
     valid = valid_vectors(rows, key, vector)
-    length = valid.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    if length is None:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double").withColumnRenamed("vec_id", key)
-    valid = valid.filter(F.size("vector") == length["n"])
-    queries = valid_vectors(rows.filter(is_query), key, vector).filter(F.size("vector") == length["n"])
-    hashed = stored(_ranked(valid, queries, hashing or make_hashing(length["n"]), k), "neighbours")
+    asked = valid_vectors(rows.filter(is_query), key, vector)
+    found = spark.createDataFrame([], "query_id long, rank int, vec_id long, score double").withColumnRenamed("vec_id", key)
+    for length, in valid.select(F.size("vector").alias("n")).distinct().orderBy("n").collect():
+        same = F.size("vector") == length
+        found = found.unionByName(_nearest(valid.filter(same), asked.filter(same), key, k, hashing or make_hashing(length)))
+    return found
+
+
+def _nearest(valid: DataFrame, queries: DataFrame, key: str, k: int, hashing: Hashing) -> DataFrame:
+    """The nearest rows of all queries, where all vectors have one length."""
+    hashed = stored(_ranked(valid, queries, hashing, k), "neighbours")
     served = hashed.filter(F.col("rank") == k).select("query_id")
     short = queries.join(served, queries["key"] == served["query_id"], "left_anti")
     ranked = hashed.join(served, "query_id", "left_semi").unionByName(_ranked(valid, short, None, k))

@@ -98,11 +98,12 @@ def record_uri(key: int | None, digest: str, date: str) -> str:
     return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{key}/{digest}/{date}')}>"
 
 
-def warc_record(record: ArcRecord, key: int | None, response_key: int | None) -> bytes:
-    """Build one WARC record; with ``response_key`` a revisit of that record, else a response."""
+def warc_record(record: ArcRecord, key: int | None, responses: dict[str, dict]) -> bytes:
+    """Build one WARC record: a revisit if ``responses`` names a record (key and date) for its payload's digest, else a response."""
     head, payload = split_http(record.block)
     digest, date = payload_digest(payload), warc_date(record.archive_date)
-    revisit = response_key is not None
+    response = responses.get(digest)
+    revisit = response is not None
     block = head if revisit else record.block
     fields = [
         ("WARC-Type", "revisit" if revisit else "response"),
@@ -119,7 +120,8 @@ def warc_record(record: ArcRecord, key: int | None, response_key: int | None) ->
     ]
     if revisit:
         fields += [("WARC-Profile", "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"),
-                   ("X-Refers-To-Key", str(response_key))]
+                   ("WARC-Refers-To", record_uri(response["key"], digest, response["date"])), ("WARC-Refers-To-Date", response["date"]),
+                   ("X-Refers-To-Key", str(response["key"]))]
     lines = "".join(f"{name}: {value}\r\n" for name, value in fields if value or name == "X-Source-Key")
     return b"WARC/1.1\r\n" + lines.encode() + b"\r\n" + block + b"\r\n\r\n"
 
@@ -143,35 +145,36 @@ def parse_warc(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
 
 
 def payload_keys(archives: DataFrame, key: str = "key", archive: str = "arc") -> DataFrame:
-    """Digest and length of every ARC record's payload: key, digest, n_bytes."""
+    """Digest and length of every ARC record's payload, and the record's date: key, digest, n_bytes, date."""
     ship_package(archives.sparkSession)
 
     def digests(batches):
         for batch in batches:
-            keys, found, sizes = [], [], []
+            keys, found, sizes, dates = [], [], [], []
             for k, data in zip(batch.column(0).to_pylist(), batch.column(1)):
                 for record in parse_arc(data.as_buffer().to_pybytes() if data.is_valid else b""):
                     payload = split_http(record.block)[1]
                     keys.append(k)
                     found.append(payload_digest(payload))
                     sizes.append(len(payload))
-            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(found, pa.string()), pa.array(sizes, pa.int64())],
-                                             names=["key", "digest", "n_bytes"])
+                    dates.append(warc_date(record.archive_date))
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(found, pa.string()), pa.array(sizes, pa.int64()), pa.array(dates, pa.string())],
+                                             names=["key", "digest", "n_bytes", "date"])
 
     rows = archives.select(F.col(key).cast("long").alias("key"), F.col(archive).alias("arc"))
-    return rows.mapInArrow(digests, "key long, digest string, n_bytes long")
+    return rows.mapInArrow(digests, "key long, digest string, n_bytes long, date string")
 
 
 def revisits(payloads: DataFrame, min_bytes: int = 0) -> DataFrame:
-    """Rows whose payload another row with a larger key also has: key, response_key.
+    """Payloads that another row with a larger key also has: key, digest and response (key and date).
 
     Payloads shorter than ``min_bytes`` are never revisits.
     """
     payloads = stored(payloads.filter((F.col("n_bytes") >= min_bytes) & F.col("key").isNotNull()), "payload-digests")
     # Stored first, so that the join below deals both sides out itself and can split a digest with very many copies.
-    latest = stored(payloads.groupBy("digest", "n_bytes").agg(F.max("key").alias("response_key"), F.min("key").alias("least"))
-                    .filter("least < response_key").drop("least"), "payload-responses")
-    return payloads.join(latest, ["digest", "n_bytes"]).filter("key < response_key").select("key", "response_key").distinct()
+    latest = stored(payloads.groupBy("digest", "n_bytes").agg(F.max(F.struct("key", "date")).alias("response"), F.min("key").alias("least"))
+                    .filter("least < response.key").drop("least"), "payload-responses")
+    return payloads.join(latest, ["digest", "n_bytes"]).filter("key < response.key").select("key", "digest", "response").distinct()
 
 
 def convert_archives(archives: DataFrame, key: str = "key", archive: str = "arc", min_revisit_bytes: int = 0,
@@ -189,7 +192,9 @@ def convert_archives(archives: DataFrame, key: str = "key", archive: str = "arc"
     spark = archives.sparkSession
     folder = folder or new_folder(spark, "warc")
     make_folder(folder)
-    links = stored(revisits(payload_keys(archives, key, archive), min_revisit_bytes), "revisits")
+    # One row per key, as a key may have several archives, and an archive several records.
+    links = revisits(payload_keys(archives, key, archive), min_revisit_bytes).groupBy("key").agg(F.collect_list(F.struct("digest", "response")).alias("responses"))
+    links = stored(links, "revisits")
     rows = archives.select(F.col(key).cast("long").alias("key"), F.col(archive).alias("arc")).join(links, "key", "left")
 
     def write(batches):
@@ -205,10 +210,11 @@ def convert_archives(archives: DataFrame, key: str = "key", archive: str = "arc"
 
         held = 0
         for batch in batches:
-            for k, data, response in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
+            for k, data, links in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
+                responses = {x["digest"]: x["response"] for x in links or []}
                 for record in parse_arc(data.as_buffer().to_pybytes() if data.is_valid else b""):
                     packer = zlib.compressobj(4, zlib.DEFLATED, 31)
-                    pending.append(packer.compress(warc_record(record, k, response)) + packer.flush())
+                    pending.append(packer.compress(warc_record(record, k, responses)) + packer.flush())
                     held, total = held + len(pending[-1]), total + 1
                     if held >= FILE_BYTES:
                         flush()
@@ -218,7 +224,7 @@ def convert_archives(archives: DataFrame, key: str = "key", archive: str = "arc"
         yield pa.RecordBatch.from_arrays([pa.array([part], pa.int64()), pa.array([total], pa.int64())], names=["part", "records"])
 
     # Sorted, so that a repeated task cuts its files at the same records.
-    written = rows.select("key", "arc", "response_key").sortWithinPartitions("key")
+    written = rows.select("key", "arc", "responses").sortWithinPartitions("key")
     stored(written.mapInArrow(write, "part long, records long"), "warc-manifest")
     return folder
 

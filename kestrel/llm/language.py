@@ -22,9 +22,8 @@ from kestrel.session import ship_package
 WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 16
-#: Rows of each language that the network is fitted on, at most; each gives one excerpt of this many characters.
-SAMPLE_PER_LANGUAGE = 1500
-EXCERPT = 700
+#: Rows of each language that the network is fitted on, at most, each with its whole text.
+SAMPLE_PER_LANGUAGE = 600
 UNKNOWN = "und"
 
 
@@ -123,20 +122,18 @@ def _softmax(x: np.ndarray) -> np.ndarray:
 
 
 def train_network(labelled: DataFrame, key: str, text: str, label: str, per_language: int = SAMPLE_PER_LANGUAGE) -> ByteNetwork | None:
-    """Fit a network on a bounded sample: one excerpt from each of up to ``per_language`` texts of every language.
+    """Fit a network on a bounded sample: up to ``per_language`` whole texts of every language.
 
     Returns None when no row has both a text with letters and a label.
     """
-    room = F.greatest(F.length(text) - EXCERPT, F.lit(0)) + 1
-    excerpt = F.substring(F.col(text), F.pmod(F.xxhash64(F.col(key), F.lit(1)), room).cast("int") + 1, F.lit(EXCERPT))
-    rows = labelled.filter(has_letter(F.col(text))).select(F.col(key).alias("key"), F.col(label).cast("string").alias("label"), excerpt.alias("text"))
+    rows = labelled.filter(has_letter(F.col(text))).select(F.col(key).alias("key"), F.col(label).cast("string").alias("label"), F.col(text).cast("string").alias("text"))
     sample = labelled_sample(rows, "label", "key", per_language)
     if sample.empty:
         return None
     network = ByteNetwork(sorted(sample["label"].unique()))
     texts, codes = pa.array(sample["text"], pa.string()), np.searchsorted(network.languages, sample["label"])
     # In parts, as finding the windows takes many times their own memory.
-    parts = [(start, *byte_windows(*text_buffers(texts.slice(start, 500)))) for start in range(0, len(texts), 500)]
+    parts = [(start, *byte_windows(*text_buffers(texts.slice(start, 50)))) for start in range(0, len(texts), 50)]
     network.fit(np.concatenate([windows for _, windows, _ in parts]), np.concatenate([codes[start + owner] for start, _, owner in parts]))
     return network
 

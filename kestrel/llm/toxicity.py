@@ -24,9 +24,8 @@ SIZES = (3, 4, 5)
 BUCKETS = 1 << 18
 DIMENSIONS = 8
 PASSAGE_WORDS = 12
-#: Labelled rows of each class that the model is fitted on, at most; each gives one excerpt of this many characters.
-SAMPLE_PER_CLASS = 3000
-EXCERPT = 6000
+#: Labelled rows of each class that the model is fitted on, at most, each with its whole text.
+SAMPLE_PER_CLASS = 2000
 
 
 def subwords(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -152,9 +151,7 @@ class SubwordModel:
 
 def train_toxicity(labelled: DataFrame, key: str, text: str, label: str, per_class: int = SAMPLE_PER_CLASS) -> SubwordModel | None:
     """Fit the model on a bounded sample of labelled texts (label 1: toxic); None when a class is missing."""
-    room = F.greatest(F.length(text) - EXCERPT, F.lit(0)) + 1
-    excerpt = F.substring(F.col(text), F.pmod(F.xxhash64(F.col(key), F.lit(1)), room).cast("int") + 1, F.lit(EXCERPT))
-    rows = labelled.filter(F.length(text) > 0).select(F.col(key).alias("key"), F.col(label).cast("int").alias("label"), excerpt.alias("text"))
+    rows = labelled.filter(F.length(text) > 0).select(F.col(key).alias("key"), F.col(label).cast("int").alias("label"), F.col(text).cast("string").alias("text"))
     sample = labelled_sample(rows.filter("label in (0, 1)"), "label", "key", per_class)
     if sample["label"].nunique() < 2:
         return None
