@@ -143,7 +143,11 @@ def minimum_norm(a: np.ndarray, b: np.ndarray, tol: float = 1e-13) -> np.ndarray
     long dependent column would pass for a direction of its own and get a huge weight.
     """
     length = np.linalg.norm(a, axis=0)
-    length[length == 0] = 1.0
+    if not length.all():  # columns of zeros get no weight
+        w = np.zeros(len(length))
+        if length.any():
+            w[length > 0] = minimum_norm(a[:, length > 0], b, tol)
+        return w
     u, s, vt = np.linalg.svd(a / length, full_matrices=False)
     used = s > max(tol, np.finfo(float).eps * max(a.shape)) * s.max(initial=0.0)
     w = (vt[used].T @ ((u[:, used].T @ b) / s[used])) / length
