@@ -63,3 +63,11 @@ def season(month: str | Column) -> Column:
     """Meteorological season: Dec-Feb 1, Mar-May 2, Jun-Aug 3, Sep-Nov 4."""
     m = F.col(month) if isinstance(month, str) else month
     return (F.floor(F.pmod(m, F.lit(12)) / 3) + 1).cast("int")
+
+
+def whole_seconds(start: str, end: str) -> Column:
+    """Full seconds from one timestamp without zone to a later one."""
+    gap = F.col(end) - F.col(start)
+    part = {p: F.extract(F.lit(p), gap) for p in ("DAY", "HOUR", "MINUTE", "SECOND")}
+    part["DAY"] = part["DAY"].cast("long")
+    return (part["DAY"] * 86400 + part["HOUR"] * 3600 + part["MINUTE"] * 60 + F.floor(part["SECOND"])).cast("long")

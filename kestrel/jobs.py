@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.plans import bank_state, banking, biosignals, cards, forecasting, grid, market, multilabel, phases, wind
+from kestrel.session import checkpoint_dir
 from kestrel.sources.tables import Tables
 from kestrel.streaming import ingest
 
@@ -83,6 +84,11 @@ def median_bid_backtest(spark: SparkSession, root: str) -> DataFrame:
     return market.median_bid_backtest(t.power_readings, t.spot_prices, t.regulation_prices)
 
 
+def portfolio_settlement(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return market.portfolio_settlement(t.power_readings, t.spot_prices, t.regulation_prices)
+
+
 def error_adjusted_bids(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return market.error_adjusted_bids(t.power_readings, t.spot_prices, t.regulation_prices)
@@ -167,6 +173,11 @@ def open_accounts(spark: SparkSession, root: str) -> DataFrame:
     return banking.open_accounts(Tables(spark, root).bank_accounts, as_of=dt.date(2023, 1, 1))
 
 
+def account_statements(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return banking.account_statements(t.bank_accounts, t.bank_transfers, t.currency_rates)
+
+
 def loan_status(spark: SparkSession, root: str) -> DataFrame:
     return cards.loan_status(Tables(spark, root).loans)
 
@@ -247,6 +258,14 @@ def solver_phases(spark: SparkSession, root: str) -> DataFrame:
                                     biosignals.participant_roles(t.team_roster))
 
 
+def role_reactions(spark: SparkSession, root: str) -> DataFrame:
+    return biosignals.role_reactions(phase_features(spark, root), participant_roles(spark, root))
+
+
+def signal_timeline(spark: SparkSession, root: str) -> DataFrame:
+    return biosignals.signal_timeline(Tables(spark, root).sensor_samples)
+
+
 def phase_key_codes(spark: SparkSession, root: str) -> DataFrame:
     return biosignals.phase_key_codes(phase_features(spark, root))
 
@@ -487,3 +506,8 @@ def role_archetypes(spark: SparkSession, root: str) -> DataFrame:
 
 def multilabel_forest(spark: SparkSession, root: str) -> DataFrame:
     return multilabel.multilabel_forest(Tables(spark, root).grid_scenarios)
+
+
+def classifier_comparison(spark: SparkSession, root: str) -> DataFrame:
+    checkpoint_dir(spark)
+    return multilabel.classifier_comparison(multilabel.classifier_scores(Tables(spark, root).grid_scenarios).checkpoint())

@@ -17,7 +17,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.sources.files import write_table
@@ -107,6 +107,59 @@ def counterparties_approx(transfers: DataFrame, exact: bool = True, rsd: float =
                  F.count("account_to").cast("long").alias("counterparties")))
 
 
+# --------------------------------------------------------------------------- statements
+
+def conflicting_accounts(accounts: DataFrame) -> DataFrame:
+    """Account ids that still have several rows once exact repeats are removed, with the number of those rows."""
+    rows = accounts.distinct().groupBy("account_id").agg(F.count(F.lit(1)).alias("rows"))
+    return rows.filter(F.col("rows") > 1)
+
+
+def account_statements(accounts: DataFrame, transfers: DataFrame, rates: DataFrame) -> DataFrame:
+    """Opening balance, money received and sent, and closing balance of every account and month with a transfer.
+
+    ``standing`` is the balance after all transfers, so each month is worked back
+    from it. The receiver gets the amount at the stored rate over the rate of its
+    own currency, rounded per transfer. A side without a value (a null, an
+    unknown currency, a rate of 0) adds nothing and counts in ``unvalued``.
+    Accounts with conflicting rows are left out (:func:`conflicting_accounts`).
+
+    Sent money is summed per account and month before it meets the accounts, which
+    absorbs hot senders. The window runs over the months of one account.
+    """
+    known = (accounts.distinct().groupBy("account_id")
+             .agg(F.count(F.lit(1)).alias("_rows"), F.first("currency").alias("currency"), F.first("standing").alias("standing"))
+             .filter(F.col("_rows") == 1).drop("_rows"))
+    moved = unique_transfers(transfers).withColumn("month", F.trunc(F.to_date("transaction_timestamp"), "month"))
+    # The quotient keeps 13 decimals, so halves are told apart exactly for rates below 200 DKK.
+    dkk_rate = F.broadcast(rates.select("currency", F.nullif("rate", F.lit(0)).alias("rate")))
+    received = (moved.select(F.col("account_to").alias("account_id"), "month", (F.col("amount") * F.col("exchange_rate")).alias("dkk"))
+                .join(known.select("account_id", "currency"), "account_id").join(dkk_rate, "currency", "left")
+                .select("account_id", "month", _money(F.col("dkk") / F.col("rate"), precision=38).alias("value")))
+    sent = moved.select(F.col("account_from").alias("account_id"), "month", F.col("amount").alias("value"))
+
+    def monthly(side: DataFrame, name: str) -> DataFrame:
+        total = F.coalesce(F.sum("value"), F.lit(0)).cast("decimal(38,2)")
+        other = "sent" if name == "received" else "received"
+        return (side.groupBy("account_id", "month").agg(total.alias(name), F.count_if(F.col("value").isNull()).alias("unvalued"))
+                .withColumn(other, F.lit(0).cast("decimal(38,2)")))
+
+    months = (monthly(received, "received").unionByName(monthly(sent, "sent")).groupBy("account_id", "month")
+              .agg(*[F.sum(c).alias(c) for c in ("received", "sent", "unvalued")]).join(known, "account_id"))
+    later = Window.partitionBy("account_id").orderBy(F.desc("month")).rowsBetween(Window.unboundedPreceding, -1)
+    net = F.col("received") - F.col("sent")
+    closing = F.col("standing") - F.coalesce(F.sum(net).over(later), F.lit(0))
+    return (months.withColumn("closing", closing)
+            .select("account_id", "month", (F.col("closing") - net).cast("decimal(38,2)").alias("opening"),
+                    *[F.col(c).cast("decimal(38,2)").alias(c) for c in ("received", "sent", "closing")], F.col("unvalued").cast("long")))
+
+
+def account_statements_job(accounts: DataFrame, transfers: DataFrame, rates: DataFrame, statements_path: str, left_out_path: str) -> None:
+    """Write the monthly statements, and the accounts left out for conflicting rows."""
+    write_table(account_statements(accounts, transfers, rates), statements_path)
+    write_table(conflicting_accounts(accounts), left_out_path)
+
+
 # --------------------------------------------------------------------------- integrity
 
 ACCOUNT_LENGTH_RULES = [("id_length", "account_id", 8), ("name_length", "account_name", 24),

@@ -217,3 +217,26 @@ WITH owner AS (SELECT account_id, min(customer_cpr) AS customer_cpr FROM bank_ac
 SELECT u.customer_cpr, count(c.account_id) AS cards FROM bank_customers u LEFT JOIN owner o USING (customer_cpr)
 LEFT JOIN (SELECT DISTINCT * FROM cards) c ON c.account_id = o.account_id GROUP BY 1
 """
+
+#: monthly statements, worked back from the current balance; received cents are rounded in whole numbers
+ACCOUNT_STATEMENTS_SQL = f"""
+WITH a AS (SELECT account_id, any_value(currency) AS currency, any_value(standing) AS standing
+           FROM (SELECT DISTINCT * FROM bank_accounts) GROUP BY account_id HAVING count(*) = 1),
+t AS (SELECT *, CAST(date_trunc('month', transaction_timestamp) AS DATE) AS month FROM ({_UNIQUE_TRANSFERS})),
+v AS (
+  SELECT a.account_id, t.month, CAST(t.amount * 100 AS HUGEINT) * CAST(t.exchange_rate * 100 AS HUGEINT) * 1000000 AS top,
+         CAST(nullif(r.rate, 0) * 100000000 AS HUGEINT) AS bottom
+  FROM t JOIN a ON t.account_to = a.account_id LEFT JOIN currency_rates r ON r.currency = a.currency),
+s AS (
+  SELECT account_id, month, sign(top) * ((2 * abs(top) + bottom) // (2 * bottom)) AS received, 0 AS sent,
+         top IS NULL OR bottom IS NULL AS unvalued FROM v
+  UNION ALL
+  SELECT a.account_id, t.month, 0, CAST(t.amount * 100 AS HUGEINT), t.amount IS NULL FROM t JOIN a ON t.account_from = a.account_id),
+m AS (SELECT account_id, month, coalesce(sum(received), 0) AS received, coalesce(sum(sent), 0) AS sent,
+             count(*) FILTER (WHERE unvalued) AS unvalued FROM s GROUP BY ALL),
+c AS (SELECT m.*, CAST(a.standing * 100 AS HUGEINT)
+             - coalesce(sum(received - sent) OVER (PARTITION BY m.account_id ORDER BY month DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS closing
+      FROM m JOIN a ON a.account_id = m.account_id)
+SELECT account_id, month, (closing - received + sent) / 100 AS opening, received / 100 AS received, sent / 100 AS sent,
+       closing / 100 AS closing, unvalued FROM c
+"""

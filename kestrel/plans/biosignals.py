@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kestrel.functions.timefn import whole_seconds
 from kestrel.operators.series import histogram
 from kestrel.sources.files import read_csv_tree, tree_files, write_table
 from kestrel.sources.tables import EMOTIONS
@@ -182,6 +183,37 @@ def emotion_histogram(features: DataFrame, bins: int = 10) -> DataFrame:
     return histogram(long, "x", ["emotion"], bins=bins)
 
 
+def role_reactions(features: DataFrame, roles: DataFrame) -> DataFrame:
+    """How solvers and instructors change within a round: mean and deviation of each measure's change since phase 1.
+
+    The phases of a round are set side by side by one aggregate instead of joining the table with itself.
+    """
+    measures = ["hr_mean", "eda_mean", "temp_mean", "bvp_mean", *EMOTIONS]
+    known = roles.filter(F.col("role").isNotNull()).select("session", "participant", "role")
+    values = F.struct(*[F.col(m).cast("double").alias(m) for m in measures])
+    rounds = (features.join(known, ["session", "participant"]).groupBy("role", "session", "participant", "round")
+              .agg(*[F.first(F.when(F.col("phase") == p, values), ignorenulls=True).alias(f"p{p}") for p in (1, 2, 3)]))
+    changes = F.array(*[F.struct(F.lit(p).alias("phase"), F.lit(m).alias("measure"), (F.col(f"p{p}.{m}") - F.col(f"p1.{m}")).alias("change"))
+                        for p in (2, 3) for m in measures])
+    return (rounds.select("role", F.inline(changes)).filter(F.col("change").isNotNull()).groupBy("role", "phase", "measure")
+            .agg(F.count(F.lit(1)).alias("changes"), F.avg("change").alias("mean_change"), F.stddev_samp("change").alias("sd_change")))
+
+
+def signal_timeline(samples: DataFrame) -> DataFrame:
+    """The four signals of each phase on one clock: their means in every whole second since the phase's first sample.
+
+    Signals are matched by time, so a late, short or absent file moves nothing in the others. Paths are
+    taken apart once per file, and samples meet the table of files by their path.
+    """
+    files = (samples.groupBy("file_path").agg(F.min("time").alias("first_time")).withColumns(path_keys())
+             .filter(F.col("signal").isin(SIGNALS)))
+    starts = files.groupBy(*KEYS).agg(F.min("first_time").alias("start"))
+    clock = files.join(starts, KEYS).select("file_path", *KEYS, "signal", "start")
+    timed = unique_samples(samples).join(clock, "file_path").withColumn("second", whole_seconds("start", "time"))
+    means = [F.avg(F.when(F.col("signal") == s, F.col("value"))).alias(s.lower()) for s in ("HR", "EDA", "TEMP", "BVP")]
+    return timed.groupBy(*KEYS, "second").agg(*means)
+
+
 # --------------------------------------------------------------------------- trimming and alignment
 
 def length_scale(samples: DataFrame) -> float:

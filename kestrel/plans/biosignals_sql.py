@@ -150,3 +150,27 @@ SELECT regexp_extract(file_path, '{_RX}', 1) AS session, regexp_extract(file_pat
        list(value ORDER BY step) AS values
 FROM ({ALIGN_RECORDINGS_SQL}) GROUP BY file_path
 """
+
+#: change of each measure since the first phase of its round, per role
+ROLE_REACTIONS_SQL = f"""
+WITH v AS (
+  UNPIVOT (SELECT session, participant, round, phase, {", ".join(f"CAST({m} AS DOUBLE) AS {m}" for m in ["hr_mean", "eda_mean", "temp_mean", "bvp_mean", *_EMOTIONS])}
+           FROM ({PHASE_FEATURES_SQL}))
+  ON hr_mean, eda_mean, temp_mean, bvp_mean, {", ".join(_EMOTIONS)} INTO NAME measure VALUE x)
+SELECT role, b.phase, b.measure, count(*) AS changes, avg(b.x - a.x) AS mean_change, stddev_samp(b.x - a.x) AS sd_change
+FROM v b JOIN v a USING (session, participant, round, measure) JOIN ({PARTICIPANT_ROLES_SQL}) r USING (session, participant)
+WHERE a.phase = 1 AND b.phase IN (2, 3) AND role IS NOT NULL GROUP BY ALL
+"""
+
+#: means of the four signals in every second of a phase
+SIGNAL_TIMELINE_SQL = f"""
+WITH s AS (
+  SELECT {_keys()}, value, time FROM ({_UNIQUE}) WHERE regexp_matches(file_path, '{_RX}')),
+t AS (
+  SELECT *, epoch_us(time) - min(epoch_us(time)) OVER (PARTITION BY session, participant, round, phase) AS since
+  FROM s WHERE signal IN ('BVP', 'EDA', 'HR', 'TEMP'))
+SELECT session, participant, round, phase, since // 1000000 AS second,
+       avg(value) FILTER (WHERE signal = 'HR') AS hr, avg(value) FILTER (WHERE signal = 'EDA') AS eda,
+       avg(value) FILTER (WHERE signal = 'TEMP') AS temp, avg(value) FILTER (WHERE signal = 'BVP') AS bvp
+FROM t GROUP BY ALL
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.market import clip01, exact_sum, optimal_bid, settle
+from kestrel.functions.timefn import utc_date
 from kestrel.plans.forecasting import model_forecasts
 from kestrel.plans.wind import FEATURES, hourly_power, missing_power_hours, price_table, trailing_power_quantiles, wind_features
 from kestrel.sources.files import write_table
@@ -88,6 +89,21 @@ def median_bid_backtest(readings: DataFrame, spot: DataFrame, regulation: DataFr
                            perfect_foresight_bids(readings, spot, regulation))
 
 
+def portfolio_settlement(readings: DataFrame, spot: DataFrame, regulation: DataFrame) -> DataFrame:
+    """Monthly revenue per price area: all sites settled as one portfolio, and each site alone.
+
+    In a portfolio one site's surplus covers another's shortfall of the same hour, so
+    only the difference of the sums is settled at balancing prices. Bids are those of the trailing median.
+    """
+    rows = _median_rows(readings, spot, regulation)
+    bid = optimal_bid(clip01("q50"), *_PRICES)["bid"]
+    sites = rows.select("price_area", "hour_utc", "actual", *_PRICES, bid.alias("bid")).withColumn("revenue", settle("bid", "actual", *_PRICES)["revenue"])
+    pools = sites.groupBy("price_area", "hour_utc", *_PRICES).agg(*[F.sum(c).alias(c) for c in ("bid", "actual", "revenue")])
+    return (pools.groupBy("price_area", F.trunc(utc_date("hour_utc"), "month").alias("month"))
+            .agg(F.count(F.lit(1)).alias("hours"), F.sum("revenue").alias("site_revenue"),
+                 F.sum(settle("bid", "actual", *_PRICES)["revenue"]).alias("pooled_revenue")))
+
+
 def error_adjusted_bids(readings: DataFrame, spot: DataFrame, regulation: DataFrame) -> DataFrame:
     """Bid model whose right-hand side is ``2*actual - forecast``; infeasible hours give nulls."""
     rows = _median_rows(readings, spot, regulation)

@@ -236,3 +236,14 @@ FEATURE_CORRELATION_SQL = "WITH f AS ({feats})\n".format(feats=WIND_FEATURES_SQL
             THEN corr({a}, {b}) END AS r
 FROM f GROUP BY site_id"""
     for i, a in enumerate(_CORR_COLS) for b in _CORR_COLS[i + 1:])
+
+#: monthly revenue of all sites of an area as one portfolio, and of each site alone
+PORTFOLIO_SETTLEMENT_SQL = f"""
+WITH s AS ({MEDIAN_BID_SETTLEMENT_SQL}),
+h AS (
+  SELECT p.price_area, s.hour_utc, sum(s.bid) AS bid, sum(p.actual) AS actual, sum(s.revenue) AS revenue
+  FROM s JOIN ({HOURLY_POWER_SQL}) p USING (site_id, hour_utc) GROUP BY ALL)
+SELECT price_area, CAST(date_trunc('month', hour_utc) AS DATE) AS month, count(*) AS hours, sum(revenue) AS site_revenue,
+       sum(bid * spot_price + least(actual - bid, 0) * up_price + greatest(actual - bid, 0) * down_price) AS pooled_revenue
+FROM h JOIN ({PRICE_TABLE_SQL}) USING (price_area, hour_utc) GROUP BY ALL
+"""

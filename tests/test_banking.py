@@ -29,6 +29,7 @@ SQL_CASES = {
     "delete_set_null": S.DELETE_SET_NULL_SQL,
     "accrue_interest": S.ACCRUE_INTEREST_SQL,
     "guarded_balance_update": S.GUARDED_BALANCE_UPDATE_SQL,
+    "account_statements": S.ACCOUNT_STATEMENTS_SQL,
     "insert_accounts": S.INSERT_ACCOUNTS_SQL,
 }
 
@@ -119,3 +120,23 @@ def test_counterparty_sketch_option_runs(spark, small):
     from kestrel.sources.tables import read_table
     out = banking.counterparties_approx(read_table(spark, small, "bank_transfers"), exact=False).collect()
     assert out and all(r.counterparties >= 1 for r in out)
+
+
+def test_statements_work_back_from_the_balance(spark):
+    def account(number, currency, standing):
+        return (number, None, currency, standing and Decimal(standing), dt.date(2020, 1, 1), None, None)
+
+    def transfer(number, sender, receiver, month, amount, rate="1.00"):
+        return (number, sender, receiver, dt.datetime(2022, month, 3), dt.datetime(2022, month, 4), amount and Decimal(amount), rate and Decimal(rate))
+
+    accounts = spark.createDataFrame([account("A", "DKK", "100.00"), account("A", "DKK", "100.00"), account("B", "EUR", "10.00"), account("C", "ZZZ", None),
+                                      account("D", "DKK", "1.00"), account("D", "DKK", "2.00")], SCHEMAS["bank_accounts"])
+    rows = [transfer("1", "A", "B", 1, "1.00", "0.20"),  # 0.20 / 8 = 0.025, rounded to 0.03
+            transfer("2", "B", "A", 3, "5.00", "8.00"), transfer("3", "A", "A", 3, "7.00"), transfer("4", "A", "C", 3, "2.00"),
+            transfer("5", None, "A", 3, "9.00", None), transfer("6", "D", "X", 3, "1.00")]
+    transfers = spark.createDataFrame(rows + rows[:2], SCHEMAS["bank_transfers"])
+    rates = spark.createDataFrame([("DKK", Decimal(1), Decimal(1)), ("EUR", Decimal(1), Decimal(8))], SCHEMAS["currency_rates"])
+    found = {(r.account_id, r.month.month): tuple(None if v is None else float(v) for v in r[2:]) for r in banking.account_statements(accounts, transfers, rates).collect()}
+    assert found == {("A", 1): (63.0, 0.0, 1.0, 62.0, 0), ("A", 3): (62.0, 47.0, 9.0, 100.0, 1), ("B", 1): (14.97, 0.03, 0.0, 15.0, 0),
+                     ("B", 3): (15.0, 0.0, 5.0, 10.0, 0), ("C", 3): (None, 0.0, 0.0, None, 1)}
+    assert [tuple(r) for r in banking.conflicting_accounts(accounts).collect()] == [("D", 2)]

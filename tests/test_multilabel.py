@@ -60,3 +60,26 @@ def test_clustered_forests_forecast_every_test_hour(spark, small):
     assert found["trees"].isin([10, 20, 40]).all() and found["depth"].isin([3, 5, 8, 10]).all()
     # Better than always forecasting the mean output.
     assert ((found.prediction - found.actual) ** 2).mean() < found.actual.var()
+
+
+def test_comparison_equals_pairwise_counts(spark):
+    """The area under the curve is the share of (on, off) pairs that the score puts in order, ties counting half."""
+    rng, rows = np.random.default_rng(4), []
+    for label in ("gen_05", "line_01", "line_02"):
+        y = np.ones(60, int) if label == "line_02" else rng.integers(0, 2, 60)
+        for model in ("forest", "linear_svm", "logistic"):
+            score = np.zeros(60) if model == "forest" else np.round(y + rng.normal(size=60), 1)
+            rows += [(model, i, 0, label, int(a), float(b), int(b > 0.5)) for i, (a, b) in enumerate(zip(y, score))]
+    scores = spark.createDataFrame(rows, "model string, scenario_id long, step int, label string, y int, score double, y_pred int")
+    found = {(r.label, r.model): r for r in multilabel.classifier_comparison(scores).collect()}
+    plain = {}
+    for key, part in scores.toPandas().groupby(["label", "model"]):
+        on, off = part.score[part.y == 1].to_numpy()[:, None], part.score[part.y == 0].to_numpy()
+        auc = float(((on > off) + 0.5 * (on == off)).mean()) if len(off) else -1.0
+        f1 = 2 * (part.y & part.y_pred).sum() / (part.y.sum() + part.y_pred.sum())
+        plain[key] = (auc, f1)
+        assert found[key].support == part.y.sum() and math.isclose(found[key].f1, f1)
+        assert found[key].auc is None if auc < 0 else math.isclose(found[key].auc, auc)
+    for label in {k[0] for k in plain}:
+        best = min((k for k in plain if k[0] == label), key=lambda k: (-plain[k][0], -plain[k][1], k[1]))
+        assert [k for k, r in found.items() if k[0] == label and r.best] == [best]

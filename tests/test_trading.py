@@ -8,8 +8,11 @@ import pandas as pd
 from kestrel import jobs
 from kestrel.models import linear as L
 from kestrel.plans import forecasting, market
+from kestrel.plans.wind_sql import PORTFOLIO_SETTLEMENT_SQL
 from kestrel.sources.tables import Tables
 
+from compare import assert_same
+
 
 def test_trading_rows_are_matched_by_hour(spark, small):
     found = jobs.trading_dataset(spark, small).toPandas().set_index(["site_id", "hour_utc"]).sort_index()
@@ -68,3 +71,12 @@ def test_dependent_features_get_the_smallest_weights():
         centred = x - x.mean(axis=0)
         np.testing.assert_allclose(w, np.linalg.pinv(centred, rcond=1e-12) @ (y - y.mean()), atol=1e-8)
         assert abs(w[0] - w[1]) < 1e-8
+
+
+def test_pooled_sites_cover_each_other(spark, small, odd):
+    for root in (small, odd):
+        assert_same(jobs.portfolio_settlement(spark, root), root, PORTFOLIO_SETTLEMENT_SQL)
+    t = Tables(spark, small)
+    site = t.power_readings.agg({"site_id": "min"}).first()[0]
+    alone = market.portfolio_settlement(t.power_readings.filter(f"site_id = {site}"), t.spot_prices, t.regulation_prices).collect()
+    assert alone and all(np.isclose(r.site_revenue, r.pooled_revenue) for r in alone)
