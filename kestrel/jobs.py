@@ -8,12 +8,15 @@ functions in ``kestrel.plans``.
 from __future__ import annotations
 
 import datetime as dt
+import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.plans import bank_state, banking, biosignals, cards, forecasting, grid, market, multilabel, phases, wind
 from kestrel.session import checkpoint_dir
+from kestrel.sources.files import write_table
 from kestrel.sources.tables import Tables
 from kestrel.streaming import ingest
 
@@ -509,5 +512,6 @@ def multilabel_forest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def classifier_comparison(spark: SparkSession, root: str) -> DataFrame:
-    checkpoint_dir(spark)
-    return multilabel.classifier_comparison(multilabel.classifier_scores(Tables(spark, root).grid_scenarios).checkpoint())
+    scores = os.path.join(checkpoint_dir(spark), f"classifier-scores-{uuid.uuid4().hex}")
+    write_table(multilabel.classifier_scores(Tables(spark, root).grid_scenarios), scores)
+    return multilabel.classifier_comparison(spark.read.parquet(scores))

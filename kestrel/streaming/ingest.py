@@ -6,11 +6,11 @@ each batch covered, so a restarted query replays an unfinished batch with the
 same rows and the same batch id.
 
 * Power: each batch keeps, per site and hour, the reading with the lowest
-  ``file_row`` and merges it into the hourly table. The merge (lowest
-  ``file_row`` wins) is idempotent and order-free, so a replayed batch or any
-  arrival order gives the same table. Only the site partitions a batch touches
-  are rewritten (dynamic partition overwrite), after the merged rows are
-  checkpointed, so a partition is never overwritten while it is being read.
+  ``file_row`` and writes it as one partition named by its batch id. A batch
+  touches no other partition, so a stop at any point leaves all earlier batches
+  whole, and the replay writes its own again. The hourly table is the merge of
+  all partitions (:func:`hourly_power_table`); as the lowest ``file_row`` wins,
+  any arrival order gives the same table.
 * Transfers: repeats are dropped by ``transaction_id`` in the state store
   (no watermark, so no late row is ever dropped). Each batch writes its daily
   per-sender totals as one partition named by its batch id; a replay
@@ -36,6 +36,7 @@ from kestrel.sources.tables import SCHEMAS
 
 POWER_KEYS = ["site_id", "hour_utc"]
 POWER_COLUMNS = ["site_id", "hour_utc", "price_area", "station_id", "actual"]
+POWER_BATCHES = "site_id long, hour_utc timestamp, file_row long, price_area string, station_id long, actual double, batch_id long"
 
 
 def _file_stream(spark: SparkSession, source_dir: str, table: str, glob: str | None,
@@ -46,51 +47,44 @@ def _file_stream(spark: SparkSession, source_dir: str, table: str, glob: str | N
     return reader.parquet(source_dir)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 # --------------------------------------------------------------------------- power
 
-def start_power_ingest(spark: SparkSession, source_dir: str, table_path: str, checkpoint_path: str,
+def start_power_ingest(spark: SparkSession, source_dir: str, batches_path: str, checkpoint_path: str,
                        glob: str | None = None, max_files: int | None = None,
                        available_now: bool = True) -> StreamingQuery:
-    """Start the stream that keeps the hourly power table at ``table_path`` current."""
-    checkpoint_dir(spark)
+    """Start the stream that adds each batch's first reading per site and hour under ``batches_path``."""
     stream = (_file_stream(spark, source_dir, "power_readings", glob, max_files)
               .withColumn("hour_utc", utc_from_date_time("reading_date", "reading_time"))
               .filter(F.col("hour_utc").isNotNull() & in_period("hour_utc"))
               .select(*POWER_KEYS, "file_row", "price_area", "station_id", "actual"))
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        best = dedup_first(batch, POWER_KEYS, "file_row")
-        if _exists(spark, table_path):
-            touched = best.select("site_id").distinct()
-            current = spark.read.parquet(table_path).join(touched, "site_id", "left_semi")
-            best = dedup_first(current.unionByName(best), POWER_KEYS, "file_row")
-        merged = best.checkpoint(eager=True)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("site_id").parquet(table_path))
-
-    writer = stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint_path)
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        (dedup_first(batch, POWER_KEYS, "file_row").withColumn("batch_id", F.lit(batch_id))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(batches_path))
+
+    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def hourly_power_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The ingested hourly table, in the columns of the hourly power series."""
-    return spark.read.parquet(table_path).select(*POWER_COLUMNS)
+def hourly_power_table(spark: SparkSession, batches_path: str) -> DataFrame:
+    """The reading with the lowest ``file_row`` of all batches, per site and hour."""
+    batches = spark.read.schema(POWER_BATCHES).parquet(batches_path)
+    return dedup_first(batches, POWER_KEYS, "file_row").select(*POWER_COLUMNS)
+
+
+def compact_hourly_power(spark: SparkSession, batches_path: str, snapshot_path: str) -> None:
+    """Write the hourly table as it stands to a new location, for readers that shouldn't merge batches."""
+    hourly_power_table(spark, batches_path).write.mode("overwrite").parquet(snapshot_path)
 
 
 def power_stream_ingest(spark: SparkSession, source_dir: str, work_dir: str | None = None,
                         glob: str = "power_readings.parquet") -> DataFrame:
     """Ingest the power export under ``source_dir`` as a stream to completion and return the table."""
     work = work_dir or os.path.join(checkpoint_dir(spark), f"power-ingest-{uuid.uuid4().hex}")
-    q = start_power_ingest(spark, source_dir, os.path.join(work, "table"), os.path.join(work, "stream"), glob=glob)
+    q = start_power_ingest(spark, source_dir, os.path.join(work, "batches"), os.path.join(work, "stream"), glob=glob)
     q.awaitTermination()
-    return hourly_power_table(spark, os.path.join(work, "table"))
+    return hourly_power_table(spark, os.path.join(work, "batches"))
 
 
 # --------------------------------------------------------------------------- transfers

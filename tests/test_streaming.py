@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import tempfile
 
@@ -46,6 +47,14 @@ def test_power_ingest_any_batching_and_restart(spark, odd):
     got = ingest.hourly_power_table(spark, table)
     want = wind.hourly_power(Tables(spark, odd).power_readings).drop("n_readings")
     assert sorted(got.collect()) == sorted(want.collect())
+    assert got.schema.simpleString() == want.schema.simpleString()
+    # A made-up crash in the last batch: its old files are gone, the new ones and the commit were never written.
+    last = max(os.listdir(os.path.join(ckpt, "commits")), key=lambda n: int(n) if n.isdigit() else -1)
+    for path in glob.glob(os.path.join(table, f"batch_id={last}", "*.parquet")) + [os.path.join(ckpt, "commits", n) for n in (last, f".{last}.crc")]:
+        os.remove(path)
+    assert ingest.hourly_power_table(spark, table).count() < want.count()
+    ingest.start_power_ingest(spark, source, table, ckpt, max_files=2).awaitTermination()
+    assert sorted(ingest.hourly_power_table(spark, table).collect()) == sorted(want.collect())
 
 
 def test_transfer_totals_any_batching_and_restart(spark, odd):
