@@ -32,6 +32,8 @@ ARC_FIELDS = {
         "offset", "filename", "length"),
 }
 FILE_BYTES = 64_000_000
+#: Bytes of a packed file that are unpacked at once.
+PIECE_BYTES = 8 << 10
 
 
 class ArcRecord(NamedTuple):
@@ -126,14 +128,27 @@ def warc_record(record: ArcRecord, key: int | None, responses: dict[str, dict])
     return b"WARC/1.1\r\n" + lines.encode() + b"\r\n" + block + b"\r\n\r\n"
 
 
+def unpacked(data: bytes) -> Iterator[bytes]:
+    """Yield each gzip member of a file unpacked, or what is not packed as it is.
+
+    A member is fed piece by piece: the decompressor copies what follows a member, and that would be the rest of the file.
+    """
+    view, at = memoryview(data), 0
+    while at < len(view):
+        if view[at:at + 2] != b"\x1f\x8b":
+            yield bytes(view[at:])
+            return
+        member, parts = zlib.decompressobj(31), []
+        while not member.eof and at < len(view):
+            piece = view[at:at + PIECE_BYTES]
+            parts.append(member.decompress(piece))
+            at += len(piece) - len(member.unused_data)
+        yield b"".join(parts)
+
+
 def parse_warc(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
     """Yield the header fields (names in lower case) and the block of every record of a plain or gzipped WARC file."""
-    while data:
-        if data[:2] == b"\x1f\x8b":
-            member = zlib.decompressobj(31)
-            plain, data = member.decompress(data) + member.flush(), member.unused_data
-        else:
-            plain, data = data, b""
+    for plain in unpacked(data):
         at = 0
         while at < len(plain):
             end = plain.index(b"\r\n\r\n", at)

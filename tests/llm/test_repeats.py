@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import zlib
 import re
 
 from pyspark.sql import functions as F
@@ -40,3 +42,14 @@ def test_every_length_is_searched_and_extreme_numbers_have_a_cosine(spark):
     rows = [(1, [1e200, 1e200]), (2, [1e-200, 0.0]), (3, [1.0, 1.0]), (4, [1.0, 0.0, 0.0]), (5, [1.0, 1.0, 0.0])]
     found = ann.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.lit(True), k=1).collect()
     assert {r.query_id: (r.vec_id, round(r.score, 9)) for r in found} == {1: (3, 1.0), 2: (1, 0.707106781), 3: (1, 1.0), 4: (5, 0.707106781), 5: (4, 0.707106781)}
+
+
+def test_packed_members_are_told_apart():
+    """Members of every length around the piece size, an empty one, and plain bytes at the end."""
+    def pack(part):
+        packer = zlib.compressobj(4, zlib.DEFLATED, 31)
+        return packer.compress(part) + packer.flush()
+
+    parts = [b"x", b"", b"y" * 10**6] + [os.urandom(archives.PIECE_BYTES + n) for n in range(-60, 20)]
+    assert list(archives.unpacked(b"".join(map(pack, parts)) + b"plain")) == [*parts, b"plain"]
+    assert list(archives.unpacked(b"")) == []
