@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import os
-import zlib
 import re
+import zlib
 
 from pyspark.sql import functions as F
 
