@@ -41,7 +41,12 @@ POWER_BATCHES = "site_id long, hour_utc timestamp, file_row long, price_area str
 
 def _file_stream(spark: SparkSession, source_dir: str, table: str, glob: str | None,
                  max_files: int | None) -> DataFrame:
-    reader = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", glob or "*.parquet")
+    """Read the folder's files; ``glob`` picks files, or folders whose files are all read, by their name in it."""
+    reader = spark.readStream.schema(SCHEMAS[table])
+    if glob:
+        source_dir = f"{source_dir.rstrip('/')}/{{{glob}}}"  # braces make it a pattern; Spark takes a plain path for a folder
+    else:
+        reader = reader.option("pathGlobFilter", "*.parquet")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(source_dir)

@@ -83,3 +83,17 @@ def test_registered_stream_jobs_read_whole_tables(spark, small):
     want = wind.hourly_power(Tables(spark, small).power_readings).drop("n_readings")
     assert sorted(got.collect()) == sorted(want.collect())
     assert jobs.transfer_stream_totals(spark, small).count() > 0
+
+
+def _table_in_parts(source: str, name: str) -> str:
+    """A root folder where the table is itself a folder of part files."""
+    root = tempfile.mkdtemp(prefix="parts-")
+    os.makedirs(os.path.join(root, f"{name}.parquet"))
+    _split_files(os.path.join(source, f"{name}.parquet"), os.path.join(root, f"{name}.parquet"), 3)
+    return root
+
+
+def test_power_ingest_reads_a_table_in_parts(spark, odd):
+    got = ingest.power_stream_ingest(spark, _table_in_parts(odd, "power_readings"))
+    want = wind.hourly_power(Tables(spark, odd).power_readings).drop("n_readings")
+    assert sorted(got.collect()) == sorted(want.collect())
