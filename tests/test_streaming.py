@@ -97,3 +97,9 @@ def test_power_ingest_reads_a_table_in_parts(spark, odd):
     got = ingest.power_stream_ingest(spark, _table_in_parts(odd, "power_readings"))
     want = wind.hourly_power(Tables(spark, odd).power_readings).drop("n_readings")
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_transfer_totals_read_a_table_in_parts(spark, odd):
+    got = ingest.transfer_stream_totals(spark, _table_in_parts(odd, "bank_transfers"))
+    assert sorted(got.collect(), key=str) == sorted(ingest.transfer_stream_totals(spark, odd).collect(), key=str)
+    assert got.count() > 0
