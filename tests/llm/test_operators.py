@@ -274,3 +274,33 @@ def test_archives_round_trip_both_versions(spark):
     assert archives.warc_date("20240102") == "2024-01-02T00:00:00Z"
     with pytest.raises(ValueError):
         list(archives.parse_arc(b"http://a 192.0.2.1 2024 text/html 99\nshort"))
+
+
+def test_bitmaps_rule_out_unlike_sets_and_never_similar_ones():
+    rng = np.random.default_rng(3)
+    for size in (1, 3, 40, 500, 3000):
+        a = np.unique(rng.integers(0, 1 << 63, size, dtype=np.uint64))
+        b = np.unique(np.concatenate([a[:len(a) - len(a) // 8], rng.integers(0, 1 << 63, len(a) // 8, dtype=np.uint64)]))
+        c = np.unique(np.concatenate([a[:len(a) // 4], rng.integers(0, 1 << 63, size, dtype=np.uint64)]))  # quotes a quarter
+        longer = np.unique(np.concatenate([a, rng.integers(0, 1 << 63, len(a) // 4, dtype=np.uint64)]))
+        maps = [(len(x), jaccard.set_bitmap(x)) for x in (a, b, c, longer)]
+        assert jaccard.may_be_similar(*maps[0], *maps[1], 75) and jaccard.may_be_similar(*maps[3], *maps[0], 75)
+        assert size < 40 or not jaccard.may_be_similar(*maps[0], *maps[2], 75)
+
+
+def test_texts_that_share_a_passage_only_are_not_clustered(spark, monkeypatch):
+    clustered = []
+    components = jaccard.connected_components
+    monkeypatch.setattr(jaccard, "connected_components", lambda edges: clustered.append(edges.count()) or components(edges))
+    words = [f"w{i}" for i in range(20)]
+    rows = [(i, " ".join([*words, *(f"t{i}x{j}" for j in range(60))])) for i in range(12)] + [(99, " ".join([*words, *(f"t3x{j}" for j in range(60))]))]
+    found = jaccard.similar_documents(spark.createDataFrame([*rows, (100, rows[5][1] + " more")], "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in found.collect()} == {i: i for i in range(12)} | {99: 3, 100: 5}
+    assert clustered[0] == 1
+
+
+def test_only_keys_are_shuffled_to_draw_labelled_texts(spark):
+    docs = spark.createDataFrame([(1, "one"), (1, "again"), (2, ""), (3, None), (4, "four")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (1, 1), (2, 1), (3, 0), (4, 0), (5, 1), (4, None)], "doc_id long, toxic int")
+    drawn = toxicity.sampled_labels(docs, labels, "doc_id", "text", "toxic")
+    assert sorted(map(tuple, drawn.collect())) == [(1, 1), (1, 1), (4, 0)] and drawn.schema == labels.schema
