@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from kestrel import jobs
 from kestrel.models import linear as L
@@ -160,3 +161,14 @@ def test_constant_features_get_no_weight():
             r = L.stack([z[:70], z[70:130], z[130:]])
             b, w = L.ols(r)
             assert w[1] == 0 and np.allclose([b, w[0], w[2]], [3, 2, -1])
+
+
+def test_wide_factors_are_held_one_at_a_time(spark):
+    rows = [(site, i, float(i % 7), float(i % 5)) for site in range(6) for i in range(40)]
+    df = spark.createDataFrame(rows, "site_id long, position long, x double, y double")
+    plain = {r.site_id: r for r in L.r_factors(df, ["site_id"], ["x"], "y").collect()}
+    dealt = L.r_factors(df, ["site_id"], ["x"], "y", share=F.floor(F.col("position") / 15)).collect()
+    assert len(dealt) == 6
+    for r in dealt:
+        a, b = (L.gram(L.as_matrix(x.r, 3)) for x in (r, plain[r.site_id]))
+        assert r.n == 40 and np.allclose(a, b)
