@@ -183,9 +183,17 @@ def score_toxicity(docs: DataFrame, model: SubwordModel | None, key: str = "doc_
     return scored.select(F.col("key").alias(key), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
+def sampled_labels(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str, per_class: int = SAMPLE_PER_CLASS) -> DataFrame:
+    """About ``per_class`` labels of each class whose documents have a text, so that only keys are shuffled to find them."""
+    filled = docs.filter(F.length(text) > 0).select(key)
+    usable = labels.filter(F.col(label).isin(0, 1)).select(key, label)
+    drawn = labelled_sample(usable.join(filled, key, "left_semi"), label, key, per_class)
+    return docs.sparkSession.createDataFrame([(int(k), int(v)) for k, v in zip(drawn[key], drawn[label])], usable.schema)
+
+
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score all documents with a model trained on the labelled rows that are not held out."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic").filter(~held_out("doc_id", 5))
-    model = train_toxicity(docs.join(labels, "doc_id"), "doc_id", "text", "toxic")
+    model = train_toxicity(docs.join(F.broadcast(sampled_labels(docs, labels, "doc_id", "text", "toxic")), "doc_id"), "doc_id", "text", "toxic")
     return score_toxicity(docs, model).select("doc_id", held_out("doc_id", 5).alias("held_out"), "score", "predicted")
