@@ -172,3 +172,15 @@ def test_wide_factors_are_held_one_at_a_time(spark):
     for r in dealt:
         a, b = (L.gram(L.as_matrix(x.r, 3)) for x in (r, plain[r.site_id]))
         assert r.n == 40 and np.allclose(a, b)
+
+
+def test_lasso_is_exact_for_nearly_dependent_features():
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(400, 1)) + 1e-3 * rng.normal(size=(400, 4))
+    y = x @ [1.0, -2.0, 3.0, 0.0] + 0.1 * rng.normal(size=400)
+    g, b = x.T @ x / 400, x.T @ y / 400
+    r = np.linalg.qr(np.column_stack([np.ones(400), x, y]), mode="r")
+    for alpha in (1e-6, 1e-3, 0.1):
+        _, w = L.lasso(r, 400, alpha, intercept=False, max_iter=10)
+        slope = b - g @ w
+        assert np.allclose(slope[w != 0], alpha * np.sign(w[w != 0]), atol=1e-10) and (np.abs(slope) <= alpha + 1e-10).all()
