@@ -22,6 +22,21 @@ def test_ica_recovers_sources(spark):
     assert np.all(corr.max(axis=1) > 0.98) and set(corr.argmax(axis=1)) == {0, 1}
 
 
+def test_ica_of_a_small_table_takes_few_jobs(spark):
+    rng = np.random.default_rng(8)
+    x = rng.uniform(-1, 1, size=(500, 2)) @ np.array([[1.0, 0.4, 0.2], [0.3, 1.0, -0.5]])
+    df = spark.createDataFrame([tuple(map(float, r)) for r in x], "a double, b double, c double")
+    by_jobs = D.fast_ica(df, ["a", "b", "c"], 2, max_iter=30, tol=0.0, local_values=0)
+    spark.sparkContext.setJobGroup("small-ica", "all steps in one task")
+    try:
+        model = D.fast_ica(df, ["a", "b", "c"], 2, max_iter=30, tol=0.0)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("small-ica")) < 15
+    assert model["iterations"] == by_jobs["iterations"] == 30
+    assert np.allclose(model["unmixing"], by_jobs["unmixing"], atol=1e-9)
+
+
 def test_nmf_reconstructs_nonnegative_rank_two(spark):
     rng = np.random.default_rng(4)
     w = rng.uniform(0, 1, size=(300, 2))
