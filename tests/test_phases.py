@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 
 from kestrel import jobs
+from kestrel.plans import phases
 from kestrel.plans.phases import PHASE_FEATURES
 from kestrel.sources.tables import LOAD_COLUMNS
 
@@ -104,3 +105,9 @@ def test_model_comparison_linear_errors_match_numpy(spark, odd):
     assert set(got) == {"ols", "ridge", "lasso", "svr", "forest", "boosting"}
     for m in ("ols", "ridge"):
         assert abs(got[m] - np.mean(errs[m])) <= 1e-6 * max(1.0, abs(got[m]))
+
+
+def test_trees_grow_over_few_partitions(spark):
+    rows = spark.range(0, 1000, numPartitions=40)
+    assert phases._few_parts(rows, 1000).rdd.getNumPartitions() == 1
+    assert phases._few_parts(rows, 3 * phases.PART_ROWS).rdd.getNumPartitions() == 4
