@@ -184,3 +184,18 @@ def test_lasso_is_exact_for_nearly_dependent_features():
         _, w = L.lasso(r, 400, alpha, intercept=False, max_iter=10)
         slope = b - g @ w
         assert np.allclose(slope[w != 0], alpha * np.sign(w[w != 0]), atol=1e-10) and (np.abs(slope) <= alpha + 1e-10).all()
+
+
+def test_kernel_moments_of_large_blocks_take_little_memory():
+    import tracemalloc
+
+    rng = np.random.default_rng(3)
+    test, (a, b, y) = rng.random((1030, 2)), rng.random((3, 4096))
+    tracemalloc.start()
+    found = FC.kernel_moments(test, a, b, y, 0.4)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 8e6  # one whole matrix of weights takes 34 MB
+    for i in (0, 31, 32, 1029):
+        w = np.exp(-((test[i, 0] - a) ** 2 + (test[i, 1] - b) ** 2) / 0.4 ** 2 / 2)
+        np.testing.assert_allclose(found[i], [(w * v).sum() for v in (a * a, a * b, b * b, a * y, b * y)], rtol=1e-12)
