@@ -62,6 +62,21 @@ def test_clustered_forests_forecast_every_test_hour(spark, small):
     assert ((found.prediction - found.actual) ** 2).mean() < found.actual.var()
 
 
+def test_true_states_meet_the_scores_without_a_broadcast(spark, small, monkeypatch):
+    monkeypatch.setattr(multilabel, "MODELS", {k: multilabel.MODELS[k] for k in ("logistic", "linear_svm")})
+    grid = Tables(spark, small).grid_scenarios
+    found = multilabel.classifier_scores(grid)
+    joins = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Join [scenario_id" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+    keys = ["scenario_id", "step", "label"]
+    alone = multilabel.multilabel_logistic(grid).join(G.binarized_labels(grid), keys).toPandas().sort_values(keys, ignore_index=True)
+    both = found.toPandas()
+    assert len(both) == 2 * len(alone)
+    same = both[both.model == "logistic"].sort_values(keys, ignore_index=True)
+    pd.testing.assert_frame_equal(same[[*keys, "y", "y_pred"]], alone[[*keys, "y", "y_pred"]])
+    np.testing.assert_allclose(same["score"], alone["score"], atol=1e-6)
+
+
 def test_comparison_equals_pairwise_counts(spark):
     """The area under the curve is the share of (on, off) pairs that the score puts in order, ties counting half."""
     rng, rows = np.random.default_rng(4), []
