@@ -125,16 +125,20 @@ def account_statements(accounts: DataFrame, transfers: DataFrame, rates: DataFra
     Accounts with conflicting rows are left out (:func:`conflicting_accounts`).
 
     Sent money is summed per account and month before it meets the accounts, which
-    absorbs hot senders. The window runs over the months of one account.
+    absorbs hot senders. Transfers stream past a hash table of each task's accounts, so
+    hot receivers need no memory. The window runs over the months of one account.
     """
     known = (accounts.distinct().groupBy("account_id")
              .agg(F.count(F.lit(1)).alias("_rows"), F.first("currency").alias("currency"), F.first("standing").alias("standing"))
-             .filter(F.col("_rows") == 1).drop("_rows"))
+             .filter(F.col("_rows") == 1).drop("_rows").hint("shuffle_hash"))
     moved = unique_transfers(transfers).withColumn("month", F.trunc(F.to_date("transaction_timestamp"), "month"))
     # The quotient keeps 13 decimals, so halves are told apart exactly for rates below 200 DKK.
     dkk_rate = F.broadcast(rates.select("currency", F.nullif("rate", F.lit(0)).alias("rate")))
+    # A fixed number of tasks: joined by size, each would hold the months of very many accounts at once.
+    tasks = int(accounts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     received = (moved.select(F.col("account_to").alias("account_id"), "month", (F.col("amount") * F.col("exchange_rate")).alias("dkk"))
-                .join(known.select("account_id", "currency"), "account_id").join(dkk_rate, "currency", "left")
+                .repartition(tasks, "account_id")
+                .join(known.select("account_id", "currency").hint("shuffle_hash"), "account_id").join(dkk_rate, "currency", "left")
                 .select("account_id", "month", _money(F.col("dkk") / F.col("rate"), precision=38).alias("value")))
     sent = moved.select(F.col("account_from").alias("account_id"), "month", F.col("amount").alias("value"))
 

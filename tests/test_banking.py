@@ -140,3 +140,8 @@ def test_statements_work_back_from_the_balance(spark):
     assert found == {("A", 1): (63.0, 0.0, 1.0, 62.0, 0), ("A", 3): (62.0, 47.0, 9.0, 100.0, 1), ("B", 1): (14.97, 0.03, 0.0, 15.0, 0),
                      ("B", 3): (15.0, 0.0, 5.0, 10.0, 0), ("C", 3): (None, 0.0, 0.0, None, 1)}
     assert [tuple(r) for r in banking.conflicting_accounts(accounts).collect()] == [("D", 2)]
+
+
+def test_statements_sort_no_transfers_by_receiver(spark, small):
+    plan = jobs.account_statements(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan and "REPARTITION_BY_NUM" in plan
