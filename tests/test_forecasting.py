@@ -199,3 +199,7 @@ def test_kernel_moments_of_large_blocks_take_little_memory():
     for i in (0, 31, 32, 1029):
         w = np.exp(-((test[i, 0] - a) ** 2 + (test[i, 1] - b) ** 2) / 0.4 ** 2 / 2)
         np.testing.assert_allclose(found[i], [(w * v).sum() for v in (a * a, a * b, b * b, a * y, b * y)], rtol=1e-12)
+
+
+def test_sites_are_searched_in_tasks_of_their_own(spark, small):
+    assert jobs.lasso_coefficients(spark, small).rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
