op9_katz_scores: sort word pairs as single numbers and return fewer rows

Symptom: scoring documents took 979 task seconds a GB, most of it in Python, and its three passes over the texts took over half of the time.
Evidence: sorting pairs by two or three columns took longer than reading and hashing the words; a rare word came back as three rows for each place where it stands.
Fix: a pair of words is one whole number while it is sorted, texts are hashed few at a time, short lists are looked up together, and a rare word comes back once.
Effect: at 0.6 GB of input CPU 801 -> 694 s, shuffle 2.33 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 3.91 -> 3.67 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 260 -> 159 MB; at 6 GB of input CPU 8627 -> 5649 s, shuffle 27.01 -> 23.78 GB, spill 0.00 -> 0.00 GB, read 42.05 -> 37.72 GB, longest task 45 -> 28 s, peak JVM execution memory of a task 478 -> 638 MB; with hot keys, at 0.6 GB of input CPU 465 -> 299 s, shuffle 0.82 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.22 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 130 -> 126 MB.

@@ -79,8 +79,13 @@ class Katz(NamedTuple):
 
 
 def named_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Names of all words of the texts, ends included, and the text bounds."""
-    words, bounds = hashed_words(column, SPACE_SEPARATED)
+    """Names of all words of the texts, ends included, and the text bounds.
+
+    Few texts are hashed at once, as that takes several numbers for every byte.
+    """
+    parts = [hashed_words(part.column("text"), SPACE_SEPARATED) for part in text_blocks([pa.record_batch([column], ["text"])], "text")]
+    words = np.concatenate([words for words, _ in parts])
+    bounds = np.cumsum(np.concatenate([[0], *[np.diff(bounds) for _, bounds in parts]]))
     return np.insert(words.view(np.int64) | SIGN, bounds[1:], END), bounds + np.arange(len(bounds))
 
 
@@ -92,15 +97,27 @@ class Numbers:
         self.names = numbered[self.order]
 
     def pairs(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All words of the texts, the word before each, and the text bounds. Words are numbers, or names where they have none."""
+        """The distinct words of the texts in order, every pair of neighbouring words, and the text bounds.
+
+        Words are numbers, or names where they have none. A pair is one whole number (see ``_split``), which sorts
+        much faster than two columns and in the same order.
+        """
         names, bounds = named_words(column)
         coded = pa.array(names).dictionary_encode()
         distinct = coded.dictionary.to_numpy()
         place = np.minimum(np.searchsorted(self.names, distinct), len(self.names) - 1)
-        words = np.where(self.names[place] == distinct, self.order[place], distinct)[coded.indices.to_numpy()]
-        context = np.roll(words, 1)
-        context[bounds[:-1]] = 0
-        return words, context, bounds
+        found = np.where(self.names[place] == distinct, self.order[place], distinct)
+        words, rank = np.unique(np.append(found, 0), return_inverse=True)
+        word = rank[coded.indices.to_numpy()]
+        context = np.roll(word, 1)
+        context[bounds[:-1]] = rank[-1]
+        return words, context * len(words) + word, bounds
+
+
+def _split(pairs: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and second words of the pairs that ``Numbers.pairs`` returns."""
+    context, word = np.divmod(pairs, len(words))
+    return words[context], words[word]
 
 
 def _hash(context: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -123,12 +140,25 @@ def _unpacked(rows: pa.RecordBatch | pa.Table, third: str) -> Iterator[tuple[np.
             yield tuple(_unpack(c, size) for c in columns)
 
 
+def _joined(lists: Iterator[tuple[np.ndarray, ...]], most: int = 1 << 17) -> Iterator[tuple[np.ndarray, ...]]:
+    """Join short lists of pairs, so that they are handled together; joined ones have at most so many pairs."""
+    waiting, size = [], 0
+    for columns in lists:
+        if waiting and size + len(columns[0]) > most:
+            yield tuple(map(np.concatenate, zip(*waiting)))
+            waiting, size = [], 0
+        waiting.append(columns)
+        size += len(columns[0])
+    if waiting:
+        yield tuple(map(np.concatenate, zip(*waiting)))
+
+
 def _bucket_rows(buckets: int, context: np.ndarray, word: np.ndarray, third: np.ndarray) -> list[list]:
-    """Deal pairs out to buckets: lists of bucket, size and three compressed arrays."""
-    bucket = (_hash(context, np.where((context >= 0) & (context < SPREAD), word, 0)) % np.uint64(buckets)).astype(np.int64)
-    order = np.lexsort((word, context, bucket))
+    """Deal pairs out to buckets: lists of bucket, size and three compressed arrays. Pairs keep their order, and sorted ones compress best."""
+    bucket = (_hash(context, np.where((context >= 0) & (context < SPREAD), word, 0)) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
+    order = np.argsort(bucket, kind="stable")
     bucket, columns = bucket[order], [x[order] for x in (context, word, third)]
-    cuts = [*np.flatnonzero(np.diff(bucket, prepend=-1)).tolist(), len(bucket)]
+    cuts = [*np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1]])).tolist(), len(bucket)]
     return [bucket[cuts[:-1]].tolist(), np.diff(cuts).tolist(), *[[_pack(x[a:b]) for a, b in zip(cuts, cuts[1:])] for x in columns]]
 
 
@@ -174,8 +204,9 @@ def count_pairs(texts: DataFrame, numbered: np.ndarray, buckets: int) -> DataFra
     def count(batches):
         numbers = Numbers(shared.value)
         for block in text_blocks(batches, "text", BLOCK_BYTES):
-            word, context, _ = numbers.pairs(block.column("text"))
-            rows = _bucket_rows(buckets, *_summed(context, word, np.ones(len(word), np.int64)))
+            words, pairs, _ = numbers.pairs(block.column("text"))
+            pairs, n = np.unique(pairs, return_counts=True)
+            rows = _bucket_rows(buckets, *_split(pairs, words), n)
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in rows], names=["bucket", "size", "context", "word", "n"])
 
     def add(rows: pa.Table) -> pa.Table:
@@ -296,9 +327,10 @@ def score_texts(docs: DataFrame, model: Katz, key: str = "doc_id", text: str = "
     shared = spark.sparkContext.broadcast((model.numbered, values, *_frequent_pairs(model)))
     buckets, factors, unknown, log_unknown = model.buckets, model.factors, float(np.log10(0.1 / (model.train_tokens + 0.1 * (model.vocabulary + 1)))), model.log_unknown
     rows = docs.select(F.monotonically_increasing_id().alias("row_id"), F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
-    # A row adds to its document's sums, or names a word without a number and how often what this word brings is to be added.
+    # A row adds to its document's sums, or names a word without a number and how often what this word brings is to be added:
+    # its weight each time it is there (n_known), its change where the pair that it begins is seen, its gain where the pair that it ends is not.
     parts = rows.select("row_id", "key", *[F.lit(0).cast("long").alias(c) for c in ("n_tokens", "n_known")], *[F.lit(0.0).alias(c) for c in ("base_score", "score")],
-                        *[F.lit(0).cast("long").alias(c) for c in ("word", "known", "gains", "weights", "changes")])
+                        *[F.lit(0).cast("long").alias(c) for c in ("word", "gains", "changes")])
     schema = pa.schema([f.with_nullable(True) for f in parts.limit(0).toArrow().schema])
     columns = parts.schema
     for field in columns:
@@ -308,9 +340,11 @@ def score_texts(docs: DataFrame, model: Katz, key: str = "doc_id", text: str = "
         numbered, value, frequent, times = shared.value
         numbers, seen = Numbers(numbered), np.log10(_parts(times, factors))
         for block in text_blocks(batches, "text", BLOCK_BYTES):
-            word, context, bounds = numbers.pairs(block.column("text"))
+            words, pairs, bounds = numbers.pairs(block.column("text"))
             lengths, row_id = np.diff(bounds), block.column("row_id").to_numpy()
-            owner = np.repeat(np.arange(len(lengths)), lengths)
+            order = np.argsort(pairs)
+            context, word = _split(pairs[order], words)
+            owner = np.repeat(np.arange(len(lengths)), lengths)[order]
             known, follows, w, x = word >= 0, context >= 0, np.maximum(word, 0), np.maximum(context, 0)
             at, near = _find(x << 32 | w, frequent)
             near &= known & follows
@@ -319,9 +353,6 @@ def score_texts(docs: DataFrame, model: Katz, key: str = "doc_id", text: str = "
             total = lambda v: np.bincount(owner, v, len(lengths))
             sums = _filled(schema, row_id=row_id, key=block.column("key"), n_tokens=lengths, n_known=total(known).astype(np.int64),
                            base_score=total(np.where(known, np.log10(value["c"][w] * 10 + 1), 0)) + lengths * unknown, score=total(score) + lengths * log_unknown)
-            if not known.all():
-                text_of, name, n = _summed(owner[~known], word[~known], np.ones(int((~known).sum()), np.int64))
-                sums = pa.concat_tables([sums, _filled(schema, row_id=row_id[text_of], word=name, known=n, gains=n, weights=np.where(name == END, 0, n))])
             # What is known here travels with the pairs, so that the texts are read once.
             sink = pa.BufferOutputStream()
             with pa.ipc.new_stream(sink, schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
@@ -340,28 +371,28 @@ def score_texts(docs: DataFrame, model: Katz, key: str = "doc_id", text: str = "
             pairs = _hash(context, word)
             order = np.argsort(pairs)
             pairs, times = pairs[order], n[order]
-        for context, word, row_id in _unpacked(texts, "row_id"):
+        for context, word, row_id in _joined(_unpacked(texts, "row_id")):
             at, seen = _find(_hash(context, word), pairs)
-            if not seen.any():
-                continue
-            context, word, row_id, n = context[seen], word[seen], row_id[seen], times[at[seen]]
-            known, follows = word >= 0, context >= 0
-            score = np.log10(_parts(n, factors)) - np.where(known, value["gain"][np.maximum(word, 0)], 0) + np.where(follows, value["change"][np.maximum(context, 0)], 0)
-            rows, owner = np.unique(row_id, return_inverse=True)
-            results.append(_filled(schema, row_id=rows, score=np.bincount(owner, score)))
-            for names, away, column, sign in ((word, ~known, "gains", -1), (context, ~follows, "changes", 1)):
+            if seen.any():
+                w, x = word[seen], context[seen]
+                score = np.log10(_parts(times[at[seen]], factors)) - np.where(w >= 0, value["gain"][np.maximum(w, 0)], 0) + np.where(x >= 0, value["change"][np.maximum(x, 0)], 0)
+                rows, owner = np.unique(row_id[seen], return_inverse=True)
+                results.append(_filled(schema, row_id=rows, score=np.bincount(owner, score)))
+            # Every word but an end begins a pair, so it is counted there.
+            for names, away, counts in ((context, (context < 0) & seen, ("n_known", "changes")), (context, (context < 0) & ~seen, ("n_known",)),
+                                        (word, (word < 0) & ~seen, ("gains",)), (word, word == END, ("n_known",))):
                 if away.any():
                     owner, name, n = _summed(row_id[away], names[away], np.ones(int(away.sum()), np.int64))
-                    results.append(_filled(schema, row_id=owner, word=name, **{column: sign * n}))
+                    results.append(_filled(schema, row_id=owner, word=name, **dict.fromkeys(counts, n)))
         return pa.concat_tables(results).combine_chunks()
 
     sent = rows.mapInArrow(describe, "bucket long, size long, context binary, word binary, row_id binary, sums binary")
     found = stored(sent.groupBy("bucket").cogroup(model.pairs.drop("rare").groupBy("bucket")).applyInArrow(look_up, columns), "text-scores")
-    times = {c: F.coalesce(c, F.lit(0)) for c in ("known", "gains", "weights", "changes")}
-    others = found.filter("word is not null").select("row_id", "word", *[v.alias(c) for c, v in times.items()]).join(model.words, "word").select(
-        "row_id", F.lit(None).cast(columns["key"].dataType).alias("key"), F.lit(0).cast("long").alias("n_tokens"), "known",
-        (F.col("known") * F.log10(F.col("c") * 10 + 1)).alias("base_score"),
-        (F.col("gains") * F.col("gain") + F.col("weights") * F.col("weight") + F.col("changes") * F.col("change")).alias("score"))
+    known, gains, changes = (F.coalesce(c, F.lit(0)) for c in ("n_known", "gains", "changes"))
+    others = found.filter("word is not null").select("row_id", "word", known.alias("n_known"), gains.alias("gains"), changes.alias("changes")).join(model.words, "word").select(
+        "row_id", F.lit(None).cast(columns["key"].dataType).alias("key"), F.lit(0).cast("long").alias("n_tokens"), "n_known",
+        (F.col("n_known") * F.log10(F.col("c") * 10 + 1)).alias("base_score"),
+        (F.col("gains") * F.col("gain") + F.col("n_known") * F.col("weight") + F.col("changes") * F.col("change")).alias("score"))
     return found.filter("word is null").select("row_id", "key", "n_tokens", "n_known", "base_score", "score").union(others).groupBy("row_id").agg(
         F.max("key").alias(key), F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"), F.lit(model.train_tokens).cast("long").alias("train_tokens"),
         F.sum("base_score").alias("base_score"), F.sum("score").alias("score")).drop("row_id")

@@ -257,6 +257,29 @@ def test_katz_scores_follow_the_definition(spark, docs, no_docs, texts, monkeypa
         assert r.score == pytest.approx(expected[r.doc_id])
 
 
+def test_katz_pairs_are_counted_and_dealt_out_in_order():
+    column = pa.array(["b a b a", None, "a b", "zz b a"])
+    numbers = katz.Numbers(np.concatenate([[katz.START], np.unique(katz.named_words(pa.array(["a b"]))[0])]))
+    words, pairs, bounds = numbers.pairs(column)
+    context, word = katz._split(pairs, words)
+    assert bounds.tolist() == [0, 5, 6, 9, 13] and context[bounds[:-1]].tolist() == [0] * 4 and (context[1:5] == word[:4]).all()
+    assert sorted(zip(context.tolist(), word.tolist())) == list(zip(*[x.tolist() for x in katz._split(np.sort(pairs), words)]))
+    buckets, sizes, *columns = katz._bucket_rows(300, *katz._split(np.sort(pairs), words), np.arange(len(pairs)))
+    assert buckets == sorted(set(buckets)) and sum(sizes) == len(pairs)
+    dealt = [list(zip(*[katz._unpack(c[i], size).tolist() for c in columns[:2]])) for i, size in enumerate(sizes)]
+    assert all(x == sorted(x) for x in dealt) and sorted(sum(dealt, [])) == sorted(zip(context.tolist(), word.tolist()))
+    assert [len(x[0]) for x in katz._joined(iter([(np.zeros(n),) for n in (3, 4, 9, 1, 2)]), most=7)] == [7, 9, 3]
+
+
+def test_katz_names_rare_words_once_for_each_place(spark, monkeypatch):
+    monkeypatch.setattr(katz, "FREQUENT", 0)  # no word has a number
+    written = {}
+    monkeypatch.setattr(katz, "stored", lambda df, label: written.setdefault(label, df.localCheckpoint()))
+    docs = spark.createDataFrame([(1, "a b c d"), (2, "a b c d"), (3, None)], "doc_id long, text string")
+    assert katz.score_texts(docs, katz.train_katz(docs)).count() == 3
+    assert written["text-scores"].filter("word is not null").count() == 11  # 8 words and 3 ends
+
+
 def test_katz_without_training_texts(spark, docs, no_docs, texts):
     assert katz.score_texts(docs, katz.train_katz(no_docs)).count() == len(texts)
     assert katz.score_texts(no_docs, katz.train_katz(docs)).count() == 0
