local_regression_forecast: build the features once and number the hours once

Symptom: the forecasts shuffled far more than they read, and planning them took over 1450 MB of driver memory.
Evidence: the plan held 269 exchanges, 72 windows and 24 copies of the quantile step, as every numbering of the rows read its whole input twice.
Fix: the feature table and the split rows are stored and read back, and training and test hours take their numbers from the split instead of being numbered again.
Effect: at 1 GB of input CPU 944 -> 681 s, shuffle 4.11 -> 2.81 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.79 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 3489 -> 2548 s, shuffle 24.94 -> 17.07 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 4.26 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1012 -> 619 s, shuffle 4.11 -> 2.81 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.79 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from kestrel.models import linear as L
 from kestrel.operators.series import series_positions
 from kestrel.plans.wind import FEATURES, model_rows, trailing_power_quantiles, wind_features, wind_lag_features
+from kestrel.sources.files import stored
 
 TEST_SHARE = 0.25
 N_FOLDS = 5
@@ -337,8 +338,10 @@ def local_regression_forecast(readings: DataFrame, obs: DataFrame, radius: float
     one row per hour. No (test, train) pair row exists, and
     data moved grows with (test + train) x blocks, not test x train. Moments
     are summed per test hour and the 2x2 system is solved in closed form.
+    The features are stored, as the split and the forecasts read them several times.
     """
-    return local_forecast(wind_features(readings, obs), radius, chunk_rows, test_block_rows)
+    features = wind_features(readings, obs).select("site_id", "hour_utc", "actual", *FEATURES)
+    return local_forecast(stored(features, "wind-features"), radius, chunk_rows, test_block_rows)
 
 
 def kernel_moments(test: np.ndarray, a: np.ndarray, b: np.ndarray, y: np.ndarray, radius: float, at_once: int = 32) -> np.ndarray:
@@ -367,16 +370,14 @@ def local_forecast(features: DataFrame, radius: float = 0.4, chunk_rows: int = 4
     from kestrel.session import ship_package
 
     ship_package(features.sparkSession)
-    blocks = model_blocks(features)
-    train = series_positions(blocks.filter(~F.col("is_test")).select("site_id", "hour_utc", "wind_speed", "q50", "actual"),
-                             ["site_id"], "hour_utc", position="_pos")
+    blocks = stored(model_blocks(features).select("site_id", "hour_utc", "position", "n_train", "is_test", "wind_speed", "q50", "actual"), "local-regression-rows")
+    train = blocks.filter(~F.col("is_test")).withColumn("_pos", F.col("position"))
     pts = F.array_sort(F.collect_list(F.struct("_pos", F.col("wind_speed").alias("a"), F.col("q50").alias("b"),
                                                F.col("actual").alias("y"))))
     chunks = (train.groupBy("site_id", F.floor(F.col("_pos") / chunk_rows).alias("_chunk")).agg(pts.alias("p"))
               .select("site_id", "_chunk", F.transform("p", lambda e: e["a"]).alias("a"),
                       F.transform("p", lambda e: e["b"]).alias("b"), F.transform("p", lambda e: e["y"]).alias("y")))
-    test = series_positions(blocks.filter(F.col("is_test")).select("site_id", "hour_utc", "wind_speed", "q50", "n_train"),
-                            ["site_id"], "hour_utc", position="_pos")
+    test = blocks.filter(F.col("is_test")).withColumn("_pos", F.col("position") - F.col("n_train"))  # training hours come first
     tpts = F.array_sort(F.collect_list(F.struct("_pos", F.col("wind_speed").alias("t1"), F.col("q50").alias("t2"))))
     n_chunks = F.ceil(F.max("n_train") / chunk_rows)
     # A fixed number of tasks: the rows are few bytes, but much work.

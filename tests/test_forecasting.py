@@ -152,6 +152,11 @@ def test_local_regression_matches_brute_force(spark, odd, site_rows):
             assert abs(got[(site, row.hour_utc)] - xt @ beta) < 1e-8
 
 
+def test_local_regression_builds_its_features_once(spark, odd):
+    plan = jobs.local_regression_forecast(spark, odd)._jdf.queryExecution().executedPlan().toString()
+    assert "MapInPandas" in plan and "FlatMapGroupsInPandas" not in plan and "Window" not in plan
+
+
 def test_constant_features_get_no_weight():
     rng = np.random.default_rng(4)
     for constant in (0.1, 7.0, 12345.678):
