@@ -128,14 +128,15 @@ def account_statements(accounts: DataFrame, transfers: DataFrame, rates: DataFra
     absorbs hot senders. Transfers stream past a hash table of each task's accounts, so
     hot receivers need no memory. The window runs over the months of one account.
     """
-    known = (accounts.distinct().groupBy("account_id")
+    # A fixed number of tasks: joined by size, each would hold the months of very many accounts at once.
+    # Twice as many as usual, as each sums, joins and sorts the months of its accounts.
+    tasks = 2 * int(accounts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    known = (accounts.distinct().repartition(tasks, "account_id").groupBy("account_id")
              .agg(F.count(F.lit(1)).alias("_rows"), F.first("currency").alias("currency"), F.first("standing").alias("standing"))
              .filter(F.col("_rows") == 1).drop("_rows").hint("shuffle_hash"))
-    moved = unique_transfers(transfers).withColumn("month", F.trunc(F.to_date("transaction_timestamp"), "month"))
+    moved = unique_transfers(transfers.withColumn("month", F.trunc(F.to_date("transaction_timestamp"), "month")))
     # The quotient keeps 13 decimals, so halves are told apart exactly for rates below 200 DKK.
     dkk_rate = F.broadcast(rates.select("currency", F.nullif("rate", F.lit(0)).alias("rate")))
-    # A fixed number of tasks: joined by size, each would hold the months of very many accounts at once.
-    tasks = int(accounts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     received = (moved.select(F.col("account_to").alias("account_id"), "month", (F.col("amount") * F.col("exchange_rate")).alias("dkk"))
                 .repartition(tasks, "account_id")
                 .join(known.select("account_id", "currency").hint("shuffle_hash"), "account_id").join(dkk_rate, "currency", "left")
@@ -148,7 +149,8 @@ def account_statements(accounts: DataFrame, transfers: DataFrame, rates: DataFra
         return (side.groupBy("account_id", "month").agg(total.alias(name), F.count_if(F.col("value").isNull()).alias("unvalued"))
                 .withColumn(other, F.lit(0).cast("decimal(38,2)")))
 
-    months = (monthly(received, "received").unionByName(monthly(sent, "sent")).groupBy("account_id", "month")
+    # Dealt out by account once, the months need no other shuffle for their sums, the join and the window.
+    months = (monthly(received, "received").unionByName(monthly(sent, "sent")).repartition(tasks, "account_id").groupBy("account_id", "month")
               .agg(*[F.sum(c).alias(c) for c in ("received", "sent", "unvalued")]).join(known, "account_id"))
     later = Window.partitionBy("account_id").orderBy(F.desc("month")).rowsBetween(Window.unboundedPreceding, -1)
     net = F.col("received") - F.col("sent")

@@ -145,3 +145,9 @@ def test_statements_work_back_from_the_balance(spark):
 def test_statements_sort_no_transfers_by_receiver(spark, small):
     plan = jobs.account_statements(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan and "REPARTITION_BY_NUM" in plan
+
+
+def test_statements_shuffle_months_once(spark, small):
+    plan = jobs.account_statements(spark, small)._jdf.queryExecution().executedPlan().toString()
+    above_union = plan[:plan.index("Union")]
+    assert above_union.count("Exchange hashpartitioning") == 1 and "REPARTITION_BY_NUM" in above_union
